@@ -1,0 +1,506 @@
+"""Every audit job as a function of (spark, tables_dir).
+
+``tables_dir`` is a folder holding one Parquet dataset per input table
+(attempt_rows, pod_reviews, disputes, incident_form_v1, incident_form_v2,
+route_stats, sheet_manifest, hubs, hub_volume, outage_windows). Jobs that
+write (the store, write-backs, exports, models) write under a fresh folder
+below the session's ``spark.checkpoint.dir``. Date ranges below are the
+standard example run; the underlying functions take them as arguments.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .functions.channels import attribute_channel as channel_expr
+from .functions.drivers import report_driver_type, sampling_driver_type
+from .functions.labels import month_label, range_label
+from .functions.phones import AFFECTED_CARRIER_PREFIXES, callee_prefix, contact_prefix, prefix_hit
+from .functions.text import normalize_reason as normalize_expr
+from .functions.text import reason_code
+from .operators import cleaning, exemptions, model, quality, sampling, scorecards, volume
+from .operators.exemptions import SideTables
+from .plans import report, restatement, review, training
+from .schema import ADJUDICATED_COLUMNS, ROW_KEY
+from .session import work_dir
+from .sources import exports, store
+from .sources.tables import AuditTables
+
+# The whole attempt span of a standard run.
+REPORT_FROM, REPORT_TO = "2022-09-20", "2023-01-15"
+# A one-month window used by the range readers and by the daily write-back.
+MONTH_FROM, MONTH_TO = "2022-10-01", "2022-10-31"
+SPLIT_FROM, SPLIT_TO = "2022-11-01", "2022-11-30"
+# Training and sampling ranges of the review model.
+TRAINING_FROM, TRAINING_TO = "2022-10-20", "2022-12-17"
+SAMPLING_FROM, SAMPLING_TO = "2022-12-11", "2022-12-27"
+# Side records filed after this instant are "late" for restatement.
+RESTATEMENT_CUTOFF = dt.datetime(2022, 12, 31, 0, 0, 0)
+SAMPLE_SEED = 20221227
+
+
+def _tables(spark: SparkSession, tables_dir: str) -> AuditTables:
+    return AuditTables(spark, tables_dir)
+
+
+def _store(t: AuditTables) -> DataFrame:
+    return cleaning.land_exports(t.attempt_rows)
+
+
+def _cleaned(t: AuditTables, lo=REPORT_FROM, hi=REPORT_TO) -> DataFrame:
+    return cleaning.clean_attempts(_store(t), lo, hi)[0]
+
+
+def _adjudicated(t: AuditTables, lo=REPORT_FROM, hi=REPORT_TO) -> DataFrame:
+    return exemptions.adjudicate(_cleaned(t, lo, hi), SideTables.from_tables(t))
+
+
+def _with_mass(t: AuditTables) -> DataFrame:
+    return exemptions.with_outage_flags(_store(t), t.outage_windows)
+
+
+def _waypoints(t: AuditTables) -> DataFrame:
+    return _store(t).select("waypoint_id").distinct()
+
+
+# ---------------------------------------------------------------- cleaning
+
+def dedup_keep_last(spark, tables_dir):
+    return cleaning.dedup_keep_last(_tables(spark, tables_dir).attempt_rows)
+
+
+def migrate_legacy_schema(spark, tables_dir):
+    rows = cleaning.migrate_legacy_schema(_tables(spark, tables_dir).attempt_rows)
+    return rows.select("export_id", "row_no", "schema_version", "f_no_standard_call", "f_no_photo")
+
+
+def drop_obsolete_columns(spark, tables_dir):
+    return cleaning.drop_obsolete_columns(_tables(spark, tables_dir).attempt_rows)
+
+
+def drop_empty(spark, tables_dir):
+    return cleaning.drop_empty(_tables(spark, tables_dir).pod_reviews)
+
+
+def coerce_types(spark, tables_dir):
+    typed, quarantine = cleaning.coerce_types(_tables(spark, tables_dir).attempt_rows)
+    quarantine.write.mode("overwrite").parquet(work_dir(spark, "flag_quarantine"))
+    return typed
+
+
+def fill_defaults(spark, tables_dir):
+    rows = cleaning.fill_defaults(_tables(spark, tables_dir).attempt_rows)
+    return rows.select("export_id", "row_no", "count_call_log", "result", "fully_driver_result")
+
+
+def override_3pl_verdict(spark, tables_dir):
+    rows = cleaning.fill_defaults(_tables(spark, tables_dir).attempt_rows)
+    rows = cleaning.override_3pl_verdict(rows.withColumn("driver_type", report_driver_type("driver_name")))
+    return rows.select("export_id", "row_no", "driver_name", "driver_type", "result", "fully_driver_result")
+
+
+def filter_date_range(spark, tables_dir):
+    return cleaning.filter_date_range(_store(_tables(spark, tables_dir)), MONTH_FROM, MONTH_TO)
+
+
+def ingest_daily_exports(spark, tables_dir):
+    """Land every export file into a new store and read it back."""
+    path = work_dir(spark, "attempt_store")
+    store.land_into_store(spark, _tables(spark, tables_dir).attempt_rows, path)
+    return store.read_store(spark, path)
+
+
+def scan_date_range(spark, tables_dir):
+    path = work_dir(spark, "attempt_store")
+    store.land_into_store(spark, _tables(spark, tables_dir).attempt_rows, path)
+    return store.scan_date_range(spark, path, MONTH_FROM, MONTH_TO)
+
+
+def clean_attempts(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    cleaned, quarantine = cleaning.clean_attempts(_store(t), REPORT_FROM, REPORT_TO)
+    quarantine.write.mode("overwrite").parquet(work_dir(spark, "clean_quarantine"))
+    return cleaned
+
+
+def first_attempt_date(spark, tables_dir):
+    rows = cleaning.filter_date_range(_store(_tables(spark, tables_dir)), SPLIT_FROM, SPLIT_TO)
+    return cleaning.first_attempt_dates(rows)
+
+
+def review_candidates(spark, tables_dir):
+    return model.review_candidates(_adjudicated(_tables(spark, tables_dir)))
+
+
+def training_rows(spark, tables_dir):
+    return model.training_rows(_adjudicated(_tables(spark, tables_dir)))
+
+
+# ------------------------------------------------------------ side flags
+
+def scan_manifest(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return exemptions.scan_manifest(t.pod_reviews, t.sheet_manifest)
+
+
+def dedup_keep_first(spark, tables_dir):
+    return exemptions.dedup_keep_first(_tables(spark, tables_dir).disputes, "waypoint_id", "dispute_id")
+
+
+def flag_pod_reviews(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    flags = exemptions.review_flags(SideTables.from_tables(t))
+    out = _waypoints(t).join(flags, "waypoint_id", "left")
+    return out.select("waypoint_id",
+                      F.coalesce("POD_sample_flag", F.lit(0)).alias("POD_sample_flag"),
+                      F.coalesce("Final_Unqualified_POD_sample", F.lit(0)).alias("Final_Unqualified_POD_sample"))
+
+
+def flag_disputes(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    flags = exemptions.dispute_flags(SideTables.from_tables(t))
+    out = _waypoints(t).join(flags, "waypoint_id", "left")
+    return out.select("waypoint_id", F.coalesce("disputing", F.lit(0)).alias("disputing"),
+                      F.coalesce("corrected_dispute", F.lit(0)).alias("corrected_dispute"))
+
+
+def flag_outage_windows(spark, tables_dir):
+    rows = _with_mass(_tables(spark, tables_dir))
+    return rows.select(*ROW_KEY, "attempt_datetime", F.col("_system_outage").alias("affected"))
+
+
+def flag_carrier_outages(spark, tables_dir):
+    rows = _with_mass(_tables(spark, tables_dir))
+    return rows.select(*ROW_KEY, "attempt_datetime", "callee", "driver_contact",
+                       F.col("_carrier_outage").alias("affected"))
+
+
+def outside_outage_guard(spark, tables_dir):
+    return exemptions.has_row_outside(_with_mass(_tables(spark, tables_dir)), "tracking_id")
+
+
+def _flag_parcels(t: AuditTables, reported: DataFrame, size_source: DataFrame) -> DataFrame:
+    rows = _with_mass(t)
+    excused = exemptions.excused_keys(rows, "tracking_id", reported, size_source)
+    parcels = rows.select("tracking_id").distinct()
+    marks = excused.select("tracking_id", F.lit(1).alias("flagged"))
+    return parcels.join(marks, "tracking_id", "left").select(
+        "tracking_id", F.coalesce("flagged", F.lit(0)).alias("flagged"))
+
+
+def flag_incidents_v1(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return _flag_parcels(t, exemptions.accepted_first_responses(t.incident_form_v1), t.incident_form_v1)
+
+
+def flag_incidents_parcel(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return _flag_parcels(t, exemptions.accepted_parcel_reports(t.incident_form_v2), t.incident_form_v2)
+
+
+def flag_incidents_route(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    rows = _with_mass(t)
+    excused = exemptions.excused_routes(rows, SideTables.from_tables(t))
+    routes = rows.where(F.col("route_id").isNotNull()).select("route_id").distinct()
+    marks = excused.select("route_id", F.lit(1).alias("flagged"))
+    return routes.join(marks, "route_id", "left").select(
+        "route_id", F.coalesce("flagged", F.lit(0)).alias("flagged"))
+
+
+def explode_routes(spark, tables_dir):
+    return exemptions.explode_routes(_tables(spark, tables_dir).incident_form_v2)
+
+
+def apply_exemptions(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    rows = exemptions.apply_exemptions(_cleaned(t), SideTables.from_tables(t))
+    return rows.select(*ROW_KEY, "disputing", "corrected_dispute", "affected_by_mass_bug",
+                       "affected_by_discreting_bug")
+
+
+def final_verdict(spark, tables_dir):
+    rows = exemptions.final_verdict(_adjudicated(_tables(spark, tables_dir)))
+    return rows.select(*ROW_KEY, "fully_driver_result", "exempt", "final_result", "final_POD_result")
+
+
+def adjudicate_attempts(spark, tables_dir):
+    return _adjudicated(_tables(spark, tables_dir))
+
+
+def verdict_restatement(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return restatement.verdict_restatement(_cleaned(t), SideTables.from_tables(t), RESTATEMENT_CUTOFF)
+
+
+# ---------------------------------------------------------- scalar rules
+
+def classify_driver(spark, tables_dir):
+    names = _tables(spark, tables_dir).attempt_rows.select("driver_name").distinct()
+    return names.withColumn("driver_type", report_driver_type("driver_name"))
+
+
+def classify_driver_sampling(spark, tables_dir):
+    names = _tables(spark, tables_dir).route_stats.select("driver_name").distinct()
+    return names.withColumn("driver_type", sampling_driver_type("driver_name"))
+
+
+def attribute_channel(spark, tables_dir):
+    pairs = _tables(spark, tables_dir).attempt_rows.select("tracking_id", "sales_channel").distinct()
+    return pairs.withColumn("channel", channel_expr())
+
+
+def phone_prefixes(spark, tables_dir):
+    pairs = _tables(spark, tables_dir).attempt_rows.select("callee", "driver_contact").distinct()
+    return pairs.select("callee", "driver_contact",
+                        callee_prefix().alias("callee_prefix"), contact_prefix().alias("contact_prefix"),
+                        prefix_hit(prefixes=AFFECTED_CARRIER_PREFIXES).alias("carrier_hit"))
+
+
+def normalize_reason(spark, tables_dir):
+    reasons = _tables(spark, tables_dir).attempt_rows.select("reason").distinct()
+    return reasons.withColumn("reason_clean", normalize_expr("reason"))
+
+
+def encode_reason(spark, tables_dir):
+    reasons = _tables(spark, tables_dir).attempt_rows.select("reason").distinct()
+    return reasons.withColumn("reason_code", reason_code("reason"))
+
+
+def period_label(spark, tables_dir):
+    rows = _store(_tables(spark, tables_dir))
+    bounds = rows.agg(F.min("attempt_date").alias("earliest_date"), F.max("attempt_date").alias("latest_date"))
+    return bounds.select("earliest_date", "latest_date",
+                         month_label("earliest_date").alias("earliest_label"),
+                         month_label("latest_date").alias("latest_label"),
+                         range_label("earliest_date", "latest_date").alias("range_label"))
+
+
+# ------------------------------------------------------------ scorecards
+
+def driver_scorecard(spark, tables_dir):
+    return scorecards.driver_scorecard(_adjudicated(_tables(spark, tables_dir)))
+
+
+def hub_scorecard(spark, tables_dir):
+    return scorecards.hub_scorecard(_adjudicated(_tables(spark, tables_dir)))
+
+
+def channel_scorecard(spark, tables_dir):
+    return scorecards.channel_scorecard(_adjudicated(_tables(spark, tables_dir)))
+
+
+def reason_scorecard(spark, tables_dir):
+    return scorecards.reason_scorecard(_adjudicated(_tables(spark, tables_dir)))
+
+
+def channel_ff_counts(spark, tables_dir):
+    return scorecards.channel_ff_counts(_cleaned(_tables(spark, tables_dir)))
+
+
+def hub_scorecard_approx(spark, tables_dir):
+    return scorecards.hub_scorecard_approx(_adjudicated(_tables(spark, tables_dir)))
+
+
+def driver_ff_index(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return report.driver_ff_index(_adjudicated(t), t.hub_volume, t.hubs)
+
+
+def hub_ff_index(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return report.hub_ff_index(_adjudicated(t), t.hub_volume, t.hubs)
+
+
+# ---------------------------------------------------------------- volume
+
+def upsert_hub_volume(spark, tables_dir):
+    """Merge volume loads and save the merged history as a new version."""
+    merged = volume.upsert_hub_volume(_tables(spark, tables_dir).hub_volume)
+    path = work_dir(spark, "volume_history")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def slice_volume_to_period(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return volume.slice_volume_to_period(volume.upsert_hub_volume(t.hub_volume), _cleaned(t))
+
+
+def volume_gap(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    adj = _adjudicated(t)
+    sliced = volume.slice_volume_to_period(volume.upsert_hub_volume(t.hub_volume), adj)
+    return volume.volume_gap(sliced, report.hub_ff_index(adj, t.hub_volume, t.hubs))
+
+
+def volume_unmatched_hub_days(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    adj = _adjudicated(t)
+    sliced = volume.slice_volume_to_period(volume.upsert_hub_volume(t.hub_volume), adj)
+    return volume.volume_unmatched_hub_days(sliced, scorecards.hub_scorecard(adj))
+
+
+def run_profile(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return quality.run_profile(_adjudicated(t), volume.upsert_hub_volume(t.hub_volume))
+
+
+# --------------------------------------------------------------- quality
+
+def export_quality_report(spark, tables_dir):
+    return quality.export_quality_report(_tables(spark, tables_dir).attempt_rows)
+
+
+def hub_reference_check(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return quality.hub_reference_check(_store(t), t.hubs)
+
+
+def orphan_side_records(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return quality.orphan_side_records(_store(t), t.pod_reviews, t.disputes, t.incident_form_v1,
+                                       t.incident_form_v2)
+
+
+# ------------------------------------------------------- report and sinks
+
+def _report(spark, tables_dir) -> report.AuditReport:
+    t = _tables(spark, tables_dir)
+    return report.run_audit_report(spark, _store(t), SideTables.from_tables(t), t.hubs, t.hub_volume,
+                                   work_dir(spark, "audit_report"), REPORT_FROM, REPORT_TO,
+                                   SPLIT_FROM, SPLIT_TO)
+
+
+def audit_report(spark, tables_dir):
+    return _report(spark, tables_dir).adjudicated.select(*ADJUDICATED_COLUMNS)
+
+
+def write_daily_partitions(spark, tables_dir):
+    """Write adjudicated rows of the split interval to a new daily table and read it back."""
+    adj = report.materialize(spark, _adjudicated(_tables(spark, tables_dir)),
+                             work_dir(spark, "adjudicated"))
+    target = work_dir(spark, "attempts_by_day")
+    store.write_daily_partitions(adj, target, SPLIT_FROM, SPLIT_TO)
+    return store.read_daily_partitions(spark, target, adj.schema, ADJUDICATED_COLUMNS)
+
+
+def _exported(spark, tables_dir, dashboard: bool) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    out = work_dir(spark, "scorecard_exports")
+    adj = report.materialize(spark, _adjudicated(t), f"{out}/adjudicated")
+    cards = {
+        "driver": (report.driver_ff_index(adj, t.hub_volume, t.hubs), "attempt_date"),
+        "hub": (report.hub_ff_index(adj, t.hub_volume, t.hubs), "first_attempt_date"),
+        "reason": (scorecards.reason_scorecard(adj), "attempt_date"),
+    }
+    return exports.listing(spark, exports.export_scorecards(spark, cards, out, dashboard=dashboard))
+
+
+def export_scorecard(spark, tables_dir):
+    return _exported(spark, tables_dir, dashboard=False)
+
+
+def export_dashboard(spark, tables_dir):
+    return _exported(spark, tables_dir, dashboard=True)
+
+
+def export_volume(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    out = work_dir(spark, "volume_exports")
+    history = report.materialize(spark, volume.upsert_hub_volume(t.hub_volume), f"{out}/history_table")
+    period = volume.slice_volume_to_period(history, _cleaned(t))
+    return exports.listing(spark, exports.export_volume(spark, history, period, out))
+
+
+# ----------------------------------------------------------------- model
+
+def _training(spark, tables_dir) -> training.TrainedModel:
+    t = _tables(spark, tables_dir)
+    return training.train_review_model(spark, _adjudicated(t, TRAINING_FROM, TRAINING_TO),
+                                       work_dir(spark, "review_model"))
+
+
+def _training_features(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    rows = model.training_rows(_adjudicated(t, TRAINING_FROM, TRAINING_TO))
+    vocab_df = model.fit_vocabulary(rows)
+    return rows, vocab_df, model.collect_vocabulary(vocab_df)
+
+
+def one_hot_encode(spark, tables_dir):
+    return _training_features(spark, tables_dir)[1]
+
+
+def build_features(spark, tables_dir):
+    rows, _, vocab = _training_features(spark, tables_dir)
+    return model.build_features(rows, vocab)
+
+
+def train_holdout_split(spark, tables_dir):
+    rows = model.training_rows(_adjudicated(_tables(spark, tables_dir), TRAINING_FROM, TRAINING_TO))
+    flagged = training.split_training_rows(rows)
+    return flagged.select(*ROW_KEY, "attempt_datetime", "in_training")
+
+
+def train_gaussian_nb(spark, tables_dir):
+    rows, _, vocab = _training_features(spark, tables_dir)
+    flagged = training.split_training_rows(rows).where("in_training")
+    return model.gaussian_moments(model.build_features(flagged, vocab), model.feature_count(vocab))
+
+
+def train_review_model(spark, tables_dir):
+    return _training(spark, tables_dir).scored
+
+
+def evaluate_model(spark, tables_dir):
+    trained = _training(spark, tables_dir)
+    return training.evaluate_saved_model(spark, trained.features, trained.model_dir)
+
+
+def score_candidates(spark, tables_dir):
+    trained = _training(spark, tables_dir)
+    adj = _adjudicated(_tables(spark, tables_dir), SAMPLING_FROM, SAMPLING_TO)
+    cands = model.review_candidates(adj)
+    return review.score_rows(spark, cands, trained.model_dir).select(
+        "export_id", "order_id", "waypoint_id", "waypoint_photo_id", "reason", "hub_id", "region",
+        "driver_id", *model.FLAG_COLUMNS, "final_result")
+
+
+# -------------------------------------------------------------- sampling
+
+def driver_fail_rate(spark, tables_dir):
+    return sampling.driver_fail_rate(_tables(spark, tables_dir).route_stats)
+
+
+def _risky_candidates(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    cands = model.review_candidates(_adjudicated(t, SAMPLING_FROM, SAMPLING_TO))
+    cols = ["export_id", "order_id", "waypoint_id", "waypoint_photo_id", "reason", "hub_id", "region",
+            "driver_id", *model.FLAG_COLUMNS, "final_result"]
+    return sampling.join_driver_risk(cands.select(*cols), sampling.driver_fail_rate(t.route_stats))
+
+
+def join_driver_risk(spark, tables_dir):
+    return _risky_candidates(spark, tables_dir)
+
+
+def stratified_sample(spark, tables_dir):
+    return sampling.stratified_sample(_risky_candidates(spark, tables_dir), SAMPLE_SEED)
+
+
+def cap_per_driver(spark, tables_dir):
+    risky = report.materialize(spark, _risky_candidates(spark, tables_dir), work_dir(spark, "candidates"))
+    return sampling.cap_per_driver(risky, SAMPLE_SEED)
+
+
+def review_sample(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    trained = _training(spark, tables_dir)
+    adj = _adjudicated(t, SAMPLING_FROM, SAMPLING_TO)
+    return review.draw_review_sample(spark, adj, t.route_stats, trained.model_dir, SAMPLE_SEED,
+                                     work_dir(spark, "review_sample"))
+

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.labels import MONTH_LABEL_FORMAT, month_label, range_label
+from ..functions.labels import month_label, range_label
 from ..operators.scorecards import ATTEMPT_LIST, TRACKING_LIST
 
 LIST_COLUMNS = (ATTEMPT_LIST, TRACKING_LIST)
@@ -96,7 +96,3 @@ def export_volume(spark: SparkSession, history: DataFrame, period: DataFrame, ou
         export_table(spark, period, out_dir, "volume_period",
                      range_month_label(period, "dest_hub_date"), "dest_hub_date"),
     ]
-
-
-__all__ = ["MONTH_LABEL_FORMAT", "Written", "export_scorecards", "export_volume", "listing",
-           "read_csv", "write_csv"]

@@ -7,7 +7,8 @@ from ..operators import model
 from ..plans import review, training
 from ..schema import ROW_KEY
 from ..session import work_dir
-from .common import SAMPLING_FROM, SAMPLING_TO, TRAINING_FROM, TRAINING_TO, adjudicated_rows, tables_of
+from .common import (SAMPLING_FROM, SAMPLING_TO, TRAINING_FROM, TRAINING_TO, adjudicated_rows,
+                     adjudicated_stage_sql, tables_of)
 
 
 def trained_model(spark, tables_dir) -> training.TrainedModel:
@@ -62,3 +63,50 @@ def score_candidates(spark, tables_dir):
         "driver_id", *model.FLAG_COLUMNS, "final_result")
 
 
+# ------------------------------------------------------------ reference SQL
+
+def _training_stage_sql() -> str:
+    from .rules import _REASON_CODE_EXPR
+    return f"""WITH {adjudicated_stage_sql(TRAINING_FROM, TRAINING_TO)},
+tr AS (SELECT *, {_REASON_CODE_EXPR} AS code FROM adjudicated WHERE result IS DISTINCT FROM 'need_to_check'),
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY attempt_datetime NULLS FIRST, waypoint_id NULLS FIRST,
+                                        waypoint_photo_id NULLS FIRST, export_id NULLS FIRST) AS pos
+  FROM tr),
+vocab_regions AS (SELECT list(region ORDER BY region) AS regions
+                  FROM (SELECT DISTINCT region FROM tr WHERE region IS NOT NULL)),
+vocab_codes AS (SELECT list(code ORDER BY code) AS codes FROM (SELECT DISTINCT code FROM tr)),
+feat AS (
+  SELECT export_id, order_id, waypoint_id, waypoint_photo_id,
+    [coalesce(f_after_10pm, 0), coalesce(f_min_calls, 0), coalesce(f_call_gap, 0),
+     coalesce(f_call_before_fail, 0), coalesce(f_ring_time, 0), coalesce(f_no_success_call, 0),
+     coalesce(f_no_standard_call, 0), coalesce(f_no_photo, 0), CAST(code AS DOUBLE)]
+    || list_transform(regions, lambda x: CASE WHEN x = region THEN 1.0 ELSE 0.0 END)
+    || list_transform(codes, lambda x: CASE WHEN x = code THEN 1.0 ELSE 0.0 END) AS features,
+    final_result AS label, pos <= {TRAINING_SIZE} AS in_training
+  FROM ordered, vocab_regions, vocab_codes)"""
+
+
+TRAINING_SIZE = 500000
+
+ONE_HOT_ENCODE_SQL = _training_stage_sql() + """
+SELECT 'region' AS feature, region AS value, CAST(row_number() OVER (ORDER BY region) AS INTEGER) AS position
+FROM (SELECT DISTINCT region FROM tr WHERE region IS NOT NULL)
+UNION ALL
+SELECT 'reason', CAST(code AS VARCHAR), CAST(row_number() OVER (ORDER BY code) AS INTEGER)
+FROM (SELECT DISTINCT code FROM tr)"""
+
+BUILD_FEATURES_SQL = _training_stage_sql() + """
+SELECT export_id, order_id, waypoint_id, waypoint_photo_id, features, label FROM feat"""
+
+TRAIN_HOLDOUT_SPLIT_SQL = _training_stage_sql() + f"""
+SELECT export_id, order_id, waypoint_id, waypoint_photo_id, attempt_datetime, pos <= {TRAINING_SIZE} AS in_training
+FROM ordered"""
+
+TRAIN_GAUSSIAN_NB_SQL = _training_stage_sql() + """,
+cells AS (SELECT label, generate_subscripts(features, 1) AS feature_index, unnest(features) AS x
+          FROM feat WHERE in_training),
+n AS (SELECT count(*) AS total FROM feat WHERE in_training)
+SELECT label, CAST(feature_index AS INTEGER) AS feature_index, count(*) AS class_rows,
+       count(*) / any_value(total) AS prior, avg(x) AS mean, var_pop(x) AS variance
+FROM cells, n GROUP BY label, feature_index"""

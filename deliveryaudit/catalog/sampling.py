@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from ..operators import model, sampling
 from ..plans import report, review
 from ..session import work_dir
-from .common import SAMPLE_SEED, SAMPLING_FROM, SAMPLING_TO, adjudicated_rows, tables_of
+from .common import (SAMPLE_SEED, SAMPLING_FROM, SAMPLING_TO, adjudicated_rows,
+                     adjudicated_stage_sql, tables_of)
 
 
 def driver_fail_rate(spark, tables_dir):
@@ -42,3 +43,37 @@ def review_sample(spark, tables_dir):
     return review.draw_review_sample(spark, adj, t.route_stats, trained.model_dir, SAMPLE_SEED,
                                      work_dir(spark, "review_sample"))
 
+
+# ------------------------------------------------------------ reference SQL
+
+_RATES_SQL = """
+route_typed AS (
+  SELECT *, CASE WHEN contains(driver_name, 'NEXT') THEN 'fulltime'
+                 WHEN contains(driver_name, 'FRLA') THEN 'freelancer'
+                 WHEN contains(driver_name, 'FTS') OR contains(driver_name, 'AGAR')
+                   OR contains(driver_name, 'XDOCT') OR contains(driver_name, 'TSS')
+                   OR contains(driver_name, 'GRAB') OR contains(driver_name, 'RAGA')
+                   OR contains(driver_name, 'AHA') THEN '3PLs' ELSE 'others' END AS t
+  FROM route_stats),
+sums AS (
+  SELECT driver_id, CAST(coalesce(sum(fail_waypoints_on_route), 0) AS BIGINT) AS sum_fail_waypoints,
+         CAST(coalesce(sum(success_waypoints_on_route), 0) AS BIGINT) AS sum_success_waypoints
+  FROM route_typed WHERE t <> 'fulltime' AND driver_id IS NOT NULL GROUP BY driver_id),
+rates AS (
+  SELECT *, sum_fail_waypoints + sum_success_waypoints AS total,
+         CASE WHEN sum_fail_waypoints + sum_success_waypoints = 0 THEN NULL
+              ELSE sum_fail_waypoints * 100.0 / (sum_fail_waypoints + sum_success_waypoints) END AS percent_fail
+  FROM sums),
+tiers AS (
+  SELECT *, CAST(CASE WHEN percent_fail > 80 THEN 0 WHEN percent_fail >= 30 AND percent_fail <= 80 THEN 1
+                      ELSE 2 END AS INTEGER) AS risk_tier
+  FROM rates)"""
+
+DRIVER_FAIL_RATE_SQL = "WITH " + _RATES_SQL + "\nSELECT * FROM tiers"
+
+JOIN_DRIVER_RISK_SQL = f"""WITH {adjudicated_stage_sql(SAMPLING_FROM, SAMPLING_TO)}, {_RATES_SQL}
+SELECT a.export_id, a.order_id, a.waypoint_id, a.waypoint_photo_id, a.reason, a.hub_id, a.region, a.driver_id,
+       a.f_after_10pm, a.f_min_calls, a.f_call_gap, a.f_call_before_fail, a.f_ring_time, a.f_no_success_call,
+       a.f_no_standard_call, a.f_no_photo, a.final_result, r.percent_fail, r.risk_tier
+FROM adjudicated a JOIN tiers r ON r.driver_id = a.driver_id
+WHERE a.driver_type IS DISTINCT FROM 'fulltime' AND a.result = 'need_to_check'"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from ..operators import scorecards
 from ..plans import report
-from .common import adjudicated_rows, cleaned_rows, tables_of
+from .common import (REPORT_FROM, REPORT_TO, adjudicated_rows, adjudicated_stage_sql, cleaned_rows,
+                     cleaned_stage_sql, tables_of, upserted_volume_sql)
 
 
 def driver_scorecard(spark, tables_dir):
@@ -42,3 +43,94 @@ def hub_ff_index(spark, tables_dir):
     return report.hub_ff_index(adjudicated_rows(t), t.hub_volume, t.hubs)
 
 
+# ------------------------------------------------------------ reference SQL
+
+_FLAG_NAMES = ("f_after_10pm", "f_min_calls", "f_call_gap", "f_call_before_fail", "f_ring_time",
+               "f_no_success_call", "f_no_standard_call", "f_no_photo")
+_FF = "fully_driver_result = 'fake_fail'"
+
+
+def _distinct(pred: str, col: str) -> str:
+    return f"count(DISTINCT CASE WHEN {pred} THEN {col} END)"
+
+
+def scorecard_select_sql(group: tuple[str, ...]) -> str:
+    """Direct form of the scorecard: one exact distinct count per measure."""
+    w = [(c, f"{c} = 1") for c in _FLAG_NAMES] + [
+        ("total_attempt", "true"), ("total_fake_fail_attempt", _FF), ("disputing_attempt", "disputing = 1"),
+        ("correted_by_disputing_attempt", f"corrected_dispute = 1 AND {_FF}"),
+        ("total_attempt_affected_by_mass_bug", f"affected_by_mass_bug = 1 AND {_FF}"),
+        ("total_attempt_affected_by_discreting_bug", f"affected_by_discreting_bug = 1 AND {_FF}"),
+        ("total_POD_sample_attempt_flag", "POD_sample_flag = 1"),
+        ("total_POD_sample_attempt_flag_fake_fail", "Final_Unqualified_POD_sample = 1"),
+        ("real_FF_attempt", "final_result = 1")]
+    o = [("total_orders", "true"), ("total_fake_fail_orders", _FF), ("disputing_orders", "disputing = 1"),
+         ("correted_by_disputing_orders", f"corrected_dispute = 1 AND {_FF}"),
+         ("total_orders_affected_by_mass_bug", f"affected_by_mass_bug = 1 AND {_FF}"),
+         ("total_orders_affected_by_discreting_bug", f"affected_by_discreting_bug = 1 AND {_FF}"),
+         ("total_POD_sample_orders_flag", "POD_sample_flag = 1"),
+         ("total_POD_sample_orders_flag_fake_fail", "final_POD_result = 1"),
+         ("real_FF_orders", "final_result = 1")]
+    cols = ", ".join(group)
+    measures = ",\n  ".join([f"{_distinct(p, 'waypoint_id')} AS {n}" for n, p in w]
+                            + [f"{_distinct(p, 'order_id')} AS {n}" for n, p in o])
+    not_null = " AND ".join(f"{g} IS NOT NULL" for g in group)
+    return f"""
+SELECT {cols},
+  {measures},
+  coalesce(list_sort(list(DISTINCT waypoint_id) FILTER (WHERE {_FF})), []::BIGINT[]) AS attempt_fake_fail_list,
+  coalesce(list_sort(list(DISTINCT tracking_id) FILTER (WHERE final_result = 1)), []::VARCHAR[])
+    AS Final_Fake_fail_tracking_id_list
+FROM adjudicated WHERE {not_null}
+GROUP BY {cols}"""
+
+
+_ADJ = adjudicated_stage_sql(REPORT_FROM, REPORT_TO)
+_DRIVER = ("driver_id", "driver_name", "driver_type", "attempt_date", "hub_id", "hub_name", "region")
+_HUB = ("first_attempt_date", "hub_id", "hub_name", "region")
+_CHANNEL = ("first_attempt_date", "hub_id", "hub_name", "sales_channel")
+
+DRIVER_SCORECARD_SQL = f"WITH {_ADJ}\n" + scorecard_select_sql(_DRIVER)
+HUB_SCORECARD_SQL = f"WITH {_ADJ}\n" + scorecard_select_sql(_HUB)
+CHANNEL_SCORECARD_SQL = f"WITH {_ADJ}\n" + scorecard_select_sql(_CHANNEL)
+
+_REASON_MEASURES = [("total_attempt", "true"), ("dispute_case", "disputing = 1"),
+                    ("dispute_case_corrected", "corrected_dispute = 1"),
+                    ("mass_bug_case", "affected_by_mass_bug = 1"),
+                    ("discreting_bug_case", "affected_by_discreting_bug = 1"),
+                    ("POD_sample", "POD_sample_flag = 1"), ("POD_FF_sample", "Final_Unqualified_POD_sample = 1"),
+                    *[(c, f"{c} = 1") for c in _FLAG_NAMES], ("final_result", "final_result = 1")]
+REASON_SCORECARD_SQL = f"""WITH {_ADJ}
+SELECT attempt_date, region, hub_name, driver_type, fully_driver_result, reason,
+  """ + ",\n  ".join(f"{_distinct(p, 'waypoint_id')} AS {n}" for n, p in _REASON_MEASURES) + """
+FROM adjudicated
+WHERE attempt_date IS NOT NULL AND region IS NOT NULL AND hub_name IS NOT NULL AND driver_type IS NOT NULL
+  AND fully_driver_result IS NOT NULL AND reason IS NOT NULL
+GROUP BY attempt_date, region, hub_name, driver_type, fully_driver_result, reason"""
+
+CHANNEL_FF_COUNTS_SQL = f"""WITH {cleaned_stage_sql(REPORT_FROM, REPORT_TO)}
+SELECT first_attempt_date, region, sales_channel, count(DISTINCT tracking_id) AS tracking_id
+FROM cleaned
+WHERE sales_channel IS NOT NULL AND {_FF} AND region IS NOT NULL AND first_attempt_date IS NOT NULL
+GROUP BY first_attempt_date, region, sales_channel"""
+
+
+def ff_index_sql(group: tuple[str, ...], date_col: str) -> str:
+    return f"""WITH {_ADJ}{upserted_volume_sql()},
+card AS ({scorecard_select_sql(group)}),
+joined AS (
+  SELECT card.*, v.volume_of_ontime_kpi AS total_orders_reach_lm_hub, h.hub_type, h.opened_on, h.latitude,
+         h.longitude, h.daily_capacity, h.manager_contact
+  FROM card LEFT JOIN volume v ON v.dest_hub_date = card.{date_col} AND v.dest_hub_id = card.hub_id
+            LEFT JOIN hubs h ON h.hub_id = card.hub_id)
+SELECT *,
+  CASE WHEN coalesce(max(total_orders_reach_lm_hub) OVER (PARTITION BY hub_id, {date_col}), 0) = 0 THEN 0.0
+       ELSE total_fake_fail_orders / max(total_orders_reach_lm_hub) OVER (PARTITION BY hub_id, {date_col})
+  END AS original_FF_index,
+  CASE WHEN coalesce(total_orders_reach_lm_hub, 0) = 0 THEN 0.0
+       ELSE real_FF_orders / total_orders_reach_lm_hub END AS actual_fakefail_index
+FROM joined"""
+
+
+DRIVER_FF_INDEX_SQL = ff_index_sql(_DRIVER, "attempt_date")
+HUB_FF_INDEX_SQL = ff_index_sql(_HUB, "first_attempt_date")

@@ -10,7 +10,9 @@ from ..plans import report
 from ..schema import ADJUDICATED_COLUMNS
 from ..session import work_dir
 from ..sources import exports, store
-from .common import REPORT_FROM, REPORT_TO, SPLIT_FROM, SPLIT_TO, adjudicated_rows, cleaned_rows, store_rows, tables_of
+from .common import (ADJUDICATED_COLUMNS_SQL, REPORT_FROM, REPORT_TO, SPLIT_FROM, SPLIT_TO,
+                     adjudicated_rows, adjudicated_stage_sql, cleaned_rows, cleaned_stage_sql,
+                     store_rows, tables_of, upserted_volume_sql)
 
 
 def run_report(spark, tables_dir) -> report.AuditReport:
@@ -61,3 +63,47 @@ def export_volume(spark, tables_dir):
     return exports.listing(spark, exports.export_volume(spark, history, period, out))
 
 
+# ------------------------------------------------------------ reference SQL
+
+AUDIT_REPORT_SQL = f"""WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}
+SELECT {ADJUDICATED_COLUMNS_SQL} FROM adjudicated"""
+
+WRITE_DAILY_PARTITIONS_SQL = f"""WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}
+SELECT {ADJUDICATED_COLUMNS_SQL} FROM adjudicated
+WHERE attempt_date BETWEEN DATE '{SPLIT_FROM}' AND DATE '{SPLIT_TO}'"""
+
+
+def _listing_sql(prefix: str) -> str:
+    cards = """,
+driver_groups AS (SELECT DISTINCT driver_id, driver_name, driver_type, attempt_date, hub_id, hub_name, region
+                  FROM adjudicated WHERE driver_id IS NOT NULL AND driver_name IS NOT NULL
+                    AND driver_type IS NOT NULL AND attempt_date IS NOT NULL AND hub_id IS NOT NULL
+                    AND hub_name IS NOT NULL AND region IS NOT NULL),
+hub_groups AS (SELECT DISTINCT first_attempt_date, hub_id, hub_name, region FROM adjudicated
+               WHERE first_attempt_date IS NOT NULL AND hub_id IS NOT NULL AND hub_name IS NOT NULL
+                 AND region IS NOT NULL),
+reason_groups AS (SELECT DISTINCT attempt_date, region, hub_name, driver_type, fully_driver_result, reason
+                  FROM adjudicated WHERE attempt_date IS NOT NULL AND region IS NOT NULL
+                    AND hub_name IS NOT NULL AND driver_type IS NOT NULL
+                    AND fully_driver_result IS NOT NULL AND reason IS NOT NULL)"""
+    return f"""WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}{cards}
+SELECT '{prefix}driver' AS output, strftime(max(attempt_date), '%Y_%m') AS period_label, count(*) AS rows
+FROM driver_groups
+UNION ALL
+SELECT '{prefix}hub', strftime(max(first_attempt_date), '%Y_%m'), count(*) FROM hub_groups
+UNION ALL
+SELECT '{prefix}reason', strftime(max(attempt_date), '%Y_%m'), count(*) FROM reason_groups"""
+
+
+EXPORT_SCORECARD_SQL = _listing_sql("final_")
+EXPORT_DASHBOARD_SQL = _listing_sql("DB_final_")
+
+EXPORT_VOLUME_SQL = f"""WITH {cleaned_stage_sql(REPORT_FROM, REPORT_TO)}{upserted_volume_sql()},
+bounds AS (SELECT min(first_attempt_date) AS lo, max(first_attempt_date) AS hi FROM cleaned),
+sliced AS (SELECT v.* FROM volume v, bounds b WHERE v.dest_hub_date BETWEEN b.lo AND b.hi)
+SELECT 'volume_history' AS output,
+       strftime(min(dest_hub_date), '%Y_%m') || ' ' || strftime(max(dest_hub_date), '%Y_%m') AS period_label,
+       count(*) AS rows FROM volume
+UNION ALL
+SELECT 'volume_period', strftime(min(dest_hub_date), '%Y_%m') || ' ' || strftime(max(dest_hub_date), '%Y_%m'),
+       count(*) FROM sliced"""

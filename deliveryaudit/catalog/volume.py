@@ -6,7 +6,8 @@ from __future__ import annotations
 from ..operators import quality, scorecards, volume
 from ..plans import report
 from ..session import work_dir
-from .common import adjudicated_rows, cleaned_rows, tables_of
+from .common import (REPORT_FROM, REPORT_TO, adjudicated_rows, adjudicated_stage_sql, cleaned_rows,
+                     cleaned_stage_sql, tables_of, upserted_volume_sql)
 
 
 def upsert_hub_volume(spark, tables_dir):
@@ -41,3 +42,51 @@ def run_profile(spark, tables_dir):
     return quality.run_profile(adjudicated_rows(t), volume.upsert_hub_volume(t.hub_volume))
 
 
+# ------------------------------------------------------------ reference SQL
+
+UPSERT_HUB_VOLUME_SQL = "WITH unused AS (SELECT 1)" + upserted_volume_sql() + "\nSELECT * FROM volume"
+
+_SLICE = f""",
+bounds AS (SELECT min(first_attempt_date) AS lo, max(first_attempt_date) AS hi FROM cleaned),
+sliced AS (SELECT v.* FROM volume v, bounds b WHERE v.dest_hub_date BETWEEN b.lo AND b.hi)"""
+
+SLICE_VOLUME_TO_PERIOD_SQL = (f"WITH {cleaned_stage_sql(REPORT_FROM, REPORT_TO)}{upserted_volume_sql()}{_SLICE}"
+                              "\nSELECT * FROM sliced")
+
+_HUB_KEYS = """,
+hub_days AS (SELECT DISTINCT first_attempt_date, hub_id FROM adjudicated
+             WHERE first_attempt_date IS NOT NULL AND hub_id IS NOT NULL AND hub_name IS NOT NULL
+               AND region IS NOT NULL)"""
+
+VOLUME_GAP_SQL = (f"WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}"
+                  + upserted_volume_sql() + _SLICE + _HUB_KEYS + """,
+matched AS (
+  SELECT sum(v.volume_of_ontime_kpi) AS m FROM hub_days h
+  JOIN (SELECT hub_id, first_attempt_date, count(*) AS n FROM adjudicated
+        WHERE first_attempt_date IS NOT NULL AND hub_id IS NOT NULL AND hub_name IS NOT NULL
+          AND region IS NOT NULL
+        GROUP BY hub_id, first_attempt_date, hub_name, region) c
+    ON c.hub_id = h.hub_id AND c.first_attempt_date = h.first_attempt_date
+  JOIN volume v ON v.dest_hub_id = h.hub_id AND v.dest_hub_date = h.first_attempt_date)
+SELECT CAST(coalesce((SELECT sum(volume_of_ontime_kpi) FROM sliced), 0) AS BIGINT) AS period_volume,
+       CAST(coalesce((SELECT m FROM matched), 0) AS BIGINT) AS matched_volume,
+       CAST(coalesce((SELECT sum(volume_of_ontime_kpi) FROM sliced), 0) - coalesce((SELECT m FROM matched), 0)
+            AS BIGINT) AS gap""")
+
+VOLUME_UNMATCHED_HUB_DAYS_SQL = (f"WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}"
+                                 + upserted_volume_sql() + _SLICE + _HUB_KEYS + """
+SELECT s.* FROM sliced s
+WHERE NOT EXISTS (SELECT 1 FROM hub_days h
+                  WHERE h.first_attempt_date = s.dest_hub_date AND h.hub_id = s.dest_hub_id)""")
+
+RUN_PROFILE_SQL = f"""WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}{upserted_volume_sql()}
+SELECT count(*) AS rows, count(DISTINCT attempt_date) AS attempt_dates,
+       count(DISTINCT driver_name) AS driver_names, count(DISTINCT hub_name) AS hub_names,
+       count(*) FILTER (WHERE driver_type = 'fulltime') AS fulltime_rows,
+       count(*) FILTER (WHERE driver_type = 'freelancer') AS freelancer_rows,
+       count(*) FILTER (WHERE driver_type = '3PLs') AS three_pl_rows,
+       count(*) FILTER (WHERE driver_type = 'others') AS others_rows,
+       count(*) FILTER (WHERE fully_driver_result = 'fake_fail') AS fake_fail_rows,
+       count(*) FILTER (WHERE final_result = 1) AS final_result_rows,
+       (SELECT max(dest_hub_date) FROM volume) AS latest_volume_date
+FROM adjudicated"""

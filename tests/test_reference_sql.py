@@ -24,8 +24,9 @@ def _pairs():
         for name in dir(mod):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[:-4].lower()
-                if callable(getattr(mod, job, None)):
-                    out.append((job, getattr(mod, job), getattr(mod, name)))
+                fn = getattr(mod, job, None)
+                if callable(fn) and getattr(fn, "__module__", "") == mod.__name__:
+                    out.append((job, fn, getattr(mod, name)))
     return sorted(out)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, exemptions
 from ..operators.exemptions import SideTables
+from ..session import materialize
 from ..sources.tables import AuditTables
 
 # The whole attempt span of a standard run.
@@ -28,11 +29,13 @@ def tables_of(spark: SparkSession, tables_dir: str) -> AuditTables:
 
 
 def store_rows(t: AuditTables) -> DataFrame:
-    return cleaning.land_exports(t.attempt_rows)
+    """The landed attempt store, written once so every later plan scans a table."""
+    return materialize(cleaning.land_exports(t.attempt_rows), "attempt_store")
 
 
 def cleaned_rows(t: AuditTables, lo=REPORT_FROM, hi=REPORT_TO) -> DataFrame:
-    return cleaning.clean_attempts(store_rows(t), lo, hi)[0]
+    """Cleaned rows of the range, written once: adjudication reads them three times."""
+    return materialize(cleaning.clean_attempts(store_rows(t), lo, hi)[0], "cleaned_rows")
 
 
 def adjudicated_rows(t: AuditTables, lo=REPORT_FROM, hi=REPORT_TO) -> DataFrame:

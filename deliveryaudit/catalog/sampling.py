@@ -9,6 +9,7 @@ from ..plans import report, review
 from ..session import work_dir
 from .common import (SAMPLE_SEED, SAMPLING_FROM, SAMPLING_TO, adjudicated_rows,
                      adjudicated_stage_sql, tables_of)
+from .model import trained_model
 
 
 def driver_fail_rate(spark, tables_dir):

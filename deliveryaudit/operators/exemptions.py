@@ -19,7 +19,7 @@ from ..functions.literals import ts_lit
 from ..functions.phones import prefix_hit
 from ..functions.text import strip_space
 from ..schema import ADJUDICATED_COLUMNS, FAKE_FAIL
-from ..session import broadcast_if_small
+from ..session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 # Manifest kinds of the two sheet families.
 REVIEW_SHEET = "pod_review"
@@ -69,6 +69,30 @@ class SideTables:
         )
 
 
+def side_row_counts(side: SideTables) -> dict[str, int]:
+    """Row counts of the side tables, from one job; they bound every key set built from them."""
+    parts = [side.pod_reviews.select(F.lit("pod_reviews").alias("t")),
+             side.disputes.select(F.lit("disputes").alias("t")),
+             side.incident_form_v1.select(F.lit("incident_form_v1").alias("t")),
+             side.incident_form_v2.select(F.lit("incident_form_v2").alias("t")),
+             side.incident_form_v2.select(
+                 F.lit("route_pieces").alias("t"),
+                 F.explode(F.coalesce(F.split("route_ids", ";"), F.array())).alias("_p")).select("t"),
+             side.sheet_manifest.select(F.lit("sheet_manifest").alias("t"))]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    names = ("pod_reviews", "disputes", "incident_form_v1", "incident_form_v2", "route_pieces",
+             "sheet_manifest")
+    return {n: counts.get(n, 0) for n in names}
+
+
+def _ship(df: DataFrame, bound: int) -> DataFrame:
+    """Broadcast ``df`` when ``bound`` (a proven upper bound of its rows) is small."""
+    return F.broadcast(df) if bound <= BROADCAST_MAX_ROWS else df
+
+
 # --------------------------------------------------------------------------
 # Sheets listed in the manifest
 # --------------------------------------------------------------------------
@@ -79,9 +103,12 @@ def listed_sheets(manifest: DataFrame, kind: str) -> DataFrame:
             .select(F.col("url").alias("sheet_url")).distinct())
 
 
-def from_listed_sheets(records: DataFrame, manifest: DataFrame, kind: str) -> DataFrame:
+def from_listed_sheets(records: DataFrame, manifest: DataFrame, kind: str,
+                       manifest_rows: int | None = None) -> DataFrame:
     """Records whose sheet_url equals a listed url of ``kind``."""
-    sheets = broadcast_if_small(listed_sheets(manifest, kind), size_source=manifest)
+    sheets = listed_sheets(manifest, kind)
+    sheets = (broadcast_if_small(sheets, size_source=manifest) if manifest_rows is None
+              else _ship(sheets, manifest_rows))
     return records.join(sheets, "sheet_url", "left_semi")
 
 
@@ -103,8 +130,8 @@ def dedup_keep_first(records: DataFrame, key: str, order: str) -> DataFrame:
 # Waypoint flags: photo reviews and disputes
 # --------------------------------------------------------------------------
 
-def _review_marks(reviews: DataFrame, manifest: DataFrame) -> DataFrame:
-    counted = from_listed_sheets(reviews, manifest, REVIEW_SHEET)
+def _review_marks(reviews: DataFrame, manifest: DataFrame, manifest_rows: int | None) -> DataFrame:
+    counted = from_listed_sheets(reviews, manifest, REVIEW_SHEET, manifest_rows)
     return counted.where(F.col("waypoint_id").isNotNull()).select(
         "waypoint_id",
         F.lit(1).alias("_reviewed"),
@@ -114,8 +141,8 @@ def _review_marks(reviews: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _dispute_marks(disputes: DataFrame, manifest: DataFrame) -> DataFrame:
-    counted = from_listed_sheets(disputes, manifest, DISPUTE_SHEET)
+def _dispute_marks(disputes: DataFrame, manifest: DataFrame, manifest_rows: int | None) -> DataFrame:
+    counted = from_listed_sheets(disputes, manifest, DISPUTE_SHEET, manifest_rows)
     return counted.where(F.col("waypoint_id").isNotNull()).select(
         "waypoint_id",
         F.lit(0).alias("_reviewed"),
@@ -126,15 +153,16 @@ def _dispute_marks(disputes: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def waypoint_flags(side: SideTables) -> DataFrame:
+def waypoint_flags(side: SideTables, counts: dict[str, int] | None = None) -> DataFrame:
     """One row per reviewed or disputed waypoint with its four flags.
 
     Reviews and disputes are unioned and reduced in one aggregation; the
     accepted status is that of the dispute with the lowest dispute_id
     (``min_by`` keeps a fixed-width buffer, so it aggregates map-side).
     """
-    marks = _review_marks(side.pod_reviews, side.sheet_manifest).unionByName(
-        _dispute_marks(side.disputes, side.sheet_manifest))
+    m = counts["sheet_manifest"] if counts else None
+    marks = _review_marks(side.pod_reviews, side.sheet_manifest, m).unionByName(
+        _dispute_marks(side.disputes, side.sheet_manifest, m))
     return marks.groupBy("waypoint_id").agg(
         F.max("_reviewed").alias("POD_sample_flag"),
         F.max("_unqualified").alias("Final_Unqualified_POD_sample"),
@@ -153,10 +181,6 @@ def dispute_flags(side: SideTables) -> DataFrame:
         "waypoint_id", "disputing", "corrected_dispute")
 
 
-def waypoint_side_size(side: SideTables) -> DataFrame:
-    return side.pod_reviews.select("waypoint_id").unionByName(side.disputes.select("waypoint_id"))
-
-
 # --------------------------------------------------------------------------
 # Outages
 # --------------------------------------------------------------------------
@@ -267,33 +291,39 @@ def has_row_outside(rows: DataFrame, key: str, keys: DataFrame | None = None) ->
         .alias("has_row_outside"))
 
 
-def excused_keys(rows: DataFrame, key: str, reported: DataFrame, size_source: DataFrame) -> DataFrame:
-    """Reported keys that have a row outside every outage (the outage guard)."""
-    reported = broadcast_if_small(reported, size_source=size_source)
+def excused_keys(rows: DataFrame, key: str, reported: DataFrame, size_source: DataFrame | int) -> DataFrame:
+    """Reported keys that have a row outside every outage (the outage guard).
+
+    ``size_source`` bounds the reported keys: a table they come from, or a
+    known row count of it.
+    """
+    reported = (_ship(reported, size_source) if isinstance(size_source, int)
+                else broadcast_if_small(reported, size_source=size_source))
     guarded = has_row_outside(rows, key, reported)
     return guarded.where("has_row_outside").select(key)
 
 
-def excused_tracking_ids(rows: DataFrame, side: SideTables) -> DataFrame:
+def excused_tracking_ids(rows: DataFrame, side: SideTables, counts: dict[str, int] | None = None
+                         ) -> DataFrame:
+    counts = counts or side_row_counts(side)
     reported = accepted_first_responses(side.incident_form_v1).unionByName(
         accepted_parcel_reports(side.incident_form_v2)).distinct()
-    size = side.incident_form_v1.select("tracking_id").unionByName(
-        side.incident_form_v2.select("tracking_id"))
-    return excused_keys(rows, "tracking_id", reported, size)
+    return excused_keys(rows, "tracking_id", reported,
+                        counts["incident_form_v1"] + counts["incident_form_v2"])
 
 
-def excused_routes(rows: DataFrame, side: SideTables) -> DataFrame:
-    return excused_keys(rows, "route_id", explode_routes(side.incident_form_v2),
-                        side.incident_form_v2.select(F.explode(F.split("route_ids", ";"))))
+def excused_routes(rows: DataFrame, side: SideTables, counts: dict[str, int] | None = None) -> DataFrame:
+    counts = counts or side_row_counts(side)
+    return excused_keys(rows, "route_id", explode_routes(side.incident_form_v2), counts["route_pieces"])
 
 
 # --------------------------------------------------------------------------
 # Attaching flags and deciding verdicts
 # --------------------------------------------------------------------------
 
-def _mark(rows: DataFrame, keys: DataFrame, key: str, flag: str, size_source: DataFrame) -> DataFrame:
+def _mark(rows: DataFrame, keys: DataFrame, key: str, flag: str, bound: int) -> DataFrame:
     marks = keys.select(key, F.lit(1).alias(flag))
-    joined = rows.join(broadcast_if_small(marks, size_source=size_source), key, "left")
+    joined = rows.join(_ship(marks, bound), key, "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(0)))
 
 
@@ -304,14 +334,14 @@ def apply_exemptions(cleaned: DataFrame, side: SideTables) -> DataFrame:
     single-parcel report, or its route an excused route report; the outage
     guard is evaluated over ``cleaned`` only.
     """
+    counts = side_row_counts(side)
     rows = with_outage_flags(cleaned, side.outage_windows)
-    tids = excused_tracking_ids(rows, side)
-    routes = excused_routes(rows, side)
-    form_size = side.incident_form_v1.select("tracking_id").unionByName(
-        side.incident_form_v2.select("tracking_id"))
-    rows = _mark(rows, tids, "tracking_id", "_tid_incident", form_size)
-    rows = _mark(rows, routes, "route_id", "_route_incident", side.incident_form_v2)
-    wp = broadcast_if_small(waypoint_flags(side), size_source=waypoint_side_size(side))
+    tids = excused_tracking_ids(rows, side, counts)
+    routes = excused_routes(rows, side, counts)
+    rows = _mark(rows, tids, "tracking_id", "_tid_incident",
+                 counts["incident_form_v1"] + counts["incident_form_v2"])
+    rows = _mark(rows, routes, "route_id", "_route_incident", counts["route_pieces"])
+    wp = _ship(waypoint_flags(side, counts), counts["pod_reviews"] + counts["disputes"])
     rows = rows.join(wp, "waypoint_id", "left")
     return rows.withColumns({
         "POD_sample_flag": F.coalesce("POD_sample_flag", F.lit(0)),

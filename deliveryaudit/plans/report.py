@@ -19,6 +19,7 @@ from ..operators.scorecards import (channel_ff_counts, driver_scorecard, hub_sco
                                     reason_scorecard)
 from ..operators.volume import enrich_scorecard, slice_volume_to_period, upsert_hub_volume
 from ..sources.exports import export_scorecards, export_volume, listing
+from ..session import materialize as session_materialize
 from ..sources.store import write_daily_partitions
 
 
@@ -32,7 +33,7 @@ def adjudicated_range(store: DataFrame, side: SideTables, from_date, to_date
                       ) -> tuple[DataFrame, DataFrame]:
     """(adjudicated rows, flag quarantine) for stored rows in the range."""
     cleaned, quarantine = clean_attempts(store, from_date, to_date)
-    return adjudicate(cleaned, side), quarantine
+    return adjudicate(session_materialize(cleaned, "cleaned_rows"), side), quarantine
 
 
 def driver_ff_index(adjudicated: DataFrame, volume: DataFrame, hubs: DataFrame) -> DataFrame:

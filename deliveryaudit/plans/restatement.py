@@ -12,14 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.exemptions import (SideTables, waypoint_side_size, excused_routes,
-                                    excused_tracking_ids, waypoint_flags, with_outage_flags)
+from ..operators.exemptions import (SideTables, excused_routes, excused_tracking_ids, side_row_counts,
+                                    waypoint_flags, with_outage_flags)
 from ..schema import FAKE_FAIL, ROW_KEY
-from ..session import broadcast_if_small
+from ..session import BROADCAST_MAX_ROWS
 
 _WP = ("Final_Unqualified_POD_sample", "corrected_dispute")
 
 
+def _ship(df: DataFrame, bound: int) -> DataFrame:
+    return F.broadcast(df) if bound <= BROADCAST_MAX_ROWS else df
+
+
 def _both(before: DataFrame, after: DataFrame, key: str, cols) -> DataFrame:
     tagged = (before.select(key, *[F.col(c).alias(f"{c}_b") for c in cols],
                             *[F.lit(0).alias(f"{c}_a") for c in cols])
@@ -31,18 +35,18 @@ def _both(before: DataFrame, after: DataFrame, key: str, cols) -> DataFrame:
 
 def verdict_restatement(cleaned: DataFrame, side: SideTables, cutoff: dt.datetime) -> DataFrame:
     early = side.filed_until(cutoff)
+    counts = side_row_counts(side)
     rows = with_outage_flags(cleaned, side.outage_windows)
-    wp = _both(waypoint_flags(early), waypoint_flags(side), "waypoint_id", _WP)
-    tids = _both(excused_tracking_ids(rows, early).withColumn("inc", F.lit(1)),
-                 excused_tracking_ids(rows, side).withColumn("inc", F.lit(1)), "tracking_id", ["inc"])
-    routes = _both(excused_routes(rows, early).withColumn("inc", F.lit(1)),
-                   excused_routes(rows, side).withColumn("inc", F.lit(1)), "route_id", ["inc"])
-    forms = side.incident_form_v1.select("tracking_id").unionByName(
-        side.incident_form_v2.select("tracking_id"))
-    rows = (rows.join(broadcast_if_small(wp, size_source=waypoint_side_size(side)), "waypoint_id", "left")
-            .join(broadcast_if_small(tids, size_source=forms), "tracking_id", "left")
-            .join(broadcast_if_small(routes.withColumnsRenamed({"inc_b": "rinc_b", "inc_a": "rinc_a"}),
-                                     size_source=side.incident_form_v2), "route_id", "left"))
+    wp = _both(waypoint_flags(early, counts), waypoint_flags(side, counts), "waypoint_id", _WP)
+    tids = _both(excused_tracking_ids(rows, early, counts).withColumn("inc", F.lit(1)),
+                 excused_tracking_ids(rows, side, counts).withColumn("inc", F.lit(1)), "tracking_id", ["inc"])
+    routes = _both(excused_routes(rows, early, counts).withColumn("inc", F.lit(1)),
+                   excused_routes(rows, side, counts).withColumn("inc", F.lit(1)), "route_id", ["inc"])
+    forms = counts["incident_form_v1"] + counts["incident_form_v2"]
+    rows = (rows.join(_ship(wp, counts["pod_reviews"] + counts["disputes"]), "waypoint_id", "left")
+            .join(_ship(tids, forms), "tracking_id", "left")
+            .join(_ship(routes.withColumnsRenamed({"inc_b": "rinc_b", "inc_a": "rinc_a"}),
+                        counts["route_pieces"]), "route_id", "left"))
     ff = F.coalesce(F.col("fully_driver_result") == FAKE_FAIL, F.lit(False))
     out = {}
     for v, name in (("b", "before"), ("a", "after")):

@@ -77,3 +77,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh shared folder and read it back.
+
+    Used where one intermediate result feeds several plans: it is computed
+    once, later plans scan it with column pruning and filter push-down, and a
+    lost executor never recomputes the lineage behind it.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

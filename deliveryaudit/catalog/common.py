@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cleaning, exemptions
 from ..operators.exemptions import SideTables
 from ..session import materialize
-from ..sources.tables import AuditTables
+from ..sources.tables import ATTEMPT_ROWS, TABLE_NAMES, AuditTables, table_path
 
 # The whole attempt span of a standard run.
 REPORT_FROM, REPORT_TO = "2022-09-20", "2023-01-15"
@@ -28,18 +28,49 @@ def tables_of(spark: SparkSession, tables_dir: str) -> AuditTables:
     return AuditTables(spark, tables_dir)
 
 
+# Landed, cleaned and adjudicated tables already written in this application,
+# keyed by what they were built from. Inputs are fingerprinted by file sizes
+# and modification times, so changed inputs are landed again.
+_BUILT: dict[tuple, DataFrame] = {}
+
+
+def _fingerprint(t: AuditTables, names) -> tuple:
+    sc = t.spark.sparkContext
+    jvm = sc._jvm
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(t.tables_dir, name))
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return (sc.applicationId, t.tables_dir, tuple(sorted(out)))
+
+
+def _built(t: AuditTables, kind: str, names, params: tuple, build) -> DataFrame:
+    key = (kind, params, _fingerprint(t, names))
+    if key not in _BUILT:
+        _BUILT[key] = materialize(build(), kind)
+    return _BUILT[key]
+
+
 def store_rows(t: AuditTables) -> DataFrame:
     """The landed attempt store, written once so every later plan scans a table."""
-    return materialize(cleaning.land_exports(t.attempt_rows), "attempt_store")
+    return _built(t, "attempt_store", [ATTEMPT_ROWS], (),
+                  lambda: cleaning.land_exports(t.attempt_rows))
 
 
 def cleaned_rows(t: AuditTables, lo=REPORT_FROM, hi=REPORT_TO) -> DataFrame:
     """Cleaned rows of the range, written once: adjudication reads them three times."""
-    return materialize(cleaning.clean_attempts(store_rows(t), lo, hi)[0], "cleaned_rows")
+    return _built(t, "cleaned_rows", [ATTEMPT_ROWS], (lo, hi),
+                  lambda: cleaning.clean_attempts(store_rows(t), lo, hi)[0])
 
 
 def adjudicated_rows(t: AuditTables, lo=REPORT_FROM, hi=REPORT_TO) -> DataFrame:
-    return exemptions.adjudicate(cleaned_rows(t, lo, hi), SideTables.from_tables(t))
+    """Adjudicated rows of the range, written once and shared by every scorecard."""
+    return _built(t, "adjudicated_rows", TABLE_NAMES, (lo, hi),
+                  lambda: exemptions.adjudicate(cleaned_rows(t, lo, hi), SideTables.from_tables(t)))
 
 
 def rows_with_outage_flags(t: AuditTables) -> DataFrame:

@@ -21,11 +21,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The values exports normally carry; only other text goes through the regex.
+_PLAIN = ("0", "1")
+
+
 def flag_readable(c: Column | str) -> Column:
     """True when the flag text is null, '-' or a decimal number."""
     text = _col(c)
-    return (text.isNull() | (text == NOT_ASSESSED)
-            | F.coalesce(strip_space(text).rlike(_DECIMAL), F.lit(False)))
+    return (F.when(text.isNull() | text.isin(NOT_ASSESSED, *_PLAIN), F.lit(True))
+            .otherwise(F.coalesce(strip_space(text).rlike(_DECIMAL), F.lit(False))))
 
 
 def flag_value(c: Column | str) -> Column:
@@ -33,6 +37,7 @@ def flag_value(c: Column | str) -> Column:
     text = _col(c)
     trimmed = strip_space(text)
     return (F.when(text == NOT_ASSESSED, F.lit(0.0))
+            .when(text.isin(*_PLAIN), text.cast("double"))
             .when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
             .otherwise(F.lit(None).cast("double")))
 

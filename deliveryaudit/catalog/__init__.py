@@ -18,6 +18,7 @@ from .cleaning import (
     scan_date_range,
     clean_attempts,
     first_attempt_date,
+    flag_quarantine,
     review_candidates,
     training_rows,
 )

@@ -70,6 +70,11 @@ def clean_attempts(spark, tables_dir):
     return cleaned
 
 
+def flag_quarantine(spark, tables_dir):
+    """Landed lines whose flag text cannot be read: one row per unreadable cell, for operators to fix."""
+    return cleaning.coerce_types(store_rows(tables_of(spark, tables_dir)))[1]
+
+
 def first_attempt_date(spark, tables_dir):
     rows = cleaning.filter_date_range(store_rows(tables_of(spark, tables_dir)), SPLIT_FROM, SPLIT_TO)
     return cleaning.first_attempt_dates(rows)
@@ -160,3 +165,6 @@ SELECT order_id, waypoint_id, waypoint_photo_id, export_id, attempt_datetime, re
        f_no_standard_call, f_no_photo, final_result
 FROM adjudicated WHERE result IS DISTINCT FROM 'need_to_check'"""
 
+FLAG_QUARANTINE_SQL = f"WITH {store_stage_sql()}\n" + "\nUNION ALL\n".join(
+    f"SELECT export_id, row_no, '{c}' AS column, {c} AS value FROM store "
+    f"WHERE NOT ({c} IS NULL OR {c} = '-' OR regexp_matches(trim({c}), '{_NUM}'))" for c in _FLAG_NAMES)

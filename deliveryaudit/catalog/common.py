@@ -29,23 +29,17 @@ def tables_of(spark: SparkSession, tables_dir: str) -> AuditTables:
 
 
 # Landed, cleaned and adjudicated tables already written in this application,
-# keyed by what they were built from. Inputs are fingerprinted by file sizes
-# and modification times, so changed inputs are landed again.
+# keyed by what they were built from. Inputs are fingerprinted by their data
+# files, so rewritten inputs are landed again.
 _BUILT: dict[tuple, DataFrame] = {}
 
 
 def _fingerprint(t: AuditTables, names) -> tuple:
-    sc = t.spark.sparkContext
-    jvm = sc._jvm
-    out = []
+    """The data files behind the named tables; rewriting a table changes its file names."""
+    files = []
     for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(t.tables_dir, name))
-        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            f = files.next()
-            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return (sc.applicationId, t.tables_dir, tuple(sorted(out)))
+        files += t.spark.read.parquet(table_path(t.tables_dir, name)).inputFiles()
+    return (t.spark.sparkContext.applicationId, t.tables_dir, tuple(sorted(files)))
 
 
 def _built(t: AuditTables, kind: str, names, params: tuple, build) -> DataFrame:

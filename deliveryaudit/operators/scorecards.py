@@ -159,20 +159,23 @@ def channel_ff_counts(cleaned: DataFrame) -> DataFrame:
             .agg(F.count_distinct("tracking_id").alias("tracking_id")))
 
 
-# Relative standard deviation of the sketches: 1% keeps a 5% error bound at
-# five standard deviations, and small counts are counted almost exactly.
-APPROX_RSD = 0.01
+# log2 of the sketch's bucket count: 2^14 buckets give about 0.8% relative
+# error, so a 5% bound holds at six standard deviations. The sketches start in
+# a sparse list mode, so small hub-days cost little memory and count exactly.
+SKETCH_LG_K = 14
 
 
-def hub_scorecard_approx(rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Hub-day counts from HyperLogLog++ sketches: one shuffle, no per-waypoint stage."""
+def _approx_distinct(c: Column, lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def hub_scorecard_approx(rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Hub-day counts from mergeable HyperLogLog sketches: one shuffle, no per-waypoint stage."""
     rows = _complete_groups(rows, HUB_GROUP)
     ff, real = _fake_fail(), _one("final_result")
     return rows.groupBy(*HUB_GROUP).agg(
-        F.approx_count_distinct("waypoint_id", rsd).cast("double").alias("total_attempt"),
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("total_orders"),
-        F.approx_count_distinct(F.when(ff, F.col("order_id")), rsd).cast("double")
-        .alias("total_fake_fail_orders"),
-        F.approx_count_distinct(F.when(real, F.col("order_id")), rsd).cast("double")
-        .alias("real_FF_orders"),
+        _approx_distinct(F.col("waypoint_id"), lg_k).alias("total_attempt"),
+        _approx_distinct(F.col("order_id"), lg_k).alias("total_orders"),
+        _approx_distinct(F.when(ff, F.col("order_id")), lg_k).alias("total_fake_fail_orders"),
+        _approx_distinct(F.when(real, F.col("order_id")), lg_k).alias("real_FF_orders"),
     )

@@ -37,11 +37,6 @@ class Written:
     path: str
 
 
-def latest_month_label(df: DataFrame, date_col: str) -> str:
-    label = df.agg(month_label(F.max(date_col)).alias("l")).first()["l"]
-    return label or EMPTY_LABEL
-
-
 def range_month_label(df: DataFrame, date_col: str) -> str:
     label = df.agg(range_label(F.min(date_col), F.max(date_col)).alias("l")).first()["l"]
     return label or EMPTY_LABEL
@@ -65,13 +60,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def export_table(spark: SparkSession, df: DataFrame, out_dir: str, output: str, label: str,
-                 sort_col: str | None) -> Written:
+                 sort_col: str | None, rows: int | None = None) -> Written:
+    """Write one output; ``rows`` is the known row count of ``df`` when already taken."""
     path = f"{out_dir.rstrip('/')}/{output}_{label}"
     write_csv(df, path, sort_col)
-    rows = spark.read.option("header", True).csv(path).count()
+    if rows is None:
+        rows = spark.read.option("header", True).csv(path).count()
     return Written(output, label, rows, path)
 
 
+def label_and_rows(df: DataFrame, date_col: str) -> tuple[str, int]:
+    """Latest month label of ``date_col`` and the row count, from one aggregation."""
+    r = df.agg(month_label(F.max(date_col)).alias("l"), F.count(F.lit(1)).alias("n")).first()
+    return (r["l"] or EMPTY_LABEL), r["n"]
+
+
 def listing(spark: SparkSession, written: list[Written]) -> DataFrame:
     return spark.createDataFrame([(w.output, w.period_label, w.rows) for w in written], LISTING_SCHEMA)
 
@@ -81,10 +84,10 @@ def export_scorecards(spark: SparkSession, cards: dict[str, tuple[DataFrame, str
     """Write each (scorecard, date column) as ``final_<name>``, or ``DB_final_<name>`` without lists."""
     written = []
     for name, (df, date_col) in cards.items():
-        label = latest_month_label(df, date_col)
+        label, rows = label_and_rows(df, date_col)
         out = df.drop(*[c for c in LIST_COLUMNS if c in df.columns]) if dashboard else df
         prefix = "DB_final_" if dashboard else "final_"
-        written.append(export_table(spark, out, out_dir, prefix + name, label, date_col))
+        written.append(export_table(spark, out, out_dir, prefix + name, label, date_col, rows))
     return written
 
 

@@ -117,3 +117,26 @@ def test_slice_uses_first_attempt_bounds_and_empty_input(spark):
     cleaned = spark.createDataFrame([(d(2022, 11, 1),), (d(2022, 11, 5),)], "first_attempt_date date")
     assert sorted(r[3] for r in slice_volume_to_period(vol, cleaned).collect()) == [2, 3]
     assert slice_volume_to_period(vol, cleaned.where("false")).count() == 0
+
+
+def test_approx_hub_scorecard_within_stated_error(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from deliveryaudit.catalog.common import adjudicated_rows, tables_of
+    from deliveryaudit.operators.scorecards import HUB_GROUP, hub_scorecard_approx
+
+    adj = adjudicated_rows(tables_of(spark, sf01))
+    # Widen one group so the estimate is tested away from the exact small-count regime.
+    wide = adj.unionByName(adj.withColumn("waypoint_id", F.col("waypoint_id") + 10**9)
+                           .withColumn("order_id", F.col("order_id") + 10**9))
+    names = ("total_attempt", "total_orders", "total_fake_fail_orders", "real_FF_orders")
+    for rows in (adj, wide):
+        exact = hub_scorecard(rows).select(*HUB_GROUP, *names)
+        approx = hub_scorecard_approx(rows).select(*HUB_GROUP, *[F.col(n).alias(f"a_{n}") for n in names])
+        joined = exact.join(approx, list(HUB_GROUP), "full")
+        assert joined.count() == exact.count() == approx.count()
+        for r in joined.collect():
+            for n in names:
+                e, a = r[n], r[f"a_{n}"]
+                assert a >= 0 and (a == 0) == (e == 0)
+                assert abs(a - e) <= (2 if e < 40 else 0.05 * e)

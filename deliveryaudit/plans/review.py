@@ -40,15 +40,15 @@ def candidate_rows(adjudicated: DataFrame) -> DataFrame:
 
 
 def score_rows(spark: SparkSession, rows: DataFrame, model_dir: str) -> DataFrame:
-    """``rows`` predicted 1 by the saved model (each row scored on its own features)."""
+    """``rows`` predicted 1 by the saved model.
+
+    The candidate columns ride along with the features through the model, so
+    every row is scored on its own features and no join back is needed.
+    """
     model, vocab = load_model(spark, model_dir)
-    preds = predict(model, build_features(rows, vocab)).where(F.col("prediction") == 1)
-    keys = preds.select(*[F.col(c).alias(f"_{c}") for c in ROW_KEY])
-    cond = None
-    for c in ROW_KEY:
-        eq = rows[c].eqNullSafe(keys[f"_{c}"])
-        cond = eq if cond is None else cond & eq
-    return rows.join(keys, cond, "left_semi")
+    carried = [c for c in rows.columns if c not in ROW_KEY]
+    scored = predict(model, build_features(rows, vocab, keep=carried))
+    return scored.where(F.col("prediction") == 1).select(*rows.columns)
 
 
 def draw_review_sample(spark: SparkSession, adjudicated: DataFrame, route_stats: DataFrame,

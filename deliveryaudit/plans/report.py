@@ -9,6 +9,7 @@ upstream of it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from ..operators.exemptions import SideTables, adjudicate
 from ..operators.scorecards import (channel_ff_counts, driver_scorecard, hub_scorecard,
                                     reason_scorecard)
 from ..operators.volume import enrich_scorecard, slice_volume_to_period, upsert_hub_volume
-from ..sources.exports import export_scorecards, export_volume, listing
+from ..sources.exports import Written, export_scorecards, export_volume, listing
 from ..session import materialize as session_materialize
 from ..sources.store import write_daily_partitions
 
@@ -60,31 +61,49 @@ class AuditReport:
     out_dir: str
 
 
+# Independent outputs of a report are submitted as concurrent Spark jobs.
+CONCURRENT_OUTPUTS = 4
+
+
+def _concurrently(tasks: dict):
+    with ThreadPoolExecutor(max_workers=CONCURRENT_OUTPUTS) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_audit_report(spark: SparkSession, store: DataFrame, side: SideTables, hubs: DataFrame,
                      volume: DataFrame, out_dir: str, from_date, to_date, split_from, split_to
                      ) -> AuditReport:
-    """Run the report into ``out_dir`` (a folder of this run, never an input)."""
+    """Run the report into ``out_dir`` (a folder of this run, never an input).
+
+    The adjudicated rows are written first; the daily write-back, the
+    scorecards and the volume history only read that table, so they run as
+    concurrent jobs, and so do the exports that read their results.
+    """
     out = out_dir.rstrip("/")
     adj, quarantine = adjudicated_range(store, side, from_date, to_date)
     adj = materialize(spark, adj, f"{out}/adjudicated")
-    quarantine = materialize(spark, quarantine, f"{out}/quarantine")
-    write_daily_partitions(adj, f"{out}/attempts_by_day", split_from, split_to)
-
     history = materialize(spark, upsert_hub_volume(volume), f"{out}/volume_history_table")
+    done = _concurrently({
+        "quarantine": lambda: materialize(spark, quarantine, f"{out}/quarantine"),
+        "by_day": lambda: write_daily_partitions(adj, f"{out}/attempts_by_day", split_from, split_to),
+        "driver": lambda: materialize(
+            spark, enrich_scorecard(driver_scorecard(adj), history, hubs, "attempt_date"), f"{out}/driver_index"),
+        "hub": lambda: materialize(
+            spark, enrich_scorecard(hub_scorecard(adj), history, hubs, "first_attempt_date"), f"{out}/hub_index"),
+        "reason": lambda: materialize(spark, reason_scorecard(adj), f"{out}/reason"),
+        "channel": lambda: materialize(spark, channel_ff_counts(adj), f"{out}/channel_ff"),
+    })
     period = slice_volume_to_period(history, adj)
-    driver = materialize(spark, enrich_scorecard(driver_scorecard(adj), history, hubs, "attempt_date"),
-                         f"{out}/driver_index")
-    hub = materialize(spark, enrich_scorecard(hub_scorecard(adj), history, hubs, "first_attempt_date"),
-                      f"{out}/hub_index")
-    reason = materialize(spark, reason_scorecard(adj), f"{out}/reason")
-    channel = materialize(spark, channel_ff_counts(adj), f"{out}/channel_ff")
-
-    cards = {"driver": (driver, "attempt_date"), "hub": (hub, "first_attempt_date"),
-             "reason": (reason, "attempt_date")}
-    written = export_scorecards(spark, cards, f"{out}/exports")
-    written += export_scorecards(spark, cards, f"{out}/exports", dashboard=True)
-    written += export_scorecards(spark, {"sales_channel": (channel, "first_attempt_date")},
-                                 f"{out}/exports")
-    written += export_volume(spark, history, period, f"{out}/exports")
-    return AuditReport(adj, quarantine, driver, hub, reason, channel, history, period,
-                       listing(spark, written), out)
+    cards = {"driver": (done["driver"], "attempt_date"), "hub": (done["hub"], "first_attempt_date"),
+             "reason": (done["reason"], "attempt_date")}
+    exported = _concurrently({
+        "final": lambda: export_scorecards(spark, cards, f"{out}/exports"),
+        "dashboard": lambda: export_scorecards(spark, cards, f"{out}/exports", dashboard=True),
+        "channel": lambda: export_scorecards(
+            spark, {"sales_channel": (done["channel"], "first_attempt_date")}, f"{out}/exports"),
+        "volume": lambda: export_volume(spark, history, period, f"{out}/exports"),
+    })
+    written: list[Written] = [w for part in exported.values() for w in part]
+    return AuditReport(adj, done["quarantine"], done["driver"], done["hub"], done["reason"],
+                       done["channel"], history, period, listing(spark, written), out)

@@ -7,46 +7,67 @@ from ..functions.drivers import report_driver_type
 from ..operators import cleaning, model
 from ..session import work_dir
 from ..sources import store
-from .common import (CLEAN_COLUMNS_SQL, MONTH_FROM, MONTH_TO, REPORT_FROM, REPORT_TO, SPLIT_FROM,
-                     SPLIT_TO, STORE_COLUMNS_SQL, adjudicated_rows, adjudicated_stage_sql,
-                     cleaned_stage_sql, store_rows, store_stage_sql, tables_of)
+from .common import (
+    CLEAN_COLUMNS_SQL,
+    MONTH_FROM,
+    MONTH_TO,
+    REPORT_FROM,
+    REPORT_TO,
+    SPLIT_FROM,
+    SPLIT_TO,
+    STORE_COLUMNS_SQL,
+    adjudicated_rows,
+    adjudicated_stage_sql,
+    cleaned_stage_sql,
+    store_rows,
+    store_stage_sql,
+    tables_of,
+)
 
 
 def dedup_keep_last(spark, tables_dir):
+    """Raw export lines with repeated lines of each file reduced to the last one per key."""
     return cleaning.dedup_keep_last(tables_of(spark, tables_dir).attempt_rows)
 
 
 def migrate_legacy_schema(spark, tables_dir):
+    """The two evidence flags of every raw line after bringing legacy-layout lines to the current layout."""
     rows = cleaning.migrate_legacy_schema(tables_of(spark, tables_dir).attempt_rows)
     return rows.select("export_id", "row_no", "schema_version", "f_no_standard_call", "f_no_photo")
 
 
 def drop_obsolete_columns(spark, tables_dir):
+    """Raw export lines without the saved index, the retired 8 PM rule and the stale first attempt date."""
     return cleaning.drop_obsolete_columns(tables_of(spark, tables_dir).attempt_rows)
 
 
 def drop_empty(spark, tables_dir):
+    """Photo-review lines, without lines that name neither a waypoint nor a verdict."""
     return cleaning.drop_empty(tables_of(spark, tables_dir).pod_reviews)
 
 
 def coerce_types(spark, tables_dir):
+    """Raw lines with typed evidence flags; lines with unreadable flag text go to a quarantine table."""
     typed, quarantine = cleaning.coerce_types(tables_of(spark, tables_dir).attempt_rows)
     quarantine.write.mode("overwrite").parquet(work_dir(spark, "flag_quarantine"))
     return typed
 
 
 def fill_defaults(spark, tables_dir):
+    """Call counts and driver verdicts of raw lines with their defaults filled in."""
     rows = cleaning.fill_defaults(tables_of(spark, tables_dir).attempt_rows)
     return rows.select("export_id", "row_no", "count_call_log", "result", "fully_driver_result")
 
 
 def override_3pl_verdict(spark, tables_dir):
+    """Driver verdicts after filling defaults and forcing third-party carrier drivers to need_to_check."""
     rows = cleaning.fill_defaults(tables_of(spark, tables_dir).attempt_rows)
     rows = cleaning.override_3pl_verdict(rows.withColumn("driver_type", report_driver_type("driver_name")))
     return rows.select("export_id", "row_no", "driver_name", "driver_type", "result", "fully_driver_result")
 
 
 def filter_date_range(spark, tables_dir):
+    """Landed rows attempted in the example month."""
     return cleaning.filter_date_range(store_rows(tables_of(spark, tables_dir)), MONTH_FROM, MONTH_TO)
 
 
@@ -58,12 +79,14 @@ def ingest_daily_exports(spark, tables_dir):
 
 
 def scan_date_range(spark, tables_dir):
+    """Land the exports, then read only the store partitions of files covering the example month."""
     path = work_dir(spark, "attempt_store")
     store.land_into_store(spark, tables_of(spark, tables_dir).attempt_rows, path)
     return store.scan_date_range(spark, path, MONTH_FROM, MONTH_TO)
 
 
 def clean_attempts(spark, tables_dir):
+    """Cleaned rows of the report range; unreadable lines are written to a quarantine table."""
     t = tables_of(spark, tables_dir)
     cleaned, quarantine = cleaning.clean_attempts(store_rows(t), REPORT_FROM, REPORT_TO)
     quarantine.write.mode("overwrite").parquet(work_dir(spark, "clean_quarantine"))
@@ -76,15 +99,18 @@ def flag_quarantine(spark, tables_dir):
 
 
 def first_attempt_date(spark, tables_dir):
+    """Each parcel's first attempt date within the example split month."""
     rows = cleaning.filter_date_range(store_rows(tables_of(spark, tables_dir)), SPLIT_FROM, SPLIT_TO)
     return cleaning.first_attempt_dates(rows)
 
 
 def review_candidates(spark, tables_dir):
+    """Undecided attempts of drivers not known to be full-time, as the review model scores them."""
     return model.review_candidates(adjudicated_rows(tables_of(spark, tables_dir)))
 
 
 def training_rows(spark, tables_dir):
+    """Decided attempts with the confirmed fake-fail label, as the review model learns from them."""
     return model.training_rows(adjudicated_rows(tables_of(spark, tables_dir)))
 
 

@@ -7,8 +7,15 @@ from ..operators import model
 from ..plans import review, training
 from ..schema import ROW_KEY
 from ..session import work_dir
-from .common import (SAMPLING_FROM, SAMPLING_TO, TRAINING_FROM, TRAINING_TO, adjudicated_rows,
-                     adjudicated_stage_sql, tables_of)
+from .common import (
+    SAMPLING_FROM,
+    SAMPLING_TO,
+    TRAINING_FROM,
+    TRAINING_TO,
+    adjudicated_rows,
+    adjudicated_stage_sql,
+    tables_of,
+)
 
 
 def trained_model(spark, tables_dir) -> training.TrainedModel:
@@ -25,36 +32,43 @@ def training_features(spark, tables_dir):
 
 
 def one_hot_encode(spark, tables_dir):
+    """Dummy vocabulary (region, reason code) fitted on the training rows."""
     return training_features(spark, tables_dir)[1]
 
 
 def build_features(spark, tables_dir):
+    """Feature vector and label of every training row."""
     rows, _, vocab = training_features(spark, tables_dir)
     return model.build_features(rows, vocab)
 
 
 def train_holdout_split(spark, tables_dir):
+    """Training rows with the first 500,000 in time order flagged for fitting."""
     rows = model.training_rows(adjudicated_rows(tables_of(spark, tables_dir), TRAINING_FROM, TRAINING_TO))
     flagged = training.split_training_rows(rows)
     return flagged.select(*ROW_KEY, "attempt_datetime", "in_training")
 
 
 def train_gaussian_nb(spark, tables_dir):
+    """Class priors and per-class feature means and variances of the training split."""
     rows, _, vocab = training_features(spark, tables_dir)
     flagged = training.split_training_rows(rows).where("in_training")
     return model.gaussian_moments(model.build_features(flagged, vocab), model.feature_count(vocab))
 
 
 def train_review_model(spark, tables_dir):
+    """Train, save and reload the review model; every training row with its prediction."""
     return trained_model(spark, tables_dir).scored
 
 
 def evaluate_model(spark, tables_dir):
+    """Confusion table of the saved model on the held-out rows."""
     trained = trained_model(spark, tables_dir)
     return training.evaluate_saved_model(spark, trained.features, trained.model_dir)
 
 
 def score_candidates(spark, tables_dir):
+    """Undecided attempts of the sampling range that the saved model flags."""
     trained = trained_model(spark, tables_dir)
     adj = adjudicated_rows(tables_of(spark, tables_dir), SAMPLING_FROM, SAMPLING_TO)
     cands = model.review_candidates(adj)

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 
 from ..operators import quality
-from .common import (store_rows, store_stage_sql, tables_of)
+from .common import (
+    store_rows,
+    store_stage_sql,
+    tables_of,
+)
 
 
 def export_quality_report(spark, tables_dir):
+    """Per export file: lines, repeated keys, late and legacy lines, superseded or not."""
     return quality.export_quality_report(tables_of(spark, tables_dir).attempt_rows)
 
 
 def hub_reference_check(spark, tables_dir):
+    """Hubs used by landed rows that are missing from the hub list or deleted."""
     t = tables_of(spark, tables_dir)
     return quality.hub_reference_check(store_rows(t), t.hubs)
 
 
 def orphan_side_records(spark, tables_dir):
+    """Reviews, disputes and parcel incident reports that point at no landed row."""
     t = tables_of(spark, tables_dir)
     return quality.orphan_side_records(store_rows(t), t.pod_reviews, t.disputes, t.incident_form_v1,
                                        t.incident_form_v2)

@@ -9,25 +9,33 @@ from ..functions.drivers import report_driver_type, sampling_driver_type
 from ..functions.labels import month_label, range_label
 from ..functions.phones import AFFECTED_CARRIER_PREFIXES, callee_prefix, contact_prefix, prefix_hit
 from ..functions.text import normalize_reason as normalize_expr, reason_code
-from .common import (store_rows, store_stage_sql, tables_of)
+from .common import (
+    store_rows,
+    store_stage_sql,
+    tables_of,
+)
 
 
 def classify_driver(spark, tables_dir):
+    """Driver contract type of every distinct driver name, by the report's rules."""
     names = tables_of(spark, tables_dir).attempt_rows.select("driver_name").distinct()
     return names.withColumn("driver_type", report_driver_type("driver_name"))
 
 
 def classify_driver_sampling(spark, tables_dir):
+    """Driver contract type of every distinct route-statistics name, by the sampling rules."""
     names = tables_of(spark, tables_dir).route_stats.select("driver_name").distinct()
     return names.withColumn("driver_type", sampling_driver_type("driver_name"))
 
 
 def attribute_channel(spark, tables_dir):
+    """Marketplace channel of every distinct (tracking id, exported channel) pair."""
     pairs = tables_of(spark, tables_dir).attempt_rows.select("tracking_id", "sales_channel").distinct()
     return pairs.withColumn("channel", channel_expr())
 
 
 def phone_prefixes(spark, tables_dir):
+    """Carrier prefixes of every distinct (callee, driver contact) pair and whether they hit."""
     pairs = tables_of(spark, tables_dir).attempt_rows.select("callee", "driver_contact").distinct()
     return pairs.select("callee", "driver_contact",
                         callee_prefix().alias("callee_prefix"), contact_prefix().alias("contact_prefix"),
@@ -35,16 +43,19 @@ def phone_prefixes(spark, tables_dir):
 
 
 def normalize_reason(spark, tables_dir):
+    """Normalised text of every distinct failure reason."""
     reasons = tables_of(spark, tables_dir).attempt_rows.select("reason").distinct()
     return reasons.withColumn("reason_clean", normalize_expr("reason"))
 
 
 def encode_reason(spark, tables_dir):
+    """Numeric code of every distinct failure reason."""
     reasons = tables_of(spark, tables_dir).attempt_rows.select("reason").distinct()
     return reasons.withColumn("reason_code", reason_code("reason"))
 
 
 def period_label(spark, tables_dir):
+    """Earliest and latest attempt month of the landed rows, as file-name labels."""
     rows = store_rows(tables_of(spark, tables_dir))
     bounds = rows.agg(F.min("attempt_date").alias("earliest_date"), F.max("attempt_date").alias("latest_date"))
     return bounds.select("earliest_date", "latest_date",

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame
 from ..operators import model, sampling
 from ..plans import report, review
 from ..session import work_dir
-from .common import (SAMPLE_SEED, SAMPLING_FROM, SAMPLING_TO, adjudicated_rows,
-                     adjudicated_stage_sql, tables_of)
+from .common import (
+    SAMPLE_SEED,
+    SAMPLING_FROM,
+    SAMPLING_TO,
+    adjudicated_rows,
+    adjudicated_stage_sql,
+    tables_of,
+)
 from .model import trained_model
 
 
 def driver_fail_rate(spark, tables_dir):
+    """Per non-fulltime driver: failed and successful waypoints, failure share, risk tier."""
     return sampling.driver_fail_rate(tables_of(spark, tables_dir).route_stats)
 
 
@@ -25,19 +32,23 @@ def risky_candidates(spark, tables_dir) -> DataFrame:
 
 
 def join_driver_risk(spark, tables_dir):
+    """Review candidates of the sampling range with their driver's failure share and tier."""
     return risky_candidates(spark, tables_dir)
 
 
 def stratified_sample(spark, tables_dir):
+    """Seeded draw of 50%, 15% and 5% of the candidates of risk tiers 0, 1 and 2."""
     return sampling.stratified_sample(risky_candidates(spark, tables_dir), SAMPLE_SEED)
 
 
 def cap_per_driver(spark, tables_dir):
+    """Candidates capped at 50 seeded rows per driver when there are 11,000 or more."""
     risky = report.materialize(spark, risky_candidates(spark, tables_dir), work_dir(spark, "candidates"))
     return sampling.cap_per_driver(risky, SAMPLE_SEED)
 
 
 def review_sample(spark, tables_dir):
+    """Draw the manual review sample of the sampling range and write it as CSV."""
     t = tables_of(spark, tables_dir)
     trained = trained_model(spark, tables_dir)
     adj = adjudicated_rows(t, SAMPLING_FROM, SAMPLING_TO)

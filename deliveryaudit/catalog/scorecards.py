@@ -5,40 +5,56 @@ from __future__ import annotations
 
 from ..operators import scorecards
 from ..plans import report
-from .common import (REPORT_FROM, REPORT_TO, adjudicated_rows, adjudicated_stage_sql, cleaned_rows,
-                     cleaned_stage_sql, tables_of, upserted_volume_sql)
+from .common import (
+    REPORT_FROM,
+    REPORT_TO,
+    adjudicated_rows,
+    adjudicated_stage_sql,
+    cleaned_rows,
+    cleaned_stage_sql,
+    tables_of,
+    upserted_volume_sql,
+)
 
 
 def driver_scorecard(spark, tables_dir):
+    """Per driver and day: breaches, fake fails, disputes, exemptions and reviews."""
     return scorecards.driver_scorecard(adjudicated_rows(tables_of(spark, tables_dir)))
 
 
 def hub_scorecard(spark, tables_dir):
+    """Per hub and parcel first-attempt day: the scorecard measures."""
     return scorecards.hub_scorecard(adjudicated_rows(tables_of(spark, tables_dir)))
 
 
 def channel_scorecard(spark, tables_dir):
+    """Per hub, first-attempt day and sales channel: the scorecard measures."""
     return scorecards.channel_scorecard(adjudicated_rows(tables_of(spark, tables_dir)))
 
 
 def reason_scorecard(spark, tables_dir):
+    """Per day, region, hub, driver type, verdict and raw reason: the reason measures."""
     return scorecards.reason_scorecard(adjudicated_rows(tables_of(spark, tables_dir)))
 
 
 def channel_ff_counts(spark, tables_dir):
+    """Parcels with a claimed fake fail per first-attempt day, region and channel."""
     return scorecards.channel_ff_counts(cleaned_rows(tables_of(spark, tables_dir)))
 
 
 def hub_scorecard_approx(spark, tables_dir):
+    """Approximate hub-day dashboard from mergeable distinct-count sketches."""
     return scorecards.hub_scorecard_approx(adjudicated_rows(tables_of(spark, tables_dir)))
 
 
 def driver_ff_index(spark, tables_dir):
+    """Driver scorecard with the hub's reached volume, hub attributes and fake-fail shares."""
     t = tables_of(spark, tables_dir)
     return report.driver_ff_index(adjudicated_rows(t), t.hub_volume, t.hubs)
 
 
 def hub_ff_index(spark, tables_dir):
+    """Hub scorecard with reached volume, hub attributes and fake-fail shares."""
     t = tables_of(spark, tables_dir)
     return report.hub_ff_index(adjudicated_rows(t), t.hub_volume, t.hubs)
 

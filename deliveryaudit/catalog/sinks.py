@@ -10,9 +10,20 @@ from ..plans import report
 from ..schema import ADJUDICATED_COLUMNS
 from ..session import work_dir
 from ..sources import exports, store
-from .common import (ADJUDICATED_COLUMNS_SQL, REPORT_FROM, REPORT_TO, SPLIT_FROM, SPLIT_TO,
-                     adjudicated_rows, adjudicated_stage_sql, cleaned_rows, cleaned_stage_sql,
-                     store_rows, tables_of, upserted_volume_sql)
+from .common import (
+    ADJUDICATED_COLUMNS_SQL,
+    REPORT_FROM,
+    REPORT_TO,
+    SPLIT_FROM,
+    SPLIT_TO,
+    adjudicated_rows,
+    adjudicated_stage_sql,
+    cleaned_rows,
+    cleaned_stage_sql,
+    store_rows,
+    tables_of,
+    upserted_volume_sql,
+)
 
 
 def run_report(spark, tables_dir) -> report.AuditReport:
@@ -23,6 +34,7 @@ def run_report(spark, tables_dir) -> report.AuditReport:
 
 
 def audit_report(spark, tables_dir):
+    """Run the whole report into a new folder and return its adjudicated rows."""
     return run_report(spark, tables_dir).adjudicated.select(*ADJUDICATED_COLUMNS)
 
 
@@ -48,14 +60,17 @@ def exported_scorecards(spark, tables_dir, dashboard: bool) -> DataFrame:
 
 
 def export_scorecard(spark, tables_dir):
+    """Publish the driver, hub and reason scorecards as CSV; one listing row per output."""
     return exported_scorecards(spark, tables_dir, dashboard=False)
 
 
 def export_dashboard(spark, tables_dir):
+    """Publish dashboard copies of the scorecards without the list columns."""
     return exported_scorecards(spark, tables_dir, dashboard=True)
 
 
 def export_volume(spark, tables_dir):
+    """Publish the merged volume history and the period slice with range labels."""
     t = tables_of(spark, tables_dir)
     out = work_dir(spark, "volume_exports")
     history = report.materialize(spark, volume.upsert_hub_volume(t.hub_volume), f"{out}/history_table")

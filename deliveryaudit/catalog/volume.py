@@ -6,8 +6,16 @@ from __future__ import annotations
 from ..operators import quality, scorecards, volume
 from ..plans import report
 from ..session import work_dir
-from .common import (REPORT_FROM, REPORT_TO, adjudicated_rows, adjudicated_stage_sql, cleaned_rows,
-                     cleaned_stage_sql, tables_of, upserted_volume_sql)
+from .common import (
+    REPORT_FROM,
+    REPORT_TO,
+    adjudicated_rows,
+    adjudicated_stage_sql,
+    cleaned_rows,
+    cleaned_stage_sql,
+    tables_of,
+    upserted_volume_sql,
+)
 
 
 def upsert_hub_volume(spark, tables_dir):
@@ -19,11 +27,13 @@ def upsert_hub_volume(spark, tables_dir):
 
 
 def slice_volume_to_period(spark, tables_dir):
+    """Merged volume within the parcels' first-attempt period."""
     t = tables_of(spark, tables_dir)
     return volume.slice_volume_to_period(volume.upsert_hub_volume(t.hub_volume), cleaned_rows(t))
 
 
 def volume_gap(spark, tables_dir):
+    """Reached volume of the period against the volume the hub scorecard matched."""
     t = tables_of(spark, tables_dir)
     adj = adjudicated_rows(t)
     sliced = volume.slice_volume_to_period(volume.upsert_hub_volume(t.hub_volume), adj)
@@ -31,6 +41,7 @@ def volume_gap(spark, tables_dir):
 
 
 def volume_unmatched_hub_days(spark, tables_dir):
+    """Hub-days with reached volume that no hub scorecard row matched."""
     t = tables_of(spark, tables_dir)
     adj = adjudicated_rows(t)
     sliced = volume.slice_volume_to_period(volume.upsert_hub_volume(t.hub_volume), adj)
@@ -38,6 +49,7 @@ def volume_unmatched_hub_days(spark, tables_dir):
 
 
 def run_profile(spark, tables_dir):
+    """One-row profile of a report run."""
     t = tables_of(spark, tables_dir)
     return quality.run_profile(adjudicated_rows(t), volume.upsert_hub_volume(t.hub_volume))
 

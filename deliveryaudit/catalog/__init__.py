@@ -73,6 +73,7 @@ from .sampling import (
     review_sample,
 )
 from .scorecards import (
+    driver_dispute_outcomes,
     driver_scorecard,
     hub_scorecard,
     channel_scorecard,

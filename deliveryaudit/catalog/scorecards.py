@@ -37,6 +37,11 @@ def reason_scorecard(spark, tables_dir):
     return scorecards.reason_scorecard(adjudicated_rows(tables_of(spark, tables_dir)))
 
 
+def driver_dispute_outcomes(spark, tables_dir):
+    """Per driver and attempt month: disputed waypoints, accepted corrections and their share."""
+    return scorecards.driver_dispute_outcomes(adjudicated_rows(tables_of(spark, tables_dir)))
+
+
 def channel_ff_counts(spark, tables_dir):
     """Parcels with a claimed fake fail per first-attempt day, region and channel."""
     return scorecards.channel_ff_counts(cleaned_rows(tables_of(spark, tables_dir)))
@@ -150,3 +155,17 @@ FROM joined"""
 
 DRIVER_FF_INDEX_SQL = ff_index_sql(_DRIVER, "attempt_date")
 HUB_FF_INDEX_SQL = ff_index_sql(_HUB, "first_attempt_date")
+
+DRIVER_DISPUTE_OUTCOMES_SQL = f"""WITH {_ADJ},
+per_wp AS (
+  SELECT driver_id, driver_name, strftime(attempt_date, '%Y-%m') AS attempt_month, waypoint_id,
+         max(CASE WHEN disputing = 1 THEN 1 ELSE 0 END) AS d,
+         max(CASE WHEN corrected_dispute = 1 THEN 1 ELSE 0 END) AS c,
+         max(CASE WHEN {_FF} THEN 1 ELSE 0 END) AS f
+  FROM adjudicated WHERE driver_id IS NOT NULL AND driver_name IS NOT NULL AND attempt_date IS NOT NULL
+  GROUP BY ALL)
+SELECT driver_id, driver_name, attempt_month, count(*) AS attempted_waypoints,
+       CAST(sum(f) AS BIGINT) AS fake_fail_waypoints, CAST(sum(d) AS BIGINT) AS disputed_waypoints,
+       CAST(sum(c) AS BIGINT) AS corrected_waypoints,
+       CASE WHEN sum(d) = 0 THEN NULL ELSE sum(c) / sum(d) END AS correction_share
+FROM per_wp GROUP BY driver_id, driver_name, attempt_month"""

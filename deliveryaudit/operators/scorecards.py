@@ -179,3 +179,30 @@ def hub_scorecard_approx(rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
         _approx_distinct(F.when(ff, F.col("order_id")), lg_k).alias("total_fake_fail_orders"),
         _approx_distinct(F.when(real, F.col("order_id")), lg_k).alias("real_FF_orders"),
     )
+
+
+DISPUTE_GROUP = ("driver_id", "driver_name", "attempt_month")
+
+
+def driver_dispute_outcomes(rows: DataFrame) -> DataFrame:
+    """Per driver and attempt month: disputed waypoints, accepted corrections, claimed fake fails.
+
+    A waypoint counts once however many photo rows or disputes it has; the
+    correction share shows drivers whose disputes are routinely rejected.
+    Counts are per-waypoint maxima summed per group (map-side combined).
+    """
+    rows = rows.withColumn("attempt_month", F.date_format("attempt_date", "yyyy-MM"))
+    rows = _complete_groups(rows, DISPUTE_GROUP)
+    per_wp = rows.groupBy(*DISPUTE_GROUP, "waypoint_id").agg(
+        F.max(_one("disputing").cast("int")).alias("_d"),
+        F.max(_one("corrected_dispute").cast("int")).alias("_c"),
+        F.max(_fake_fail().cast("int")).alias("_f"))
+    per_driver = per_wp.groupBy(*DISPUTE_GROUP).agg(
+        F.count(F.lit(1)).alias("attempted_waypoints"),
+        F.sum("_f").alias("fake_fail_waypoints"),
+        F.sum("_d").alias("disputed_waypoints"),
+        F.sum("_c").alias("corrected_waypoints"))
+    return per_driver.withColumn(
+        "correction_share",
+        F.when(F.col("disputed_waypoints") == 0, F.lit(None).cast("double"))
+        .otherwise(F.col("corrected_waypoints") / F.col("disputed_waypoints")))

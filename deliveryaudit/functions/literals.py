@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 
@@ -23,7 +23,9 @@ def date_lit(v: dt.date | str) -> Column:
 
 
 def value_lit(v) -> Column:
-    """Literal for a collected value, zone-less for datetimes."""
+    """Literal for a collected value: zone-less for datetimes, field by field for structs."""
+    if isinstance(v, Row):
+        return F.struct(*[value_lit(x).alias(k) for k, x in v.asDict().items()])
     if isinstance(v, dt.datetime):
         return ts_lit(v)
     return F.lit(v)

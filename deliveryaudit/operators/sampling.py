@@ -27,8 +27,10 @@ TIER_RATES = {0: "0.5", 1: "0.15", 2: "0.05"}
 CAP_TRIGGER = 11_000
 CAP_PER_DRIVER = 50
 
-# Top bits of the 64-bit row hash used as the counting bucket.
-_BUCKET_SHIFT = 48
+# The counting bucket is the top 20 bits of the 64-bit row hash: about a
+# million buckets, so the one bucket per tier that is ranked holds a
+# millionth of the tier.
+_BUCKET_SHIFT = 44
 
 
 def driver_fail_rate(route_stats: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ from .report import materialize
 
 def split_training_rows(rows: DataFrame, size: int = TRAINING_SIZE) -> DataFrame:
     """Add in_training: the first ``size`` rows in (time, waypoint, photo, export) order."""
-    return first_n_flag(rows, size, TRAINING_ORDER,
-                        F.date_trunc("minute", F.col("attempt_datetime")), "in_training")
+    levels = [F.date_trunc("minute", F.col("attempt_datetime")), F.col("attempt_datetime"),
+              F.struct("attempt_datetime", "waypoint_id")]
+    return first_n_flag(rows, size, TRAINING_ORDER, levels, "in_training")
 
 
 @dataclass

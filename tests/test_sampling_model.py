@@ -144,3 +144,24 @@ def test_csv_export_round_trip(spark):
     write_csv(df, path, "attempt_date")
     back = read_csv(spark, path, df.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_first_n_refines_a_crowded_boundary(spark, monkeypatch):
+    """Many rows in one minute and one timestamp: the finer levels still find the exact cut."""
+    from deliveryaudit.operators import ordering
+
+    monkeypatch.setattr(ordering, "MAX_RANKED_ROWS", 5)
+    t0 = dt.datetime(2022, 11, 1, 8, 0, 0)
+    rows = [(i % 3, i // 3, None if i % 4 else i, t0 + dt.timedelta(seconds=(i % 2) * 10)) for i in range(90)]
+    df = spark.createDataFrame(rows, "export_id long, waypoint_id long, waypoint_photo_id long, "
+                                     "attempt_datetime timestamp_ntz")
+    order = ("attempt_datetime", "waypoint_id", "waypoint_photo_id", "export_id")
+    levels = [F.date_trunc("minute", "attempt_datetime"), F.col("attempt_datetime"),
+              F.struct("attempt_datetime", "waypoint_id")]
+
+    def sort_key(r):
+        return (r[3], r[1], (r[2] is not None, r[2] or 0), r[0])
+
+    for n in (1, 7, 44, 45, 46, 89, 90):
+        got = {(r[0], r[1], r[2]) for r in first_n_flag(df, n, order, levels, "f").where("f").collect()}
+        assert got == {(r[0], r[1], r[2]) for r in sorted(rows, key=sort_key)[:n]}

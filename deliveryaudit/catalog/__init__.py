@@ -71,6 +71,7 @@ from .sampling import (
     stratified_sample,
     cap_per_driver,
     review_sample,
+    sample_coverage,
 )
 from .scorecards import (
     driver_dispute_outcomes,

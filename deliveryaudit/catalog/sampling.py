@@ -89,3 +89,12 @@ SELECT a.export_id, a.order_id, a.waypoint_id, a.waypoint_photo_id, a.reason, a.
        a.f_no_standard_call, a.f_no_photo, a.final_result, r.percent_fail, r.risk_tier
 FROM adjudicated a JOIN tiers r ON r.driver_id = a.driver_id
 WHERE a.driver_type IS DISTINCT FROM 'fulltime' AND a.result = 'need_to_check'"""
+
+
+def sample_coverage(spark, tables_dir):
+    """Per risk tier of the review sample: candidates, drawn rows, rows kept after the driver cap."""
+    t = tables_of(spark, tables_dir)
+    trained = trained_model(spark, tables_dir)
+    stages = review.draw_stages(spark, adjudicated_rows(t, SAMPLING_FROM, SAMPLING_TO), t.route_stats,
+                                trained.model_dir, SAMPLE_SEED, work_dir(spark, "sample_coverage"))
+    return review.sample_coverage(*stages)

@@ -51,12 +51,31 @@ def score_rows(spark: SparkSession, rows: DataFrame, model_dir: str) -> DataFram
     return scored.where(F.col("prediction") == 1).select(*rows.columns)
 
 
-def draw_review_sample(spark: SparkSession, adjudicated: DataFrame, route_stats: DataFrame,
-                       model_dir: str, seed: int, work: str) -> DataFrame:
+def draw_stages(spark: SparkSession, adjudicated: DataFrame, route_stats: DataFrame,
+                model_dir: str, seed: int, work: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(candidates with risk tiers, drawn rows, rows kept after the per-driver cap)."""
     flagged = score_rows(spark, candidate_rows(adjudicated), model_dir)
-    risky = join_driver_risk(flagged, driver_fail_rate(route_stats))
+    risky = materialize(spark, join_driver_risk(flagged, driver_fail_rate(route_stats)), f"{work}/candidates")
     drawn = materialize(spark, stratified_sample(risky, seed), f"{work}/drawn")
-    capped = cap_per_driver(drawn, seed + 1)
+    return risky, drawn, cap_per_driver(drawn, seed + 1)
+
+
+def sample_coverage(risky: DataFrame, drawn: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per risk tier: candidates, drawn rows, rows kept after the cap (one aggregation)."""
+    tagged = (risky.select("risk_tier", F.lit(1).alias("_c"), F.lit(0).alias("_d"), F.lit(0).alias("_k"))
+              .unionByName(drawn.select("risk_tier", F.lit(0).alias("_c"), F.lit(1).alias("_d"),
+                                        F.lit(0).alias("_k")))
+              .unionByName(kept.select("risk_tier", F.lit(0).alias("_c"), F.lit(0).alias("_d"),
+                                       F.lit(1).alias("_k"))))
+    out = tagged.groupBy("risk_tier").agg(F.sum("_c").cast("long").alias("candidates"),
+                                          F.sum("_d").cast("long").alias("drawn"),
+                                          F.sum("_k").cast("long").alias("kept"))
+    return out.withColumn("drawn_share", F.col("drawn") / F.col("candidates"))
+
+
+def draw_review_sample(spark: SparkSession, adjudicated: DataFrame, route_stats: DataFrame,
+                       model_dir: str, seed: int, work: str) -> DataFrame:
+    _, _, capped = draw_stages(spark, adjudicated, route_stats, model_dir, seed, work)
     sample = capped.select(*TEMPLATE_COLUMNS, *SAMPLE_EXTRA_COLUMNS)
     sample = materialize(spark, sample, f"{work}/sample_table")
     write_csv(sample, f"{work}/sample_csv")

@@ -165,3 +165,17 @@ def test_first_n_refines_a_crowded_boundary(spark, monkeypatch):
     for n in (1, 7, 44, 45, 46, 89, 90):
         got = {(r[0], r[1], r[2]) for r in first_n_flag(df, n, order, levels, "f").where("f").collect()}
         assert got == {(r[0], r[1], r[2]) for r in sorted(rows, key=sort_key)[:n]}
+
+
+def test_sample_coverage_follows_tier_rates(spark, sf01):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from deliveryaudit.catalog import sample_coverage
+
+    rates = {0: Decimal("0.5"), 1: Decimal("0.15"), 2: Decimal("0.05")}
+    rows = sample_coverage(spark, sf01).collect()
+    assert rows
+    for r in rows:
+        want = (r["candidates"] * rates[r["risk_tier"]]).quantize(Decimal(1), rounding=ROUND_HALF_EVEN)
+        assert r["drawn"] == int(want)
+        assert r["kept"] <= r["drawn"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from ..functions.drivers import report_driver_type
 from ..operators import cleaning, model
 from ..session import work_dir

@@ -49,6 +49,14 @@ def _built(t: AuditTables, kind: str, names, params: tuple, build) -> DataFrame:
     return _BUILT[key]
 
 
+def reuse(t: AuditTables, kind: str, names, params: tuple, build):
+    """Any built result (e.g. a saved model) kept per input fingerprint, like the tables above."""
+    key = (kind, params, _fingerprint(t, names))
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return _BUILT[key]
+
+
 def store_rows(t: AuditTables) -> DataFrame:
     """The landed attempt store, written once so every later plan scans a table."""
     return _built(t, "attempt_store", [ATTEMPT_ROWS], (),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from ..operators import quality
 from .common import (
     store_rows,

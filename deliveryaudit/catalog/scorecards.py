@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from ..operators import scorecards
 from ..plans import report
 from .common import (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from ..operators import quality, scorecards, volume
 from ..plans import report
 from ..session import work_dir

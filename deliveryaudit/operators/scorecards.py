@@ -154,7 +154,8 @@ def reason_scorecard(rows: DataFrame) -> DataFrame:
 
 def channel_ff_counts(cleaned: DataFrame) -> DataFrame:
     """Distinct parcels with a claimed (pre-exemption) fake fail per day, region and channel."""
-    rows = cleaned.where(F.col("sales_channel").isNotNull() & _fake_fail())
+    # Plain comparisons (null fails them) so both reach the Parquet scan as pushed filters.
+    rows = cleaned.where(F.col("sales_channel").isNotNull() & (F.col("fully_driver_result") == FAKE_FAIL))
     return (_complete_groups(rows, CHANNEL_FF_GROUP).groupBy(*CHANNEL_FF_GROUP)
             .agg(F.count_distinct("tracking_id").alias("tracking_id")))
 

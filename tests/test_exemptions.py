@@ -122,3 +122,24 @@ def test_final_verdict_laws(spark, sf001):
     assert adj.where((F.col("final_result") == 1) & ~F.coalesce(ff, F.lit(False))).count() == 0
     assert adj.where((F.col("exempt") == 1) & ((F.col("final_result") == 1)
                                                | (F.col("final_POD_result") == 1))).count() == 0
+
+
+def test_many_outage_windows_use_the_day_join_with_same_flags(spark, monkeypatch):
+    from deliveryaudit.operators import exemptions
+
+    data = []
+    for i, minute in enumerate(range(0, 24 * 60, 37)):
+        ts = T(2022, 10, 24) + dt.timedelta(minutes=minute)
+        data.append((1, i, 100 + i, None, f"P{i}", 5, ts, "9001" if i % 2 else "0101", "8412", "fake_fail"))
+    data.append((1, 999, 999, None, "PX", 5, None, None, None, "fake_fail"))
+    r = rows(spark, data)
+    outages = [(1, T(2022, 10, 23, 22), T(2022, 10, 24, 3), None),
+               (2, T(2022, 10, 24, 6), T(2022, 10, 24, 23, 59), ["90", "93"]),
+               (3, T(2022, 10, 24, 12), T(2022, 10, 24, 12, 30), [])]
+    s = side(spark, outages=outages)
+    cols = ["waypoint_id", "_system_outage", "_carrier_outage", "affected_by_mass_bug"]
+    literal = sorted(tuple(x) for x in exemptions.with_outage_flags(r, s.outage_windows).select(*cols).collect())
+    monkeypatch.setattr(exemptions, "MAX_LITERAL_WINDOWS", 0)
+    joined = sorted(tuple(x) for x in exemptions.with_outage_flags(r, s.outage_windows).select(*cols).collect())
+    assert joined == literal
+    assert any(x[1] for x in literal) and any(x[2] for x in literal)

@@ -39,16 +39,25 @@ def export_quality_report(rows: DataFrame) -> DataFrame:
 
 
 def hub_reference_check(store: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Hubs used by stored rows that are missing from the hub list or marked deleted."""
+    """Hubs used by stored rows that are missing from the hub list or marked deleted.
+
+    The problem hubs are found first from the distinct hub ids (a map-side
+    distinct); only their rows are then counted, so healthy hubs never reach
+    the per-waypoint shuffle.
+    """
     dim = broadcast_if_small(hubs.select(F.col("hub_id").alias("_hid"), F.col("is_deleted")))
-    per_wp = store.groupBy("hub_id", "waypoint_id").agg(F.count(F.lit(1)).alias("_n"))
-    per_hub = per_wp.groupBy("hub_id").agg(F.sum("_n").alias("rows"),
-                                           F.count("waypoint_id").alias("waypoints"))
-    joined = per_hub.join(dim, per_hub["hub_id"] == dim["_hid"], "left")
+    used = store.select("hub_id").distinct()
     status = (F.when(F.col("_hid").isNull(), F.lit("missing"))
               .when(F.col("is_deleted"), F.lit("deleted")))
-    return (joined.withColumn("status", status).where(F.col("status").isNotNull())
-            .select("hub_id", "status", F.col("rows").cast("long"), F.col("waypoints").cast("long")))
+    problems = (used.join(dim, used["hub_id"] == dim["_hid"], "left")
+                .withColumn("status", status).where(F.col("status").isNotNull())
+                .select("hub_id", "status"))
+    problems = broadcast_if_small(problems)
+    rows = store.join(problems, "hub_id", "inner")
+    per_wp = rows.groupBy("hub_id", "status", "waypoint_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_hub = per_wp.groupBy("hub_id", "status").agg(F.sum("_n").alias("rows"),
+                                                     F.count("waypoint_id").alias("waypoints"))
+    return per_hub.select("hub_id", "status", F.col("rows").cast("long"), F.col("waypoints").cast("long"))
 
 
 def _orphans(records: DataFrame, source: str, id_col: str, key: str, known: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from deliveryaudit.functions.channels import attribute_channel
 from deliveryaudit.functions.drivers import report_driver_type, sampling_driver_type

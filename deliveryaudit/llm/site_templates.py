@@ -85,7 +85,7 @@ def page_blocks(source: str) -> list[tuple[str, str, bool, bool]]:
         name, rest = m[2].lower(), m[3]
         if name in BLOCKS:
             flush()
-        elif name in ("br", "td", "th"):
+        elif pending and name in ("br", "td", "th"):
             pending.append(" ")
         if m[1]:
             close({name}, set() if name in BLOCKS else BLOCKS)

@@ -29,9 +29,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliveryaudit.llm.tables import documents, materialize
-from deliveryaudit.llm.words import SLICE_BYTES, Words, mix, slices
+from deliveryaudit.llm.words import Words, mix, slices
 
 DEPTH = 7
+# Words whose contexts a task sums up before it sends them on.
+WORDS_AT_ONCE = 150_000
 # Share of all positions a context needs: at most 50,000 contexts of each length.
 LEAST_SHARE = 2e-5
 # Information a context has to add, in nats a position of the whole corpus.
@@ -47,7 +49,7 @@ MARK = " "  # begins and ends a word; no word contains it
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of each slice, in lower case, with their uses in training texts by language."""
     for batch in batches:
-        for part in slices(batch, size=2 * SLICE_BYTES):
+        for part in slices(batch):
             words = Words(part.column(0), lower=True)
             hashes, place, code = np.unique(words.hash, return_index=True, return_inverse=True)
             language = np.asarray(part.column(1))[words.text_of_word()]
@@ -75,11 +77,22 @@ def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return codes, at, at - np.repeat(np.cumsum(sizes) - sizes, sizes), word
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of every context with its next symbol, summed up for each batch."""
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        codes, at, since, word = _symbols(batch.column(0))
-        uses = np.asarray(batch.column(1))[word]
+        held.append(batch)
+        if sum(x.num_rows for x in held) >= WORDS_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Uses of every context with its next symbol, summed up over many words."""
+    for table in _gathered(batches):
+        codes, at, since, word = _symbols(table.column(0))
+        uses = np.asarray(table.column(1))[word]
         for length in range(DEPTH + 1):
             deep = since >= length
             here, weight = at[deep], uses[deep]

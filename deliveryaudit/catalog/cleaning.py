@@ -78,9 +78,10 @@ def ingest_daily_exports(spark, tables_dir):
 
 
 def scan_date_range(spark, tables_dir):
-    """Land the exports, then read only the store partitions of files covering the example month."""
+    """Land the exports of the example month, then read the store partitions of files covering it."""
     path = work_dir(spark, "attempt_store")
-    store.land_into_store(spark, tables_of(spark, tables_dir).attempt_rows, path)
+    exports = cleaning.filter_date_range(tables_of(spark, tables_dir).attempt_rows, MONTH_FROM, MONTH_TO, "export_date")
+    store.land_into_store(spark, exports, path)
     return store.scan_date_range(spark, path, MONTH_FROM, MONTH_TO)
 
 
@@ -178,13 +179,13 @@ FIRST_ATTEMPT_DATE_SQL = f"""WITH {store_stage_sql()}
 SELECT tracking_id, min(attempt_date) AS first_attempt_date FROM store
 WHERE attempt_date BETWEEN DATE '{SPLIT_FROM}' AND DATE '{SPLIT_TO}' GROUP BY tracking_id"""
 
-REVIEW_CANDIDATES_SQL = f"""WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}
+REVIEW_CANDIDATES_SQL = f"""WITH {adjudicated_stage_sql()}
 SELECT order_id, waypoint_id, waypoint_photo_id, export_id, reason, hub_id, region, driver_id,
        f_after_10pm, f_min_calls, f_call_gap, f_call_before_fail, f_ring_time, f_no_success_call,
        f_no_standard_call, f_no_photo, final_result
 FROM adjudicated WHERE driver_type IS DISTINCT FROM 'fulltime' AND result = 'need_to_check'"""
 
-TRAINING_ROWS_SQL = f"""WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}
+TRAINING_ROWS_SQL = f"""WITH {adjudicated_stage_sql()}
 SELECT order_id, waypoint_id, waypoint_photo_id, export_id, attempt_datetime, reason, hub_id, region,
        f_after_10pm, f_min_calls, f_call_gap, f_call_before_fail, f_ring_time, f_no_success_call,
        f_no_standard_call, f_no_photo, final_result

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cleaning, exemptions
 from ..operators.exemptions import SideTables
 from ..session import materialize
-from ..sources.tables import ATTEMPT_ROWS, TABLE_NAMES, AuditTables, table_path
+from ..sources.tables import AuditTables
 
-# The whole attempt span of a standard run.
+# The range of a standard report run.
 REPORT_FROM, REPORT_TO = "2022-09-20", "2023-01-15"
 # A one-month window used by the range readers and by the daily write-back.
 MONTH_FROM, MONTH_TO = "2022-10-01", "2022-10-31"
@@ -28,51 +28,30 @@ def tables_of(spark: SparkSession, tables_dir: str) -> AuditTables:
     return AuditTables(spark, tables_dir)
 
 
-# Landed, cleaned and adjudicated tables already written in this application,
-# keyed by what they were built from. Inputs are fingerprinted by their data
-# files, so rewritten inputs are landed again.
-_BUILT: dict[tuple, DataFrame] = {}
-
-
-def _fingerprint(t: AuditTables, names) -> tuple:
-    """The data files behind the named tables; rewriting a table changes its file names."""
-    files = []
-    for name in names:
-        files += t.spark.read.parquet(table_path(t.tables_dir, name)).inputFiles()
-    return (t.spark.sparkContext.applicationId, t.tables_dir, tuple(sorted(files)))
-
-
-def _built(t: AuditTables, kind: str, names, params: tuple, build) -> DataFrame:
-    key = (kind, params, _fingerprint(t, names))
-    if key not in _BUILT:
-        _BUILT[key] = materialize(build(), kind)
-    return _BUILT[key]
-
-
-def reuse(t: AuditTables, kind: str, names, params: tuple, build):
-    """Any built result (e.g. a saved model) kept per input fingerprint, like the tables above."""
-    key = (kind, params, _fingerprint(t, names))
-    if key not in _BUILT:
-        _BUILT[key] = build()
-    return _BUILT[key]
+def built(t: AuditTables, kind: str, build):
+    """A stage that several parts of one job need, built on first use and forgotten with the job's tables."""
+    kept = t.__dict__.setdefault("_built", {})
+    if kind not in kept:
+        kept[kind] = build()
+    return kept[kind]
 
 
 def store_rows(t: AuditTables) -> DataFrame:
     """The landed attempt store, written once so every later plan scans a table."""
-    return _built(t, "attempt_store", [ATTEMPT_ROWS], (),
-                  lambda: cleaning.land_exports(t.attempt_rows))
+    return built(t, "attempt_store", lambda: materialize(cleaning.land_exports(t.attempt_rows), "attempt_store"))
 
 
-def cleaned_rows(t: AuditTables, lo=REPORT_FROM, hi=REPORT_TO) -> DataFrame:
-    """Cleaned rows of the range, written once: adjudication reads them three times."""
-    return _built(t, "cleaned_rows", [ATTEMPT_ROWS], (lo, hi),
-                  lambda: cleaning.clean_attempts(store_rows(t), lo, hi)[0])
+def cleaned_rows(t: AuditTables) -> DataFrame:
+    """All cleaned rows, written once: adjudication reads them three times."""
+    return built(t, "cleaned_rows", lambda: materialize(cleaning.clean_attempts(store_rows(t))[0], "cleaned_rows"))
 
 
-def adjudicated_rows(t: AuditTables, lo=REPORT_FROM, hi=REPORT_TO) -> DataFrame:
-    """Adjudicated rows of the range, written once and shared by every scorecard."""
-    return _built(t, "adjudicated_rows", TABLE_NAMES, (lo, hi),
-                  lambda: exemptions.adjudicate(cleaned_rows(t, lo, hi), SideTables.from_tables(t)))
+def adjudicated_rows(t: AuditTables, lo=None, hi=None) -> DataFrame:
+    """Adjudicated rows attempted in the range, or all, written once and shared by every scorecard."""
+    def build() -> DataFrame:
+        rows = cleaned_rows(t) if lo is None and hi is None else cleaning.clean_attempts(store_rows(t), lo, hi)[0]
+        return materialize(exemptions.adjudicate(rows, SideTables.from_tables(t)), "adjudicated_rows")
+    return built(t, f"adjudicated_rows {lo} {hi}", build)
 
 
 def rows_with_outage_flags(t: AuditTables) -> DataFrame:
@@ -83,8 +62,6 @@ def stored_waypoints(t: AuditTables) -> DataFrame:
     return store_rows(t).select("waypoint_id").distinct()
 
 
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names). Each job below that has an exactly stated result carries a *_SQL
@@ -135,12 +112,13 @@ last_lines AS (
 store AS (SELECT {cols} FROM last_lines)"""
 
 
-def cleaned_stage_sql(lo: str, hi: str) -> str:
+def cleaned_stage_sql(lo: str | None = None, hi: str | None = None) -> str:
     """CTEs up to ``cleaned``: typed flags, defaults, driver type, channel, first attempt date."""
     readable = " AND ".join(_readable_sql(c) for c in _FLAGS)
+    in_range = f"attempt_date BETWEEN DATE '{lo}' AND DATE '{hi}' AND " if lo and hi else ""
     typed = ", ".join(f"{_flag_sql(c)} AS {c}" for c in _FLAGS)
     return store_stage_sql() + f""",
-in_range AS (SELECT * FROM store WHERE attempt_date BETWEEN DATE '{lo}' AND DATE '{hi}' AND {readable}),
+in_range AS (SELECT * FROM store WHERE {in_range}{readable}),
 typed AS (
   SELECT * REPLACE ({typed},
                     coalesce(count_call_log, 0) AS count_call_log,
@@ -218,8 +196,8 @@ route_list{s} AS (
   WHERE regexp_matches(p, '^[+-]?[0-9]+$'))"""
 
 
-def adjudicated_stage_sql(lo: str, hi: str) -> str:
-    """CTEs up to ``adjudicated`` for stored rows attempted in [lo, hi]."""
+def adjudicated_stage_sql(lo: str | None = None, hi: str | None = None) -> str:
+    """CTEs up to ``adjudicated`` for stored rows attempted in [lo, hi], or all."""
     return cleaned_stage_sql(lo, hi) + outage_stage_sql("cleaned", "massed") + side_stage_sql() + f""",
 tid_ok AS (SELECT tracking_id FROM massed GROUP BY tracking_id HAVING min(affected_by_mass_bug) = 0),
 route_ok AS (SELECT route_id FROM massed WHERE route_id IS NOT NULL GROUP BY route_id

@@ -6,7 +6,6 @@ from ..operators import model
 from ..plans import review, training
 from ..schema import ROW_KEY
 from ..session import work_dir
-from ..sources.tables import TABLE_NAMES
 from .common import (
     SAMPLING_FROM,
     SAMPLING_TO,
@@ -14,20 +13,19 @@ from .common import (
     TRAINING_TO,
     adjudicated_rows,
     adjudicated_stage_sql,
-    reuse,
+    built,
     tables_of,
 )
 
 
 def trained_model(spark, tables_dir) -> training.TrainedModel:
-    """The review model trained on the training range, trained once per input and application.
+    """The review model trained on the training range, trained once for each job.
 
     Scoring, evaluation and sampling load this saved model, as a sampling run
     would load the model of the last training run.
     """
     t = tables_of(spark, tables_dir)
-    return reuse(t, "review_model", TABLE_NAMES, (TRAINING_FROM, TRAINING_TO),
-                 lambda: training.train_review_model(
+    return built(t, "review_model", lambda: training.train_review_model(
                      spark, adjudicated_rows(t, TRAINING_FROM, TRAINING_TO), work_dir(spark, "review_model")))
 
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from ..operators import scorecards
 from ..plans import report
 from .common import (
-    REPORT_FROM,
-    REPORT_TO,
     adjudicated_rows,
     adjudicated_stage_sql,
     cleaned_rows,
@@ -105,7 +103,7 @@ FROM adjudicated WHERE {not_null}
 GROUP BY {cols}"""
 
 
-_ADJ = adjudicated_stage_sql(REPORT_FROM, REPORT_TO)
+_ADJ = adjudicated_stage_sql()
 _DRIVER = ("driver_id", "driver_name", "driver_type", "attempt_date", "hub_id", "hub_name", "region")
 _HUB = ("first_attempt_date", "hub_id", "hub_name", "region")
 _CHANNEL = ("first_attempt_date", "hub_id", "hub_name", "sales_channel")
@@ -128,7 +126,7 @@ WHERE attempt_date IS NOT NULL AND region IS NOT NULL AND hub_name IS NOT NULL A
   AND fully_driver_result IS NOT NULL AND reason IS NOT NULL
 GROUP BY attempt_date, region, hub_name, driver_type, fully_driver_result, reason"""
 
-CHANNEL_FF_COUNTS_SQL = f"""WITH {cleaned_stage_sql(REPORT_FROM, REPORT_TO)}
+CHANNEL_FF_COUNTS_SQL = f"""WITH {cleaned_stage_sql()}
 SELECT first_attempt_date, region, sales_channel, count(DISTINCT tracking_id) AS tracking_id
 FROM cleaned
 WHERE sales_channel IS NOT NULL AND {_FF} AND region IS NOT NULL AND first_attempt_date IS NOT NULL

@@ -40,8 +40,7 @@ def audit_report(spark, tables_dir):
 
 def write_daily_partitions(spark, tables_dir):
     """Write adjudicated rows of the split interval to a new daily table and read it back."""
-    adj = report.materialize(spark, adjudicated_rows(tables_of(spark, tables_dir)),
-                             work_dir(spark, "adjudicated"))
+    adj = adjudicated_rows(tables_of(spark, tables_dir))
     target = work_dir(spark, "attempts_by_day")
     store.write_daily_partitions(adj, target, SPLIT_FROM, SPLIT_TO)
     return store.read_daily_partitions(spark, target, adj.schema, ADJUDICATED_COLUMNS)
@@ -83,7 +82,7 @@ def export_volume(spark, tables_dir):
 AUDIT_REPORT_SQL = f"""WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}
 SELECT {ADJUDICATED_COLUMNS_SQL} FROM adjudicated"""
 
-WRITE_DAILY_PARTITIONS_SQL = f"""WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}
+WRITE_DAILY_PARTITIONS_SQL = f"""WITH {adjudicated_stage_sql()}
 SELECT {ADJUDICATED_COLUMNS_SQL} FROM adjudicated
 WHERE attempt_date BETWEEN DATE '{SPLIT_FROM}' AND DATE '{SPLIT_TO}'"""
 
@@ -101,7 +100,7 @@ reason_groups AS (SELECT DISTINCT attempt_date, region, hub_name, driver_type, f
                   FROM adjudicated WHERE attempt_date IS NOT NULL AND region IS NOT NULL
                     AND hub_name IS NOT NULL AND driver_type IS NOT NULL
                     AND fully_driver_result IS NOT NULL AND reason IS NOT NULL)"""
-    return f"""WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}{cards}
+    return f"""WITH {adjudicated_stage_sql()}{cards}
 SELECT '{prefix}driver' AS output, strftime(max(attempt_date), '%Y_%m') AS period_label, count(*) AS rows
 FROM driver_groups
 UNION ALL
@@ -113,7 +112,7 @@ SELECT '{prefix}reason', strftime(max(attempt_date), '%Y_%m'), count(*) FROM rea
 EXPORT_SCORECARD_SQL = _listing_sql("final_")
 EXPORT_DASHBOARD_SQL = _listing_sql("DB_final_")
 
-EXPORT_VOLUME_SQL = f"""WITH {cleaned_stage_sql(REPORT_FROM, REPORT_TO)}{upserted_volume_sql()},
+EXPORT_VOLUME_SQL = f"""WITH {cleaned_stage_sql()}{upserted_volume_sql()},
 bounds AS (SELECT min(first_attempt_date) AS lo, max(first_attempt_date) AS hi FROM cleaned),
 sliced AS (SELECT v.* FROM volume v, bounds b WHERE v.dest_hub_date BETWEEN b.lo AND b.hi)
 SELECT 'volume_history' AS output,

@@ -6,8 +6,6 @@ from ..operators import quality, scorecards, volume
 from ..plans import report
 from ..session import work_dir
 from .common import (
-    REPORT_FROM,
-    REPORT_TO,
     adjudicated_rows,
     adjudicated_stage_sql,
     cleaned_rows,
@@ -61,7 +59,7 @@ _SLICE = f""",
 bounds AS (SELECT min(first_attempt_date) AS lo, max(first_attempt_date) AS hi FROM cleaned),
 sliced AS (SELECT v.* FROM volume v, bounds b WHERE v.dest_hub_date BETWEEN b.lo AND b.hi)"""
 
-SLICE_VOLUME_TO_PERIOD_SQL = (f"WITH {cleaned_stage_sql(REPORT_FROM, REPORT_TO)}{upserted_volume_sql()}{_SLICE}"
+SLICE_VOLUME_TO_PERIOD_SQL = (f"WITH {cleaned_stage_sql()}{upserted_volume_sql()}{_SLICE}"
                               "\nSELECT * FROM sliced")
 
 _HUB_KEYS = """,
@@ -69,7 +67,7 @@ hub_days AS (SELECT DISTINCT first_attempt_date, hub_id FROM adjudicated
              WHERE first_attempt_date IS NOT NULL AND hub_id IS NOT NULL AND hub_name IS NOT NULL
                AND region IS NOT NULL)"""
 
-VOLUME_GAP_SQL = (f"WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}"
+VOLUME_GAP_SQL = (f"WITH {adjudicated_stage_sql()}"
                   + upserted_volume_sql() + _SLICE + _HUB_KEYS + """,
 matched AS (
   SELECT sum(v.volume_of_ontime_kpi) AS m FROM hub_days h
@@ -84,13 +82,13 @@ SELECT CAST(coalesce((SELECT sum(volume_of_ontime_kpi) FROM sliced), 0) AS BIGIN
        CAST(coalesce((SELECT sum(volume_of_ontime_kpi) FROM sliced), 0) - coalesce((SELECT m FROM matched), 0)
             AS BIGINT) AS gap""")
 
-VOLUME_UNMATCHED_HUB_DAYS_SQL = (f"WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}"
+VOLUME_UNMATCHED_HUB_DAYS_SQL = (f"WITH {adjudicated_stage_sql()}"
                                  + upserted_volume_sql() + _SLICE + _HUB_KEYS + """
 SELECT s.* FROM sliced s
 WHERE NOT EXISTS (SELECT 1 FROM hub_days h
                   WHERE h.first_attempt_date = s.dest_hub_date AND h.hub_id = s.dest_hub_id)""")
 
-RUN_PROFILE_SQL = f"""WITH {adjudicated_stage_sql(REPORT_FROM, REPORT_TO)}{upserted_volume_sql()}
+RUN_PROFILE_SQL = f"""WITH {adjudicated_stage_sql()}{upserted_volume_sql()}
 SELECT count(*) AS rows, count(DISTINCT attempt_date) AS attempt_dates,
        count(DISTINCT driver_name) AS driver_names, count(DISTINCT hub_name) AS hub_names,
        count(*) FILTER (WHERE driver_type = 'fulltime') AS fulltime_rows,

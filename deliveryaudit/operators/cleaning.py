@@ -86,10 +86,14 @@ def land_exports(rows: DataFrame) -> DataFrame:
     return drop_obsolete_columns(kept).select(*STORE_COLUMNS)
 
 
-def filter_date_range(rows: DataFrame, from_date: DateLike, to_date: DateLike,
+def filter_date_range(rows: DataFrame, from_date: DateLike | None = None, to_date: DateLike | None = None,
                       column: str = "attempt_date") -> DataFrame:
-    """Inclusive date filter; pushed to the scan, null dates excluded."""
-    return rows.where(F.col(column).between(date_lit(from_date), date_lit(to_date)))
+    """Inclusive date filter; pushed to the scan. A bound left out doesn't limit, a given one excludes null dates."""
+    if from_date is not None:
+        rows = rows.where(F.col(column) >= date_lit(from_date))
+    if to_date is not None:
+        rows = rows.where(F.col(column) <= date_lit(to_date))
+    return rows
 
 
 def drop_empty(reviews: DataFrame) -> DataFrame:
@@ -151,9 +155,9 @@ def with_first_attempt_date(rows: DataFrame) -> DataFrame:
     return joined.drop("_tid")
 
 
-def clean_attempts(store: DataFrame, from_date: DateLike, to_date: DateLike
+def clean_attempts(store: DataFrame, from_date: DateLike | None = None, to_date: DateLike | None = None
                    ) -> tuple[DataFrame, DataFrame]:
-    """Stored rows in [from_date, to_date] -> (cleaned rows, quarantine).
+    """Stored rows in [from_date, to_date], or all -> (cleaned rows, quarantine).
 
     An empty range gives an empty result with the cleaned schema.
     """

@@ -9,7 +9,9 @@ moments and the small vocabulary reach the driver.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,9 +35,6 @@ TRAINING_SIZE = 500_000
 
 REGION, REASON = "region", "reason"
 
-# A vocabulary larger than this is not a dummy encoding any more.
-MAX_VOCABULARY = 10_000
-
 
 def review_candidates(adjudicated: DataFrame) -> DataFrame:
     """Undecided attempts of drivers not known to be full-time, as the model scores them."""
@@ -62,10 +61,8 @@ def fit_vocabulary(rows: DataFrame) -> DataFrame:
 
 
 def collect_vocabulary(vocab: DataFrame) -> dict[str, list[str]]:
-    """Vocabulary as {feature: values in position order}; its size is checked first."""
-    rows = vocab.limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"dummy vocabulary exceeds {MAX_VOCABULARY} values")
+    """Vocabulary as {feature: values in position order}: one value for each region and reason code."""
+    rows = vocab.collect()
     out: dict[str, list[str]] = {REGION: [], REASON: []}
     for r in sorted(rows, key=lambda r: (r["feature"], r["position"])):
         out.setdefault(r["feature"], []).append(r["value"])
@@ -116,30 +113,33 @@ def _as_vectors(features: DataFrame) -> DataFrame:
     return features.withColumn("_vec", array_to_vector("features"))
 
 
-def train_gaussian_nb(features: DataFrame) -> NaiveBayesModel:
+def train_gaussian_nb(features: DataFrame) -> PipelineModel:
+    """The fitted classifier, followed by the labels its classes stand for; one class alone is fine."""
     nb = NaiveBayes(modelType="gaussian", featuresCol="_vec", labelCol="_label",
                     predictionCol="_prediction", probabilityCol="_probability",
                     rawPredictionCol="_raw")
-    data = _as_vectors(features).withColumn("_label", F.col("label").cast("double"))
-    return nb.fit(data)
+    data = _as_vectors(features).withColumn("_text_label", F.col("label").cast("string"))
+    classes = StringIndexer(inputCol="_text_label", outputCol="_label", stringOrderType="alphabetAsc").fit(data)
+    labels = IndexToString(inputCol="_prediction", outputCol="_predicted", labels=classes.labels)
+    return PipelineModel([nb.fit(classes.transform(data)), labels])
 
 
-def predict(model: NaiveBayesModel, features: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add ``prediction`` (0/1 int); each row is scored on its own features."""
     scored = model.transform(_as_vectors(features))
-    return scored.withColumn("prediction", F.col("_prediction").cast("int")).drop(
-        "_vec", "_prediction", "_probability", "_raw")
+    return scored.withColumn("prediction", F.col("_predicted").cast("int")).drop(
+        "_vec", "_predicted", "_prediction", "_probability", "_raw")
 
 
-def save_model(model: NaiveBayesModel, vocab: DataFrame, path: str) -> None:
+def save_model(model: PipelineModel, vocab: DataFrame, path: str) -> None:
     """Model and its vocabulary side by side; the vocabulary is written first."""
     vocab.coalesce(1).write.mode("overwrite").parquet(f"{path}/vocabulary")
     model.write().overwrite().save(f"{path}/model")
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[NaiveBayesModel, dict[str, list[str]]]:
+def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict[str, list[str]]]:
     vocab = collect_vocabulary(spark.read.parquet(f"{path}/vocabulary"))
-    return NaiveBayesModel.load(f"{path}/model"), vocab
+    return PipelineModel.load(f"{path}/model"), vocab
 
 
 def confusion_table(scored: DataFrame) -> DataFrame:

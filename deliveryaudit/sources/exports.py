@@ -22,6 +22,11 @@ LIST_TYPES = {ATTEMPT_LIST: T.ArrayType(T.LongType()), TRACKING_LIST: T.ArrayTyp
 # Label used when an output has no dated rows.
 EMPTY_LABEL = "empty"
 
+# Text comes back as it was: outer spaces stay, quotes are doubled, line breaks stand inside quotes.
+TEXT_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"'}
+
+EMPTY_TEXT = "\x00"
+
 LISTING_SCHEMA = T.StructType([
     T.StructField("output", T.StringType()),
     T.StructField("period_label", T.StringType()),
@@ -47,7 +52,7 @@ def write_csv(df: DataFrame, path: str, sort_col: str | None = None) -> None:
     out = df.withColumns({c: F.to_json(c) for c in LIST_COLUMNS if c in df.columns})
     if sort_col:
         out = out.orderBy(F.col(sort_col).asc_nulls_last())
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**TEXT_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -55,7 +60,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType() if f.name in LIST_COLUMNS else f.dataType, True)
         for f in schema.fields])
-    df = spark.read.option("header", True).schema(text_schema).csv(path)
+    # An empty text is written as two quotes and null as nothing; the marker keeps them apart.
+    df = spark.read.options(**TEXT_OPTIONS, multiLine=True, emptyValue=EMPTY_TEXT).schema(text_schema).csv(path)
+    df = df.replace(EMPTY_TEXT, "")
     return df.withColumns({c: F.from_json(c, LIST_TYPES[c]) for c in LIST_COLUMNS if c in df.columns})
 
 
@@ -65,7 +72,7 @@ def export_table(spark: SparkSession, df: DataFrame, out_dir: str, output: str,
     path = f"{out_dir.rstrip('/')}/{output}_{label}"
     write_csv(df, path, sort_col)
     if rows is None:
-        rows = spark.read.option("header", True).csv(path).count()
+        rows = spark.read.options(**TEXT_OPTIONS, multiLine=True).csv(path).count()
     return Written(output, label, rows, path)
 
 

@@ -12,7 +12,7 @@ import pkgutil
 
 import pytest
 
-from conftest import duck, rows_of_duck, rows_of_spark, same_bag
+from table_rows import duck, rows_of_duck, rows_of_spark, same_bag
 
 import deliveryaudit.catalog as catalog
 

@@ -116,7 +116,8 @@ def test_model_moments_match_mllib_and_reload_predicts_same(spark):
     assert {len(r["features"]) for r in feats.collect()} == {feature_count(vocab)} == {13}
     model = train_gaussian_nb(feats)
     moments = {(r["label"], r["feature_index"]): r for r in gaussian_moments(feats, 13).collect()}
-    theta, sigma = model.theta.toArray(), model.sigma.toArray()
+    bayes = model.stages[0]
+    theta, sigma = bayes.theta.toArray(), bayes.sigma.toArray()
     labels = [0, 1]  # MLlib keeps classes in label order
     for li, label in enumerate(labels):
         for j in range(13):

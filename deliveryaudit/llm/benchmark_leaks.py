@@ -80,7 +80,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = _both_forms(benchmark, "item_id").where(F.size("plain") >= WINDOW_WORDS)
     of_item = items.select("item_id", "raw", "plain", F.explode(_windows()).alias("w")).select(
         "item_id", F.col("w.position").alias("item_position"), F.col("w.window").alias("window"), _values(F.col("w.position")).alias("item_values"))
-    of_item = materialize(of_item.where(F.size("item_values") <= WINDOW_WORDS - LEAST_PLAIN_WORDS), "question-windows")
+    # A window that a question repeats counts once, or repetitive texts would match in all combinations.
+    of_item = of_item.where(F.size("item_values") <= WINDOW_WORDS - LEAST_PLAIN_WORDS).dropDuplicates(["item_id", "window"])
+    of_item = materialize(of_item, "question-windows")
 
     # Half of the shortest question's windows in a row always include one that starts at a multiple of this.
     shortest = items.agg(F.min(F.size("plain")).alias("n")).first()["n"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, copies string, line string"
-SENTENCE = " ".join(f"word{i}" for i in range(60))
+SENTENCE = " ".join(a + b for a in "abcdefgh" for b in "stuvwxyz")
 
 
 @pytest.fixture(scope="session")

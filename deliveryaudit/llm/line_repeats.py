@@ -16,6 +16,8 @@ from deliveryaudit.llm.tables import documents, materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WHITE = " \t\n\x0b\x0c\r"
+# A line that makes up one part in this many of all lines is too common for one task.
+HOT_LINES = 1000
 
 
 def text_lines(text: str = "text") -> Column:
@@ -45,10 +47,18 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5
     ordered = (keys.repartitionByRange("line_hash", "line_check", "doc_id", "position")
                .sortWithinPartitions("line_hash", "line_check", "doc_id", "position"))
     # First occurrence in each document, then documents for each line: both reduce sorted runs before they are sent on.
-    holders = ordered.groupBy("line_hash", "line_check", "doc_id").agg(F.min("position").alias("first_position"))
-    frequent = (holders.groupBy("line_hash", "line_check").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))
+    holders = ordered.groupBy("line_hash", "line_check", "doc_id").agg(F.count(F.lit(1)).alias("times"))
+    frequent = (holders.groupBy("line_hash", "line_check")
+                .agg(F.count(F.lit(1)).alias("n_docs"), F.sum("times").alias("times"), F.max("doc_id").alias("last_doc"))
                 .where(F.col("n_docs") >= min_docs))
-    dropped = keys.join(frequent, ["line_hash", "line_check"]).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
+    frequent = materialize(frequent, "frequent-lines")
+    # At most HOT_LINES lines can each make up that part of all rows, so these are sent to the keys.
+    hot = F.col("times") * HOT_LINES >= keys.count()
+    line = ["line_hash", "line_check"]
+    very_common = F.broadcast(frequent.where(hot))
+    shared = (keys.join(very_common, line).select("doc_id", "position", "last_doc")
+              .union(keys.join(very_common, line, "left_anti").join(frequent.where(~hot), line).select("doc_id", "position", "last_doc")))
+    dropped = shared.where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
     bit = F.expr("shiftleft(1L, cast(position % 64 as int))")
     return (dropped.groupBy("doc_id", F.expr("cast(position div 64 as int)").alias("block")).agg(F.bit_or(bit).alias("bits"))
             .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("dropped_lines")))

@@ -22,6 +22,10 @@ from .cleaning import (
     review_candidates,
     training_rows,
 )
+from .delimited import (
+    ingest_delimited_exports,
+    ingest_side_files,
+)
 from .flags import (
     scan_manifest,
     dedup_keep_first,
@@ -54,6 +58,7 @@ from .quality import (
     export_quality_report,
     hub_reference_check,
     orphan_side_records,
+    reviewer_agreement,
 )
 from .rules import (
     classify_driver,
@@ -72,6 +77,7 @@ from .sampling import (
     cap_per_driver,
     review_sample,
     sample_coverage,
+    review_yield,
 )
 from .scorecards import (
     driver_dispute_outcomes,
@@ -83,6 +89,8 @@ from .scorecards import (
     hub_scorecard_approx,
     driver_ff_index,
     hub_ff_index,
+    hub_ff_trend,
+    reattempts_after_fake_fail,
 )
 from .sinks import (
     run_report,

@@ -28,8 +28,24 @@ def orphan_side_records(spark, tables_dir):
                                        t.incident_form_v2)
 
 
+def reviewer_agreement(spark, tables_dir):
+    """Waypoints reviewed more than once and whether their photo-review verdicts agree."""
+    t = tables_of(spark, tables_dir)
+    return quality.reviewer_agreement(t.pod_reviews, t.sheet_manifest)
+
+
 # ------------------------------------------------------------ reference SQL
 
+REVIEWER_AGREEMENT_SQL = r"""
+WITH counted AS (
+  SELECT waypoint_id, review_id, sheet_url, lower(regexp_replace(verdict, '^\s+|\s+$', '', 'g')) AS v
+  FROM pod_reviews
+  WHERE waypoint_id IS NOT NULL AND sheet_url IN (SELECT url FROM sheet_manifest WHERE kind = 'pod_review'))
+SELECT waypoint_id, count(DISTINCT review_id) AS reviews, count(DISTINCT sheet_url) AS sheets,
+       count(DISTINCT CASE WHEN v = 'unqualified' THEN review_id END) AS unqualified_reviews,
+       count(DISTINCT v) = 1 AS agree
+FROM counted WHERE v <> '' GROUP BY waypoint_id HAVING count(DISTINCT review_id) >= 2"""
+
 EXPORT_QUALITY_REPORT_SQL = """
 WITH files AS (
   SELECT export_id, any_value(feed) AS feed, any_value(export_date) AS export_date,

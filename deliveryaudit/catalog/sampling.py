@@ -23,6 +23,12 @@ def driver_fail_rate(spark, tables_dir):
     return sampling.driver_fail_rate(tables_of(spark, tables_dir).route_stats)
 
 
+def review_yield(spark, tables_dir):
+    """Per driver risk tier: share of attempts reviewed and of reviews that found an unqualified photo."""
+    t = tables_of(spark, tables_dir)
+    return sampling.review_yield(adjudicated_rows(t), sampling.driver_fail_rate(t.route_stats))
+
+
 def risky_candidates(spark, tables_dir) -> DataFrame:
     t = tables_of(spark, tables_dir)
     cands = model.review_candidates(adjudicated_rows(t, SAMPLING_FROM, SAMPLING_TO))
@@ -83,6 +89,16 @@ tiers AS (
 
 DRIVER_FAIL_RATE_SQL = "WITH " + _RATES_SQL + "\nSELECT * FROM tiers"
 
+REVIEW_YIELD_SQL = f"""WITH {adjudicated_stage_sql()}, {_RATES_SQL},
+counts AS (
+  SELECT risk_tier, count(DISTINCT waypoint_id) AS total_attempt,
+         count(DISTINCT CASE WHEN POD_sample_flag = 1 THEN waypoint_id END) AS reviewed,
+         count(DISTINCT CASE WHEN Final_Unqualified_POD_sample = 1 THEN waypoint_id END) AS unqualified
+  FROM adjudicated a LEFT JOIN tiers r ON r.driver_id = a.driver_id GROUP BY risk_tier)
+SELECT *, reviewed / total_attempt AS reviewed_share,
+       CASE WHEN reviewed > 0 THEN unqualified / reviewed END AS unqualified_share
+FROM counts"""
+
 JOIN_DRIVER_RISK_SQL = f"""WITH {adjudicated_stage_sql(SAMPLING_FROM, SAMPLING_TO)}, {_RATES_SQL}
 SELECT a.export_id, a.order_id, a.waypoint_id, a.waypoint_photo_id, a.reason, a.hub_id, a.region, a.driver_id,
        a.f_after_10pm, a.f_min_calls, a.f_call_gap, a.f_call_before_fail, a.f_ring_time, a.f_no_success_call,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ..operators import scorecards
+from ..operators import scorecards, volume
 from ..plans import report
 from .common import (
     adjudicated_rows,
@@ -61,6 +61,17 @@ def hub_ff_index(spark, tables_dir):
     return report.hub_ff_index(adjudicated_rows(t), t.hub_volume, t.hubs)
 
 
+def hub_ff_trend(spark, tables_dir):
+    """Per hub and week: confirmed fake-fail share of the reached volume and its change."""
+    t = tables_of(spark, tables_dir)
+    return volume.hub_ff_trend(adjudicated_rows(t), volume.upsert_hub_volume(t.hub_volume))
+
+
+def reattempts_after_fake_fail(spark, tables_dir):
+    """Per hub and month: parcels attempted again after a confirmed fake fail, and how long they waited."""
+    return scorecards.reattempts_after_fake_fail(adjudicated_rows(tables_of(spark, tables_dir)))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _FLAG_NAMES = ("f_after_10pm", "f_min_calls", "f_call_gap", "f_call_before_fail", "f_ring_time",
@@ -166,3 +177,33 @@ SELECT driver_id, driver_name, attempt_month, count(*) AS attempted_waypoints,
        CAST(sum(c) AS BIGINT) AS corrected_waypoints,
        CASE WHEN sum(d) = 0 THEN NULL ELSE sum(c) / sum(d) END AS correction_share
 FROM per_wp GROUP BY driver_id, driver_name, attempt_month"""
+
+
+HUB_FF_TREND_SQL = f"""WITH {_ADJ}{upserted_volume_sql()},
+ff AS (
+  SELECT hub_id, CAST(date_trunc('week', first_attempt_date) AS DATE) AS week,
+         count(DISTINCT CASE WHEN final_result = 1 THEN order_id END) AS n
+  FROM adjudicated GROUP BY ALL),
+reached AS (
+  SELECT dest_hub_id AS hub_id, CAST(date_trunc('week', dest_hub_date) AS DATE) AS week,
+         CAST(sum(volume_of_ontime_kpi) AS BIGINT) AS v
+  FROM volume GROUP BY ALL),
+weeks AS (
+  SELECT hub_id, week, coalesce(n, 0) AS real_FF_orders, v AS total_orders_reach_lm_hub,
+         CASE WHEN coalesce(v, 0) = 0 THEN 0.0 ELSE coalesce(n, 0) / v END AS actual_fakefail_index
+  FROM ff FULL JOIN reached USING (hub_id, week)),
+changes AS (
+  SELECT w.*, CASE WHEN w.total_orders_reach_lm_hub > 0 AND b.total_orders_reach_lm_hub > 0
+                   THEN w.actual_fakefail_index - b.actual_fakefail_index END AS index_change
+  FROM weeks w LEFT JOIN weeks b ON b.hub_id = w.hub_id AND b.week = w.week - 7)
+SELECT *, coalesce(index_change > 0, false) AS rising FROM changes"""
+
+REATTEMPTS_AFTER_FAKE_FAIL_SQL = f"""WITH {_ADJ},
+waits AS (
+  SELECT f.hub_id, CAST(date_trunc('month', f.attempt_date) AS DATE) AS month, f.waypoint_id,
+         min(epoch(l.attempt_datetime) - epoch(f.attempt_datetime)) / 3600 AS wait
+  FROM adjudicated f LEFT JOIN adjudicated l
+    ON l.tracking_id = f.tracking_id AND l.waypoint_id <> f.waypoint_id AND l.attempt_datetime > f.attempt_datetime
+  WHERE f.final_result = 1 GROUP BY ALL)
+SELECT hub_id, month, count(*) AS real_FF_attempt, count(wait) AS reattempted, avg(wait) AS avg_wait_hours
+FROM waits GROUP BY hub_id, month"""

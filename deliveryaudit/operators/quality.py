@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.drivers import FREELANCER, FULLTIME, OTHERS, THREE_PL
 from ..schema import FAKE_FAIL, LINE_KEY
+from ..functions.text import strip_space
 from ..session import broadcast_if_small
-from .exemptions import SINGLE_REPORT
+from .exemptions import REVIEW_SHEET, SINGLE_REPORT, UNQUALIFIED, from_listed_sheets
 
 
 def export_quality_report(rows: DataFrame) -> DataFrame:
@@ -114,3 +115,20 @@ def run_profile(adjudicated: DataFrame, upserted_volume: DataFrame) -> DataFrame
         count_if(F.col("final_result") == 1).alias("final_result_rows"),
         F.max("_vd").alias("latest_volume_date"),
     )
+
+
+def reviewer_agreement(reviews: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Waypoints with two or more photo reviews from listed sheets, and whether the verdicts agree.
+
+    Verdicts are compared without case and surrounding white space; blank ones
+    don't count. A repeated line of one review counts once.
+    """
+    verdict = F.lower(strip_space("verdict"))
+    counted = (from_listed_sheets(reviews, manifest, REVIEW_SHEET)
+               .where(F.col("waypoint_id").isNotNull()).withColumn("verdict", verdict)
+               .where(F.col("verdict") != ""))
+    per_waypoint = counted.groupBy("waypoint_id").agg(
+        F.count_distinct("review_id").alias("reviews"), F.count_distinct("sheet_url").alias("sheets"),
+        F.count_distinct(F.when(F.col("verdict") == UNQUALIFIED.lower(), F.col("review_id"))).alias("unqualified_reviews"),
+        (F.min("verdict") == F.max("verdict")).alias("agree"))
+    return per_waypoint.where(F.col("reviews") >= 2)

@@ -116,3 +116,19 @@ def cap_per_driver(df: DataFrame, seed: int, trigger: int = CAP_TRIGGER, cap: in
         return df
     w = Window.partitionBy("driver_id").orderBy(_row_hash(seed, key), *key)
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= cap).drop("_r")
+
+
+def review_yield(adjudicated: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per driver risk tier: attempts, those reviewed, and reviews that found an unqualified photo.
+
+    Attempts of drivers without a failure rate form a row with a null tier.
+    """
+    tiers = rates.select("driver_id", "risk_tier")
+    per_waypoint = adjudicated.join(tiers, "driver_id", "left").groupBy("risk_tier", "waypoint_id").agg(
+        F.max("POD_sample_flag").alias("reviewed"), F.max("Final_Unqualified_POD_sample").alias("unqualified"))
+    counts = per_waypoint.groupBy("risk_tier").agg(
+        F.count("waypoint_id").alias("total_attempt"), F.sum("reviewed").cast("long").alias("reviewed"),
+        F.sum("unqualified").cast("long").alias("unqualified"))
+    return counts.withColumns({
+        "reviewed_share": F.try_divide("reviewed", "total_attempt"),
+        "unqualified_share": F.try_divide("unqualified", "reviewed")})

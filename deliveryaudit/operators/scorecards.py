@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.flags import is_set
@@ -207,3 +207,38 @@ def driver_dispute_outcomes(rows: DataFrame) -> DataFrame:
         "correction_share",
         F.when(F.col("disputed_waypoints") == 0, F.lit(None).cast("double"))
         .otherwise(F.col("corrected_waypoints") / F.col("disputed_waypoints")))
+
+
+def next_attempts(rows: DataFrame) -> DataFrame:
+    """For each parcel and attempt time, where to find the next attempt of another waypoint.
+
+    ``next_at`` is the parcel's next attempt time. If only one waypoint was
+    attempted then (``next_only``), ``next_other_at`` is the first time after it with
+    another waypoint. Rows stream through sorted windows, so pairs are never formed.
+    """
+    times = rows.groupBy("tracking_id", "attempt_datetime").agg(
+        F.min("waypoint_id").alias("low"), F.max("waypoint_id").alias("high"))
+    latest_first = Window.partitionBy("tracking_id").orderBy(F.col("attempt_datetime").desc())
+    earliest_first = Window.partitionBy("tracking_id").orderBy("attempt_datetime")
+    changed = ((F.col("low") != F.lag("low").over(earliest_first)) | (F.col("high") != F.lag("high").over(earliest_first)))
+    times = times.withColumn("changed_at", F.when(changed, F.col("attempt_datetime")))
+    # Walking back in time, the last change seen is the nearest later one.
+    later_change = F.last("changed_at", ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    times = times.withColumn("later_change", later_change)
+    return times.select(
+        "tracking_id", "attempt_datetime", F.lag("attempt_datetime").over(latest_first).alias("next_at"),
+        F.lag(F.when(F.col("low") == F.col("high"), F.col("low"))).over(latest_first).alias("next_only"),
+        F.lag("later_change").over(latest_first).alias("next_other_at"))
+
+
+def reattempts_after_fake_fail(adjudicated: DataFrame) -> DataFrame:
+    """Per hub and month: waypoints with a confirmed fake fail, those whose parcel was attempted again, and the mean wait."""
+    fake = (adjudicated.where(F.col("final_result") == 1)
+            .select("hub_id", F.trunc("attempt_date", "month").alias("month"), "waypoint_id", "tracking_id", "attempt_datetime"))
+    again = F.when(F.col("next_only").eqNullSafe(F.col("waypoint_id")), F.col("next_other_at")).otherwise(F.col("next_at"))
+    joined = fake.join(next_attempts(adjudicated), ["tracking_id", "attempt_datetime"]).withColumn("wait", again - F.col("attempt_datetime"))
+    waits = joined.groupBy("hub_id", "month", "waypoint_id").agg(F.min("wait").alias("wait"))
+    hours = (F.extract(F.lit("DAY"), "wait") * 24 + F.extract(F.lit("HOUR"), "wait")
+             + F.extract(F.lit("MINUTE"), "wait") / 60 + F.extract(F.lit("SECOND"), "wait").cast("double") / 3600)
+    return waits.groupBy("hub_id", "month").agg(
+        F.count("waypoint_id").alias("real_FF_attempt"), F.count("wait").alias("reattempted"), F.avg(hours).alias("avg_wait_hours"))

@@ -81,3 +81,23 @@ def volume_unmatched_hub_days(sliced: DataFrame, hub_card: DataFrame) -> DataFra
     keys = hub_card.select(F.col("first_attempt_date").alias("_d"), F.col("hub_id").alias("_h")).distinct()
     cond = (sliced["dest_hub_date"] == keys["_d"]) & (sliced["dest_hub_id"] == keys["_h"])
     return sliced.join(keys, cond, "left_anti").select(*VOLUME_COLUMNS)
+
+
+def hub_ff_trend(adjudicated: DataFrame, upserted: DataFrame) -> DataFrame:
+    """Per hub and week (its Monday): confirmed fake-fail share of reached volume and its change.
+
+    The change needs volume in both this week and the calendar week before, so a
+    gap in the data is no rise.
+    """
+    orders = adjudicated.groupBy("hub_id", F.trunc("first_attempt_date", "week").alias("week")).agg(
+        F.count_distinct(F.when(F.col("final_result") == 1, F.col("order_id"))).alias("real_FF_orders"))
+    reached = upserted.groupBy(F.col("dest_hub_id").alias("hub_id"), F.trunc("dest_hub_date", "week").alias("week")).agg(
+        F.sum("volume_of_ontime_kpi").alias(VOLUME))
+    weeks = (orders.join(reached, ["hub_id", "week"], "full").fillna(0, ["real_FF_orders"])
+             .withColumn("actual_fakefail_index", share("real_FF_orders", VOLUME)))
+    before = Window.partitionBy("hub_id").orderBy("week")
+    follows = ((F.lag("week").over(before) == F.date_sub("week", 7))
+               & (F.lag(VOLUME).over(before) > 0) & (F.col(VOLUME) > 0))
+    change = F.col("actual_fakefail_index") - F.lag("actual_fakefail_index").over(before)
+    return (weeks.withColumn("index_change", F.when(follows, change))
+            .withColumn("rising", F.coalesce(F.col("index_change") > 0, F.lit(False))))

@@ -16,6 +16,8 @@ SHEET_MANIFEST = "sheet_manifest"
 HUBS = "hubs"
 HUB_VOLUME = "hub_volume"
 OUTAGE_WINDOWS = "outage_windows"
+TEXT_FILES = "text_files"
+HEADER_MAP = "header_map"
 
 TABLE_NAMES = (
     ATTEMPT_ROWS,
@@ -28,6 +30,8 @@ TABLE_NAMES = (
     HUBS,
     HUB_VOLUME,
     OUTAGE_WINDOWS,
+    TEXT_FILES,
+    HEADER_MAP,
 )
 
 
@@ -89,3 +93,11 @@ class AuditTables:
     @cached_property
     def outage_windows(self) -> DataFrame:
         return self._read(OUTAGE_WINDOWS)
+
+    @cached_property
+    def text_files(self) -> DataFrame:
+        return self._read(TEXT_FILES)
+
+    @cached_property
+    def header_map(self) -> DataFrame:
+        return self._read(HEADER_MAP)

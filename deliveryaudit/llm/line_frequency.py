@@ -19,6 +19,8 @@ MAX_REPEATED_PERCENT = 50
 MAX_DOCS_A_LINE = 20
 # A document is depleted if less than this share of its words is left without boilerplate.
 LEAST_LEFT = 0.2
+# Every text is held in two spellings, so fewer bytes than usual are worked on at once.
+SLICE_BYTES = 1_000_000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SCHEMA = "doc_id long, host string, " + ", ".join(f"{m} long" for m in MEASURES) + ", lines array<struct<line:long,peer:long,words:int>>"
@@ -40,7 +42,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     symbol = np.zeros(256, bool)
     symbol[list(SYMBOLS)] = True
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, size=SLICE_BYTES):
             words, lower = Words(part.column(2)), Words(part.column(2), lower=True)
             n, text, raw = part.num_rows, words.text_of_word(), words.raw
             letters = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])

@@ -23,7 +23,7 @@ LEAST_LEFT = 0.2
 SLICE_BYTES = 1_000_000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-SCHEMA = "doc_id long, host string, " + ", ".join(f"{m} long" for m in MEASURES) + ", lines array<struct<line:long,peer:long,words:int>>"
+SCHEMA = "doc_id long, host string, " + ", ".join(f"{m} long" for m in MEASURES) + ", copy long, lines array<struct<line:long,words:int>>"
 
 
 def _repeats(text: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +68,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             exact = words.bytes.of(line_start, line_end)
             dup_lines = ~_repeats(of, exact)[1]
 
-            # Each distinct line, spelled in lower case with single spaces, with the smallest hash among the text's other lines.
+            # Each distinct line, spelled in lower case with single spaces.
             line = lower.sequences().of(begin, end)
             once = _repeats(of, line)[1]
             total = np.zeros(len(line), np.int64)
@@ -80,12 +80,6 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort((line, owner))
             owner, line, total = owner[order], line[order], total[order]
             first = np.searchsorted(owner, np.arange(n + 1))
-            peer = np.zeros(len(line), np.uint64)
-            if len(line):
-                is_first = np.arange(len(line)) == first[owner]
-                second = np.minimum(first[owner] + 1, len(line) - 1)
-                peer = np.where(is_first, np.where(owner[second] == owner, line[second], 0), line[first[owner]]).astype(np.uint64)
-                peer[is_first & (second == np.arange(len(line)))] = 0
 
             def per_text(x: np.ndarray, of_row: np.ndarray) -> pa.Array:
                 return pa.array(np.bincount(of_row, x, minlength=n).astype(np.int64))
@@ -94,8 +88,9 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": part.column(0), "host": part.column(1), "n_words": pa.array(words.counts.astype(np.int64)),
                 "word_chars": per_text(letters[words.end] - letters[words.start], text), "n_symbols": pa.array(symbols[words.texts[1:]] - symbols[words.texts[:-1]]),
                 "n_dup_lines": per_text(dup_lines, of), "n_repeat_words": per_text(covered, text),
+                "copy": pa.array(words.bytes.of(words.texts[:-1], words.texts[1:]).view(np.int64)),
                 "lines": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.StructArray.from_arrays(
-                    [pa.array(line.view(np.int64)), pa.array(peer.view(np.int64)), pa.array(total.astype(np.int32))], ["line", "peer", "words"]))})
+                    [pa.array(line.view(np.int64)), pa.array(total.astype(np.int32))], ["line", "words"]))})
 
 
 def line_frequency_rules(docs: DataFrame, host: str = "source", max_docs: int = MAX_DOCS_A_LINE, least_left: float = LEAST_LEFT) -> DataFrame:
@@ -105,8 +100,8 @@ def line_frequency_rules(docs: DataFrame, host: str = "source", max_docs: int =
     words in three-word windows that it repeats. It is also rejected if it is
     depleted: less than ``least_left`` of its words remain without the lines that
     more than ``max_docs`` documents of its host share. Documents are told apart by
-    the smallest hash among their other lines, so that copies of one document count
-    once and a text isn't boilerplate because it was copied.
+    a hash of their whole text, so that exact copies of one document count once and a
+    text isn't boilerplate because it was copied.
 
     ``docs`` needs ``doc_id``, ``text`` and the column named by ``host``. Returns one
     row per input row. A null or empty text has zero words and fails. Null hosts are
@@ -114,13 +109,13 @@ def line_frequency_rules(docs: DataFrame, host: str = "source", max_docs: int =
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"), F.col("text").cast("string").alias("text"))
     measured = materialize(texts.mapInArrow(_measure, SCHEMA), "line-measures").withColumn("row", F.monotonically_increasing_id())
-    lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), F.explode("lines").alias("l")).select("row", "host", "l.line", "l.peer", "l.words")
-    frequent = (lines.groupBy("host", "line", "peer").agg(F.lit(1).alias("one"))
+    lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), "copy", F.explode("lines").alias("l")).select("row", "host", "copy", "l.line", "l.words")
+    frequent = (lines.groupBy("host", "line", "copy").agg(F.lit(1).alias("one"))
                 .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") > max_docs))
     removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
-    return (measured.drop("lines").join(removed, "row", "left").fillna(0, ["boilerplate_words"])
+    return (measured.drop("lines", "copy").join(removed, "row", "left").fillna(0, ["boilerplate_words"])
             .withColumn("base_failed", failed).withColumn("kept", ~failed & (left >= least_left * F.col("n_words")))
             .select("doc_id", *MEASURES, "base_failed", "kept", "boilerplate_words"))
 

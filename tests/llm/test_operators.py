@@ -111,6 +111,15 @@ def test_secrets_under_nested_encodings():
     assert base == [] and found == [(4, 4 + len(packed), "assign")] and unread == 0
 
 
+def test_lines_shared_by_many_documents_are_boilerplate(spark):
+    shared = "\n".join(" ".join(f"shared{k}x{w}" for w in range(10)) for k in range(9))
+    texts = [f"{shared}\nown words of text {i}" for i in range(30)]
+    copied = " ".join(f"copied{w}" for w in range(60)) + "\nand its last line"
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts + [copied] * 30)], "doc_id long, text string, source string")
+    rows = {r["doc_id"]: (r["boilerplate_words"], r["kept"]) for r in line_frequency_rules(docs).collect()}
+    assert rows == {i: (90, False) if i < 30 else (0, True) for i in range(60)}
+
+
 def test_mix_meets_its_targets(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("five words in every text").alias("text"),
                                     F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit("en").alias("lang"), F.lit("t").alias("topic"))

@@ -49,11 +49,10 @@ def _windows() -> Column:
     return F.when(F.size("plain") >= WINDOW_WORDS, cut)
 
 
-def _spaced_windows(plain: Column, step: int) -> Column:
-    """Windows that start ``step`` words apart at most, as text."""
-    window = rf"[^ ]++(?: [^ ]++){{{WINDOW_WORDS - 1}}}"
-    later = [F.regexp_replace(plain, rf"^(?:[^ ]++ ){{{skip}}}", "") for skip in range(step, WINDOW_WORDS, step)]
-    return F.concat(*(F.regexp_extract_all(x, F.lit(window), F.lit(0)) for x in [plain, *later]))
+def _window_texts(plain: Column) -> Column:
+    """Every window of a text with single spaces, as text."""
+    # A match takes one word and looks ahead for the rest, so that windows overlap.
+    return F.regexp_extract_all(plain, F.lit(rf"(?=([^ ]++(?: [^ ]++){{{WINDOW_WORDS - 1}}}))[^ ]++"), F.lit(1))
 
 
 def _values(position: Column) -> Column:
@@ -84,10 +83,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of_item = of_item.where(F.size("item_values") <= WINDOW_WORDS - LEAST_PLAIN_WORDS).dropDuplicates(["item_id", "window"])
     of_item = materialize(of_item, "question-windows")
 
-    # Half of the shortest question's windows in a row always include one that starts at a multiple of this.
-    shortest = items.agg(F.min(F.size("plain")).alias("n")).first()["n"]
-    step = min(WINDOW_WORDS, max(1, ((shortest or 0) - WINDOW_WORDS + 1) // 2))
-    probes = (docs.select("doc_id", F.explode(_spaced_windows(template(one_spaced(F.col("text"))), step)).alias("window"))
+    # A question can have few windows, and its matching ones need not be in a row, so each window of a document is looked up.
+    probes = (docs.select("doc_id", F.explode(_window_texts(template(one_spaced(F.col("text"))))).alias("window"))
               .select("doc_id", F.xxhash64("window").alias("window")))
     suspects = materialize(probes.join(of_item.select("window").distinct(), "window", "left_semi").select("doc_id").distinct(), "suspect-documents")
 

@@ -103,6 +103,15 @@ def test_reparameterised_question_is_found(spark):
     assert [(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, items).collect()] == [(1, 7)]
 
 
+def test_questions_are_found_at_every_position(spark):
+    numbers = "Compute the sum of 12, 15, 18, 21, 24, 27, 30, 33, 36, 39."
+    words = [f"w{c}" for c in "abcdefghijklmnopqr"]
+    changed = " ".join([*words[:8], "other", "words", *words[10:]])
+    docs = spark.createDataFrame([(10 * k + n, "so " * k + f"far. {text} The end") for k in range(5) for n, text in enumerate([numbers, changed])], "doc_id long, text string")
+    items = spark.createDataFrame([(0, numbers), (1, " ".join(words))], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, items).collect()} == {(10 * k + n, n) for k in range(5) for n in range(2)}
+
+
 def test_secrets_under_nested_encodings():
     secret = "password=notarealone99"  # made up for the test
     packed = base64.b64encode(gzip.compress(base64.b64encode(secret.encode()))).decode()

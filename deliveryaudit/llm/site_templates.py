@@ -4,12 +4,14 @@ Pages of one host are merged into a tree of branches: the chain of containers
 around a text, with their classes. The importance of a branch is the normalised
 entropy of what it says on the host's pages: articles differ from page to page,
 menus and notices repeat. Branches of low importance are cut from every page of the
-host, along with those whose element or class names them as menus, adverts and
-the like. Within a page, text inside its article or main element goes first.
+host, inside articles too, along with those whose element or class names them as
+menus, adverts and the like. A class doesn't cut what holds the page's article or
+most of its text, since themes name whole pages after their sidebars.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -49,9 +51,13 @@ _ENDS_PARAGRAPH = BLOCKS - {"body", "html", "tr", "tbody", "thead", "tfoot", "ca
 
 def page_blocks(source: str) -> list[tuple[str, str, bool, bool]]:
     """Text blocks of a page in order: branch, text, whether the branch is named as noise, and whether it is in an article or main element."""
-    # Each open element: name, branch, noise, main, and whether it is an inline element to be left out of its block.
-    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
-    blocks: list[tuple[str, str, bool, bool]] = []
+    # Elements named as noise: the one around each, whether only a class or id names it, and the characters in it outside links. The first stands for none.
+    around, by_class, size = [0], [True], [0]
+    # Outermost article and main elements: characters, and the innermost noise around. The first stands for none.
+    articles = [[-1, 0]]
+    # Each open element: name, branch, innermost noise, article, whether it is an inline element to be left out of its block, and whether it is in a link.
+    stack: list[tuple[str, str, int, int, bool, bool]] = [("", "", 0, 0, False, False)]
+    blocks: list[tuple[str, str, int, int]] = []
     pending: list[str] = []
     where = stack[0]
 
@@ -77,6 +83,9 @@ def page_blocks(source: str) -> list[tuple[str, str, bool, bool]]:
             if not pending:
                 where = stack[-1]
             pending.append(text)
+            if not stack[-1][5]:
+                size[stack[-1][2]] += len(text.strip())
+                articles[stack[-1][3]][0] += len(text.strip()) if stack[-1][3] else 0
         if m is None:
             break
         at = m.end()
@@ -100,33 +109,68 @@ def page_blocks(source: str) -> list[tuple[str, str, bool, bool]]:
             close({"p"}, CONTAINERS)
         if name in _CLOSES:
             close(*_CLOSES[name])
-        _, branch, noise, main, left_out = stack[-1]
+        _, branch, noise, article, left_out, link = stack[-1]
         names = " ".join(x for found in _NAMES.findall(rest) for x in found if x).lower()
-        named = name in NOISE_ELEMENTS or bool(names and NOISE_NAMES.search(names)) or bool(rest and HIDDEN.search(rest))
+        by_element = name in NOISE_ELEMENTS or bool(rest and HIDDEN.search(rest))
+        named = by_element or bool(names and NOISE_NAMES.search(names))
+        if name in BLOCKS and not article:
+            by_element = by_element or name == "header"
+            named = named or by_element or bool(names and HEADER_NAMES.search(names))
+        if name in ("body", "html"):
+            noise, named = 0, False
+        if named:
+            around.append(noise)
+            # Some sites put a form around the whole page.
+            by_class.append(not by_element or name == "form")
+            size.append(0)
+            noise = len(around) - 1
         if name in BLOCKS:
-            named = named or (not main and (name == "header" or bool(names and HEADER_NAMES.search(names))))
             if name in CONTAINERS or names:
                 branch = f"{branch}>{name}" + (f".{re.sub(r'[0-9]+', '0', names)}" if names else "")
-            noise = (noise or named or left_out) and name not in ("body", "html")
-            stack.append((name, branch, noise, main or name in ("article", "main"), False))
+            if name in ("article", "main") and not article:
+                articles.append([0, noise])
+                article = len(articles) - 1
+            stack.append((name, branch, noise, article, False, link))
         else:
-            stack.append((name, branch, noise, main, left_out or (named and not noise)))
+            stack.append((name, branch, noise, article, left_out or named, link or name == "a"))
     flush()
-    return blocks
+
+    for k in range(len(size) - 1, 0, -1):
+        size[around[k]] += size[k]
+    holds_article, k = set(), max(articles, key=lambda x: x[0])[1]
+    while k:
+        holds_article.add(k)
+        k = around[k]
+    cut = [False]
+    for k in range(1, len(size)):
+        cut.append(cut[around[k]] or not (by_class[k] and (k in holds_article or 2 * size[k] > size[0])))
+    return [(branch, text, cut[noise], article > 0) for branch, text, noise, article in blocks]
+
+
+def _hash(texts: list[str]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(texts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string()), ("noise", pa.bool_()), ("main", pa.bool_())]))
+    """Blocks not named as noise, a hash of them all, and a hash of what each branch says."""
+    block, said = (pa.list_(pa.struct([("branch", pa.string()), (name, kind)])) for name, kind in (("text", pa.string()), ("content", pa.int64())))
     for batch in batches:
         for part in slices(batch, "html"):
-            rows = [[dict(zip(("branch", "text", "noise", "main"), b)) for b in page_blocks(x.as_py() or "")] for x in part.column(2)]
-            yield pa.record_batch({"page_id": part.column(0), "url": part.column(1), "blocks": pa.array(rows, kind)})
+            rows, branches = [], []
+            for x in part.column(2):
+                rows.append([{"branch": branch, "text": text} for branch, text, noise, _ in page_blocks(x.as_py() or "") if not noise])
+                texts: dict[str, list[str]] = {}
+                for b in rows[-1]:
+                    texts.setdefault(b["branch"], []).append(b["text"])
+                branches.append([{"branch": k, "content": _hash(v)} for k, v in texts.items()])
+            whole = [_hash([x for b in row for x in b.values()]) for row in rows]
+            yield pa.record_batch({"page_id": part.column(0), "url": part.column(1), "blocks": pa.array(rows, block), "whole": pa.array(whole, pa.int64()), "said": pa.array(branches, said)})
 
 
 def unimportant_branches(blocks: DataFrame) -> DataFrame:
     """Branches of each host (``host``, ``branch``) that say the same on most of its pages.
 
-    Takes one row for each page and branch, with ``content``, a hash of what it says.
+    Takes one row for each different page and branch, with ``content``, a hash of what it says.
     """
     said = blocks.groupBy("host", "branch", "content").agg(F.count(F.lit(1)).alias("pages"))
     tree = said.groupBy("host", "branch").agg(F.sum("pages").alias("n"), F.sum(F.col("pages") * F.log("pages")).alias("repeated"))
@@ -141,20 +185,18 @@ def main_text(pages: DataFrame) -> DataFrame:
     ``page_id``, ``url``, ``text`` and ``n_chars``. Blocks such as paragraphs and
     headings stand on lines of their own. A null or empty page has an empty text;
     pages without a url count as one host; repeated rows give equal results; other
-    columns are ignored. Articles are never judged by repetition, since a site can
-    hold copies of them.
+    columns are ignored. Pages that say the same throughout count once when branches
+    are judged, since a site can hold copies of an article. On hosts with fewer than
+    ten different pages only elements and classes are judged.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    parsed = materialize(rows.mapInArrow(_parse, "page_id long, url string, blocks array<struct<branch:string,text:string,noise:boolean,main:boolean>>"), "page-blocks")
+    parsed = materialize(rows.mapInArrow(_parse, "page_id long, url string, blocks array<struct<branch:string,text:string>>, whole long, said array<struct<branch:string,content:long>>"), "page-blocks")
     parsed = parsed.withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)))
-    doubtful = F.filter("blocks", lambda b: ~b["noise"] & ~b["main"])
-    branches = (parsed.select("host", doubtful.alias("doubtful"))
-                .select("host", "doubtful", F.explode(F.array_distinct(F.transform("doubtful", lambda b: b["branch"]))).alias("branch"))
-                .select("host", "branch", F.xxhash64(F.transform(F.filter("doubtful", lambda b: b["branch"] == F.col("branch")), lambda b: b["text"])).alias("content")))
+    branches = parsed.select("host", "whole", F.explode("said").alias("s")).select("host", "whole", "s.branch", "s.content").distinct()
     cut = unimportant_branches(branches).groupBy("host").agg(F.collect_set("branch").alias("cut"))
-    good = F.filter("blocks", lambda b: ~b["noise"] & (b["main"] | ~F.coalesce(F.array_contains("cut", b["branch"]), F.lit(False))))
-    text = F.array_join(F.transform(F.when(F.exists("good", lambda b: b["main"]), F.filter("good", lambda b: b["main"])).otherwise(F.col("good")), lambda b: b["text"]), "\n")
-    return (join_same(parsed, cut, ["host"], "left").withColumn("good", good)
+    good = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("cut", b["branch"]), F.lit(False)))
+    text = F.array_join(F.transform(good, lambda b: b["text"]), "\n")
+    return (join_same(parsed.select("page_id", "url", "host", "blocks"), cut, ["host"], "left")
             .select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long")))
 
 

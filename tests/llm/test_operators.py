@@ -140,3 +140,22 @@ def test_mix_meets_its_targets(spark):
 def test_page_text_without_its_frame():
     page = ("<body><nav>Menu</nav><article><h1>A &amp; B</h1><p>One <b>bold</b>\n word<p>Two<div class='comments'>No</div></article><footer>End</footer>")
     assert [text for _, text, noise, main in page_blocks(page) if main and not noise] == ["A & B", "One bold word", "Two"]
+
+
+def test_importance_decides_inside_and_outside_articles(spark):
+    def page(k):
+        return (f"<body><article class='teaser'>Teaser {k}</article><div class='story'><p>Body text number {k}</p></div>"
+                f"<main><p>Article {k}</p><div class='box'>Read our terms</div></main></body>")
+
+    # Copies of one page count once, so they don't make its branches look repeated.
+    pages = [(k, "http://a.example/", page(min(k, 12))) for k in range(60)]
+    texts = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert texts == {k: "Teaser {0}\nBody text number {0}\nArticle {0}".format(min(k, 12)) for k in range(60)}
+
+
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div id='page' class='no-sidebar'", "form id='search'"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_names_do_not_cut_the_whole_page(wrapper, element):
+    page = (f"<body><{wrapper}><nav>Menu</nav><{element}><p>The long text of this page</p></{element}><div class='sidebar'>Other</div>"
+            f"</{wrapper.split()[0]}><div class='menu'><a>One link after the other, and more of them</a></div></body>")
+    assert [text for _, text, noise, _ in page_blocks(page) if not noise] == ["The long text of this page"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import hashlib
 import lzma
 import re
@@ -36,12 +37,18 @@ KINDS = {
 ORDER = list(KINDS)
 Span = tuple[int, int, str]
 
-# A compressed layer that grows beyond this many bytes is counted as unread, not scanned in part.
+# Compressed data that grows beyond this many bytes is scanned in chunks of about that size.
 MAX_LAYER_BYTES = 64_000_000
+# Characters that a chunk shares with the one before, so that nothing shorter is cut.
+OVERLAP = 1_000_000
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 over several lines, which may be indented.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+_LINE = re.compile(r"[^ \t\r\n]+")
+_ENCODED = re.compile(r"[A-Za-z0-9+/_=%\\\r\n-]*")
 _ODD_CHARACTER = re.compile(r"[\x00-\x08\x0e-\x1f\x7f�]")
 
 
@@ -57,26 +64,79 @@ def scan(text: str) -> list[Span]:
     return found
 
 
-class Unread(Exception):
-    """Compressed data that grows beyond the limit."""
+class Large(Exception):
+    """Compressed data beyond the limit: the kinds of secrets in it, and how many encoded stretches were read in parts only."""
 
+    def __init__(self, kinds: set[str], unread: int):
+        super().__init__(kinds, unread)
+        self.kinds, self.unread = kinds, unread
 
-def _inflate(data: bytes) -> bytes:
-    """The content of compressed data, or the data itself if it isn't compressed."""
+
+def _reader(data: bytes):
     if data[:2] == b"\x1f\x8b":
-        reader = zlib.decompressobj(31)
-    elif data[:2] in (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
-        reader = zlib.decompressobj()
-    elif data[:3] == b"BZh":
-        reader = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        reader = lzma.LZMADecompressor()
-    else:
-        return data
-    out = reader.decompress(data, MAX_LAYER_BYTES + 1)
-    if len(out) > MAX_LAYER_BYTES:
-        raise Unread
-    return out
+        return zlib.decompressobj(31)
+    if data[:2] in (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
+        return zlib.decompressobj()
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    if data[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor()
+    return None
+
+
+def _inflate(data: bytes) -> Iterator[bytes]:
+    """The content of compressed data in chunks, or the data itself if it isn't compressed."""
+    reader = _reader(data)
+    if reader is None:
+        yield data
+        return
+    held, size = [], 0
+    while True:
+        out = reader.decompress(data, MAX_LAYER_BYTES - size)
+        held.append(out)
+        size += len(out)
+        if size >= MAX_LAYER_BYTES:
+            yield b"".join(held)
+            held, size = [], 0
+        if reader.eof:
+            # Compressed files can be several in a row.
+            data = reader.unused_data
+            reader = _reader(data)
+            if reader is None:
+                break
+        else:
+            data = getattr(reader, "unconsumed_tail", b"")
+            if not data and not out:
+                break
+    yield b"".join(held)
+
+
+def _read_text(chunks: Iterator[bytes]) -> str | None:
+    """The chunks as one text, or None if they are none; raises Large with what is in them if there are several."""
+    utf8 = codecs.getincrementaldecoder("utf-8")()
+    text, kinds, unread, large = "", set(), 0, False
+
+    def scan_chunk() -> None:
+        nonlocal unread
+        _, found, _, missed = find_secrets(text)
+        kinds.update(kind for _, _, kind in found)
+        unread += missed
+
+    for chunk in chunks:
+        fresh = utf8.decode(chunk)
+        if _ODD_CHARACTER.search(fresh):
+            return None
+        if text and fresh:
+            large = True
+            scan_chunk()
+            text = text[-OVERLAP:]
+            unread += _ENCODED.fullmatch(text) is not None
+        text += fresh
+    utf8.decode(b"", final=True)
+    if large:
+        scan_chunk()
+        raise Large(kinds, unread)
+    return text
 
 
 def _from_url(run: str) -> str | None:
@@ -99,13 +159,59 @@ def _from_base64(run: str) -> str | None:
     if len(bare) % 4 == 1:
         return None
     try:
-        text = _inflate(base64.b64decode(bare + "=" * (-len(bare) % 4))).decode()
+        return _read_text(_inflate(base64.b64decode(bare + "=" * (-len(bare) % 4))))
     except (binascii.Error, UnicodeDecodeError, zlib.error, OSError, lzma.LZMAError, EOFError):
         return None
-    return None if _ODD_CHARACTER.search(text) else text
 
 
-DECODERS: list[tuple[str, re.Pattern, Callable[[str], str | None]]] = [("%", _URL, _from_url), ("\\", _UNICODE, _from_unicode), ("", _BASE64, _from_base64)]
+Decoded = Iterator[tuple[int, int, str | Large]]
+
+
+def _runs(pattern: re.Pattern, decoder: Callable[[str], str | None]) -> Callable[[str], Decoded]:
+    """Finds every run of the pattern that can be decoded: start, end and what it says."""
+    def find(text: str) -> Decoded:
+        for m in pattern.finditer(text):
+            try:
+                decoded = decoder(m[0])
+            except Large as large:
+                decoded = large
+            if decoded is not None and decoded != m[0]:
+                yield m.start(), m.end(), decoded
+    return find
+
+
+def _wrapped_runs(text: str) -> Decoded:
+    """Base64 over several lines: all as wide as the second, but for the first, which can follow other text, and a shorter last."""
+    def decode(a: int, b: int) -> str | Large | None:
+        try:
+            return _from_base64("".join(text[x:y] for x, y in lines[a:b + 1]))
+        except Large as large:
+            return large
+
+    for m in _WRAPPED.finditer(text):
+        lines = [x.span() for x in _LINE.finditer(text, m.start(), m.end())]
+        width = [b - a for a, b in lines]
+        first = 0
+        while first + 1 < len(lines):
+            last = first + 1
+            while last + 1 < len(lines) and width[first] <= width[first + 1] == width[last] >= width[last + 1]:
+                last += 1
+            following = last
+            # A word can stand on the line before or after.
+            for a, b in ((first, last), (first, last - 1), (first + 1, last), (first + 1, last - 1)):
+                if a >= b:
+                    continue
+                decoded = decode(a, b)
+                if decoded is not None:
+                    yield lines[a][0], lines[b][1], decoded
+                    following = b + 1
+                    break
+            first = following
+
+
+# Lines of base64 are also decoded one by one, since each can be a text of its own.
+DECODERS: list[tuple[str, Callable[[str], Decoded]]] = [
+    ("%", _runs(_URL, _from_url)), ("\\", _runs(_UNICODE, _from_unicode)), ("\n", _wrapped_runs), ("", _runs(_BASE64, _from_base64))]
 
 
 class Layer:
@@ -129,9 +235,9 @@ class Layer:
         return k >= 0 and at < self.pieces[k][1]
 
 
-def _decode(layer: Layer, pattern: re.Pattern, decoder: Callable[[str], str | None]) -> tuple[Layer | None, int]:
-    """The layer with every run decoded that can be, or None; and how many were too large to read."""
-    out, pieces, at, length, unread = [], [], 0, 0, 0
+def _decode(layer: Layer, runs: Callable[[str], Decoded]) -> tuple[Layer | None, set[Span], int]:
+    """The layer with every run decoded that can be, or None; secrets in runs too large for a layer, and how many stretches of those were read in parts only."""
+    out, pieces, at, length, found, unread = [], [], 0, 0, set(), 0
 
     def copy(until: int) -> None:
         nonlocal length
@@ -145,36 +251,34 @@ def _decode(layer: Layer, pattern: re.Pattern, decoder: Callable[[str], str | No
         out.append(layer.text[at:until])
         length += until - at
 
-    for m in pattern.finditer(layer.text):
-        try:
-            text = decoder(m[0])
-        except Unread:
-            unread += 1
-            continue
-        if text is None or text == m[0]:
+    for start, end, text in runs(layer.text):
+        first, last = layer.origin(start, end)
+        if isinstance(text, Large):
+            found.update((first, last, kind) for kind in text.kinds)
+            unread += text.unread
             continue
-        copy(m.start())
-        first, last = layer.origin(m.start(), m.end())
+        copy(start)
         pieces.append((length, length + len(text), first, last))
         out.append(text)
         length += len(text)
-        at = m.end()
+        at = end
     if not out:
-        return None, unread
+        return None, found, unread
     copy(len(layer.text))
-    return Layer("".join(out), pieces), unread
+    return Layer("".join(out), pieces), found, unread
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span], int, int]:
-    """Secrets as the text stands, secrets of all layers, the number of decoded layers and of unread ones."""
+    """Secrets as the text stands, secrets of all layers, the number of decoded layers and of stretches read in parts only."""
     base = scan(text)
     found, seen, work, layers, unread = set(base), set(), [Layer(text, [])], 0, 0
     while work:
         layer = work.pop()
-        for sign, pattern, decoder in DECODERS:
+        for sign, runs in DECODERS:
             if sign not in layer.text:
                 continue
-            decoded, missed = _decode(layer, pattern, decoder)
+            decoded, large, missed = _decode(layer, runs)
+            found.update(large)
             unread += missed
             if decoded is None:
                 continue
@@ -212,7 +316,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     Returns one row per input row: the number of secrets of each kind in the text
     as it stands (``n_assign``, ``n_access``, ``n_hex``), ``base_spans`` with those,
     ``spans`` with the ones from decoded layers too, ``n_layers`` decoded, and
-    ``n_unread`` compressed stretches that grow beyond 64 MB and were not scanned.
+    ``n_unread`` encoded stretches of over a million characters that were read in
+    parts only, which happens inside compressed data that grows beyond 64 MB.
     Spans are ``kind:start:end`` in characters, the end not included. A null or
     empty text has none. Repeated rows are scanned alike, other columns are ignored.
     """

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import lzma
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from deliveryaudit.llm import secret_scan
 from deliveryaudit.llm.benchmark_leaks import benchmark_leaks
 from deliveryaudit.llm.line_frequency import line_frequency_rules
 from deliveryaudit.llm.line_repeats import drop_repeated_lines
@@ -129,6 +132,29 @@ def test_lines_shared_by_many_documents_are_boilerplate(spark):
     assert rows == {i: (90, False) if i < 30 else (0, True) for i in range(60)}
 
 
+@pytest.mark.parametrize("pack", [lambda x: x, gzip.compress])
+@pytest.mark.parametrize("frame", ["see:\n{}\nThe end", "-----BEGIN CERTIFICATE-----\n{}\n-----END CERTIFICATE-----", "key {}"])
+def test_secrets_in_wrapped_base64(pack, frame):
+    noise = " ".join(random.Random(3).choices("abcdefghijklmnop", k=55))
+    for shift in range(12):
+        text = f"{noise}{'.' * shift} password=notarealone99 {noise}"  # made up for the test
+        wrapped = base64.encodebytes(pack(text.encode())).decode().strip()
+        page = frame.format(wrapped)
+        at = page.index(wrapped)
+        # Compressed data ends by itself, so the stretch can take in a word from the line after it.
+        assert any(a == at and at + len(wrapped) <= b <= at + len(wrapped) + 10 for a, b, _ in find_secrets(page)[1])
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, lzma.compress])
+def test_secrets_in_large_compressed_data(monkeypatch, pack):
+    monkeypatch.setattr(secret_scan, "MAX_LAYER_BYTES", 1000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 100)
+    for before in (10, 990, 2500, 4900):
+        text = ("é " * 3000)[:before] + " password=notarealone99 " + "b " * 1500  # made up for the test
+        packed = base64.b64encode(pack(text.encode())).decode()
+        assert find_secrets(f"see {packed} end")[1:] == ([(4, 4 + len(packed), "assign")], 0, 0)
+
+
 def test_mix_meets_its_targets(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("five words in every text").alias("text"),
                                     F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit("en").alias("lang"), F.lit("t").alias("topic"))

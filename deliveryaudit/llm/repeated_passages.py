@@ -1,12 +1,11 @@
-"""Removal of passages that occur earlier in the corpus, by relative Lempel-Ziv parsing.
+"""Removal of passages that occur earlier in the corpus, by blocks cut where the content says.
 
-All texts together are the reference. They are cut into blocks at positions that
+Texts are cut into blocks at positions that
 depend only on the words around them, so equal passages are cut alike wherever
 they stand. A block is a stretch in which every window has the same anchor, the
 smallest hash of six words inside the window.
 
-A document is factored against the first occurrence of every block. A block that
-occurs earlier is a factor copied whole. Where blocks have the same anchor but
+Blocks are looked up by hash. One that occurs earlier is copied whole. Where blocks have the same anchor but
 other surroundings, at the ends of a copied passage, their windows are looked up
 one by one. Words covered by copied windows are removed.
 

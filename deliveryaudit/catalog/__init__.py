@@ -26,6 +26,10 @@ from .delimited import (
     ingest_delimited_exports,
     ingest_side_files,
 )
+from .evidence import (
+    derive_evidence_flags,
+    evidence_flag_audit,
+)
 from .flags import (
     scan_manifest,
     dedup_keep_first,

@@ -22,7 +22,7 @@ from ..functions.literals import date_lit
 from ..operators.cleaning import dedup_keep_last, drop_obsolete_columns, latest_exports, migrate_legacy_schema
 from ..operators.exemptions import DISPUTE_SHEET, REVIEW_SHEET
 from ..schema import STORE_COLUMNS
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, materialize
 from .store import STORE_SCHEMA
 
 # Columns of the export file itself; all other store columns come from its lines.
@@ -45,6 +45,15 @@ LINES = "file_id long, row_no long, too_long boolean, cells map<string,string>"
 LINES_AT_ONCE = 10_000
 
 
+def line_cells(columns: list[str | None], fields: list[str]) -> tuple[bool, list[tuple[str, str]]]:
+    """Whether a line is longer than the header, and its non-empty cells by column."""
+    cells: dict[str, str] = {}
+    for column, field in zip(columns, fields):
+        if column and field:
+            cells.setdefault(column, field)
+    return len(fields) > max(1, len(columns)), list(cells.items())
+
+
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(2**31 - 1)
     for batch in batches:
@@ -60,11 +69,7 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "too_long": pa.array([x[1] for x in held], pa.bool_()), "cells": pa.array([x[2] for x in held], pa.map_(pa.string(), pa.string()))})
 
             for row_no, fields in enumerate(lines, 1):
-                cells: dict[str, str] = {}
-                for column, field in zip(columns, fields):
-                    if column and field:
-                        cells.setdefault(column, field)
-                held.append((row_no, len(fields) > max(1, len(columns)), list(cells.items())))
+                held.append((row_no, *line_cells(columns, fields)))
                 if len(held) == LINES_AT_ONCE:
                     yield packed()
                     held = []
@@ -72,11 +77,16 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield packed()
 
 
-def read_lines(files: DataFrame, header_map: DataFrame) -> DataFrame:
-    """Data lines of the files: ``file_id``, ``row_no`` from 1, ``too_long``, and the non-empty ``cells`` by column."""
+def header_names(header_map: DataFrame) -> DataFrame:
+    """For each ``kind`` of file, the column of every header as a map ``names``."""
     names = (header_map.where("header is not null and column_name is not null").dropDuplicates(["kind", "header"])
              .groupBy("kind").agg(F.map_from_entries(F.collect_list(F.struct("header", "column_name"))).alias("names")))
-    return (files.join(broadcast_if_small(names, size_source=header_map), "kind", "left")
+    return broadcast_if_small(names, size_source=header_map)
+
+
+def read_lines(files: DataFrame, header_map: DataFrame) -> DataFrame:
+    """Data lines of the files: ``file_id``, ``row_no`` from 1, ``too_long``, and the non-empty ``cells`` by column."""
+    return (files.join(header_names(header_map), "kind", "left")
             .select("file_id", "content", "names").mapInArrow(_read_lines, LINES))
 
 
@@ -108,6 +118,12 @@ def typed_lines(lines: DataFrame, types: dict[str, str], required: tuple[str, ..
     return good, quarantine
 
 
+def as_attempt_rows(lines: DataFrame, exports: DataFrame, legacy_until: str = LEGACY_UNTIL) -> DataFrame:
+    """Typed lines with the columns of the export they came in; ``exports`` has one row for each file."""
+    version = F.when(F.col("export_date") <= date_lit(legacy_until), 1).otherwise(2)
+    return lines.withColumnRenamed("file_id", "export_id").join(broadcast_if_small(exports), "export_id").withColumn("schema_version", version)
+
+
 def land_delimited_exports(files: DataFrame, header_map: DataFrame, legacy_until: str = LEGACY_UNTIL) -> tuple[DataFrame, DataFrame]:
     """Attempt store rows of delimited daily exports, and their quarantine.
 
@@ -119,9 +135,9 @@ def land_delimited_exports(files: DataFrame, header_map: DataFrame, legacy_until
                            F.col("covers_date").alias("export_date"), F.col("received_at").alias("exported_at"))
     newest = latest_exports(exports)
     chosen = files.join(broadcast_if_small(newest.select(F.col("export_id").alias("file_id"))), "file_id", "left_semi")
-    good, quarantine = typed_lines(read_lines(chosen, header_map), ATTEMPT_TYPES, REQUIRED)
-    version = F.when(F.col("export_date") <= date_lit(legacy_until), 1).otherwise(2)
-    rows = good.withColumnRenamed("file_id", "export_id").join(broadcast_if_small(newest), "export_id").withColumn("schema_version", version)
+    # Parsed once for the rows and the quarantine.
+    good, quarantine = typed_lines(materialize(read_lines(chosen, header_map), "export-lines"), ATTEMPT_TYPES, REQUIRED)
+    rows = as_attempt_rows(good, newest, legacy_until)
     return drop_obsolete_columns(migrate_legacy_schema(dedup_keep_last(rows))).select(*STORE_COLUMNS), quarantine
 
 
@@ -136,6 +152,6 @@ def read_side_files(files: DataFrame, header_map: DataFrame, manifest: DataFrame
     wanted = files.where(~sheets).unionByName(files.where(sheets).join(listed, ["kind", "url"], "left_semi").select(*files.columns))
     out = {}
     for kind, types in SIDE_TYPES.items():
-        lines = read_lines(wanted.where(F.col("kind") == kind), header_map)
+        lines = materialize(read_lines(wanted.where(F.col("kind") == kind), header_map), f"{kind}-lines")
         out[kind] = typed_lines(lines.where(F.col("too_long") | (F.size("cells") > 0)), types)
     return out

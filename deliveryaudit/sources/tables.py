@@ -18,6 +18,7 @@ HUB_VOLUME = "hub_volume"
 OUTAGE_WINDOWS = "outage_windows"
 TEXT_FILES = "text_files"
 HEADER_MAP = "header_map"
+CALL_LOG = "call_log"
 
 TABLE_NAMES = (
     ATTEMPT_ROWS,
@@ -32,6 +33,7 @@ TABLE_NAMES = (
     OUTAGE_WINDOWS,
     TEXT_FILES,
     HEADER_MAP,
+    CALL_LOG,
 )
 
 
@@ -101,3 +103,7 @@ class AuditTables:
     @cached_property
     def header_map(self) -> DataFrame:
         return self._read(HEADER_MAP)
+
+    @cached_property
+    def call_log(self) -> DataFrame:
+        return self._read(CALL_LOG)

@@ -104,15 +104,17 @@ def edited_texts(docs: DataFrame) -> DataFrame:
     empty. Rows without ``doc_id`` come first, as one document; rows that repeat a ``doc_id``
     count as one document in the order, with one of their texts.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("key", F.coalesce("doc_id", F.lit(NO_ID)))
+    # Both joins below take the same two columns, so that the texts are shuffled once.
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     quarter = F.floor(F.col("previous.n_chars") / 4).cast("int")
-    heads = (rows.join(_order(rows), "key").where(F.xxhash64("text") == F.col("chosen"))
+    # The chosen hash is the smallest; asked this way, it doesn't become a key of the join.
+    heads = (rows.join(_order(rows), "key").where(F.xxhash64("text") <= F.col("chosen"))
              .select(F.col("previous.key").alias("key"), F.substring("text", F.lit(1), quarter).alias("head"), spots(F.col("text")).alias("next_spots"))
              .dropDuplicates(["key"]))
     n = F.char_length("text")
     own = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - own), F.substring("head", F.lit(1), own))
-    return rows.join(heads, "key").select("doc_id", "text", edited.alias("edited"), "next_spots")
+    return rows.join(heads, "key").select(F.nullif("key", F.lit(NO_ID)).alias("doc_id"), "text", edited.alias("edited"), "next_spots")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

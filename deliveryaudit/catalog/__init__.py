@@ -56,6 +56,7 @@ from .model import (
     train_gaussian_nb,
     train_review_model,
     evaluate_model,
+    review_model_quality,
     score_candidates,
 )
 from .quality import (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ..functions.drivers import report_driver_type
 from ..operators import cleaning, model
-from ..session import work_dir
+from ..session import output_dir, work_dir
 from ..sources import store
 from .common import (
     CLEAN_COLUMNS_SQL,
@@ -45,10 +45,10 @@ def drop_empty(spark, tables_dir):
     return cleaning.drop_empty(tables_of(spark, tables_dir).pod_reviews)
 
 
-def coerce_types(spark, tables_dir):
-    """Raw lines with typed evidence flags; lines with unreadable flag text go to a quarantine table."""
+def coerce_types(spark, tables_dir, quarantine_dir=None):
+    """Raw lines with typed evidence flags; lines with unreadable flag text go to the table at ``quarantine_dir``."""
     typed, quarantine = cleaning.coerce_types(tables_of(spark, tables_dir).attempt_rows)
-    quarantine.write.mode("overwrite").parquet(work_dir(spark, "flag_quarantine"))
+    quarantine.write.mode("overwrite").parquet(quarantine_dir or output_dir(spark, "flag_quarantine"))
     return typed
 
 
@@ -85,11 +85,11 @@ def scan_date_range(spark, tables_dir):
     return store.scan_date_range(spark, path, MONTH_FROM, MONTH_TO)
 
 
-def clean_attempts(spark, tables_dir):
-    """Cleaned rows of the report range; unreadable lines are written to a quarantine table."""
+def clean_attempts(spark, tables_dir, quarantine_dir=None):
+    """Cleaned rows of the report range; unreadable lines go to the table at ``quarantine_dir``."""
     t = tables_of(spark, tables_dir)
     cleaned, quarantine = cleaning.clean_attempts(store_rows(t), REPORT_FROM, REPORT_TO)
-    quarantine.write.mode("overwrite").parquet(work_dir(spark, "clean_quarantine"))
+    quarantine.write.mode("overwrite").parquet(quarantine_dir or output_dir(spark, "clean_quarantine"))
     return cleaned
 
 

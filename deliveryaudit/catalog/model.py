@@ -5,8 +5,9 @@ from __future__ import annotations
 from ..operators import model
 from ..plans import review, training
 from ..schema import ROW_KEY
-from ..session import work_dir
+from ..session import materialize, work_dir
 from .common import (
+    SAMPLE_SEED,
     SAMPLING_FROM,
     SAMPLING_TO,
     TRAINING_FROM,
@@ -72,6 +73,13 @@ def evaluate_model(spark, tables_dir):
     return training.evaluate_saved_model(spark, trained.features, trained.model_dir)
 
 
+def review_model_quality(spark, tables_dir, out_dir=None):
+    """Accuracy, precision, recall and AUC of a model trained on 80% of all decided attempts, on the rest; the ROC curve goes to ``out_dir``."""
+    rows = model.training_rows(adjudicated_rows(tables_of(spark, tables_dir), TRAINING_FROM, TRAINING_TO))
+    features = materialize(model.build_features(rows, model.collect_vocabulary(model.fit_vocabulary(rows))), "quality-features")
+    return training.measure_review_model(spark, features, SAMPLE_SEED, out_dir or work_dir(spark, "review_model_quality"))
+
+
 def score_candidates(spark, tables_dir):
     """Undecided attempts of the sampling range that the saved model flags."""
     trained = trained_model(spark, tables_dir)

@@ -8,7 +8,7 @@ from ..operators import scorecards, volume
 from ..operators.exemptions import SideTables
 from ..plans import report
 from ..schema import ADJUDICATED_COLUMNS
-from ..session import work_dir
+from ..session import materialize, output_dir, work_dir
 from ..sources import exports, store
 from .common import (
     ADJUDICATED_COLUMNS_SQL,
@@ -26,16 +26,16 @@ from .common import (
 )
 
 
-def run_report(spark, tables_dir) -> report.AuditReport:
+def run_report(spark, tables_dir, out_dir: str | None = None) -> report.AuditReport:
     t = tables_of(spark, tables_dir)
     return report.run_audit_report(spark, store_rows(t), SideTables.from_tables(t), t.hubs, t.hub_volume,
-                                   work_dir(spark, "audit_report"), REPORT_FROM, REPORT_TO,
+                                   out_dir or output_dir(spark, "audit_report"), REPORT_FROM, REPORT_TO,
                                    SPLIT_FROM, SPLIT_TO)
 
 
-def audit_report(spark, tables_dir):
-    """Run the whole report into a new folder and return its adjudicated rows."""
-    return run_report(spark, tables_dir).adjudicated.select(*ADJUDICATED_COLUMNS)
+def audit_report(spark, tables_dir, out_dir: str | None = None):
+    """Run the whole report into ``out_dir``, in place of an earlier run, and return its adjudicated rows."""
+    return run_report(spark, tables_dir, out_dir).adjudicated.select(*ADJUDICATED_COLUMNS)
 
 
 def write_daily_partitions(spark, tables_dir):
@@ -46,33 +46,34 @@ def write_daily_partitions(spark, tables_dir):
     return store.read_daily_partitions(spark, target, adj.schema, ADJUDICATED_COLUMNS)
 
 
-def exported_scorecards(spark, tables_dir, dashboard: bool) -> DataFrame:
+def exported_scorecards(spark, tables_dir, dashboard: bool, out_dir: str | None) -> DataFrame:
     t = tables_of(spark, tables_dir)
-    out = work_dir(spark, "scorecard_exports")
-    adj = report.materialize(spark, adjudicated_rows(t), f"{out}/adjudicated")
+    out = out_dir or output_dir(spark, "scorecard_exports")
+    adj = adjudicated_rows(t)
+    # Each scorecard is read for its label and again for its export.
     cards = {
-        "driver": (report.driver_ff_index(adj, t.hub_volume, t.hubs), "attempt_date"),
-        "hub": (report.hub_ff_index(adj, t.hub_volume, t.hubs), "first_attempt_date"),
-        "reason": (scorecards.reason_scorecard(adj), "attempt_date"),
+        "driver": (materialize(report.driver_ff_index(adj, t.hub_volume, t.hubs), "driver-card"), "attempt_date"),
+        "hub": (materialize(report.hub_ff_index(adj, t.hub_volume, t.hubs), "hub-card"), "first_attempt_date"),
+        "reason": (materialize(scorecards.reason_scorecard(adj), "reason-card"), "attempt_date"),
     }
     return exports.listing(spark, exports.export_scorecards(spark, cards, out, dashboard=dashboard))
 
 
-def export_scorecard(spark, tables_dir):
-    """Publish the driver, hub and reason scorecards as CSV; one listing row per output."""
-    return exported_scorecards(spark, tables_dir, dashboard=False)
+def export_scorecard(spark, tables_dir, out_dir: str | None = None):
+    """Publish the driver, hub and reason scorecards as CSV in ``out_dir``, in place of earlier ones with the same label; one listing row per output."""
+    return exported_scorecards(spark, tables_dir, False, out_dir)
 
 
-def export_dashboard(spark, tables_dir):
+def export_dashboard(spark, tables_dir, out_dir: str | None = None):
     """Publish dashboard copies of the scorecards without the list columns."""
-    return exported_scorecards(spark, tables_dir, dashboard=True)
+    return exported_scorecards(spark, tables_dir, True, out_dir)
 
 
-def export_volume(spark, tables_dir):
-    """Publish the merged volume history and the period slice with range labels."""
+def export_volume(spark, tables_dir, out_dir: str | None = None):
+    """Publish the merged volume history and the period slice with range labels in ``out_dir``."""
     t = tables_of(spark, tables_dir)
-    out = work_dir(spark, "volume_exports")
-    history = report.materialize(spark, volume.upsert_hub_volume(t.hub_volume), f"{out}/history_table")
+    out = out_dir or output_dir(spark, "volume_exports")
+    history = materialize(volume.upsert_hub_volume(t.hub_volume), "volume-history")
     period = volume.slice_volume_to_period(history, cleaned_rows(t))
     return exports.listing(spark, exports.export_volume(spark, history, period, out))
 

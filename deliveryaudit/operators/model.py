@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.drivers import FULLTIME
 from ..functions.text import reason_code
 from ..schema import FLAG_COLUMNS, NEED_TO_CHECK, ROW_KEY
+from ..session import materialize
 
 CANDIDATE_COLUMNS = (
     "order_id", "waypoint_id", "waypoint_photo_id", "export_id", "reason", "hub_id", "region",
@@ -124,9 +125,12 @@ def train_gaussian_nb(features: DataFrame) -> PipelineModel:
     return PipelineModel([nb.fit(classes.transform(data)), labels])
 
 
-def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add ``prediction`` (0/1 int); each row is scored on its own features."""
+def predict(model: PipelineModel, features: DataFrame, score: str | None = None) -> DataFrame:
+    """Add ``prediction`` (0/1 int), and the probability of label 1 as ``score`` if asked; each row is scored on its own features."""
     scored = model.transform(_as_vectors(features))
+    if score:
+        labels = model.stages[-1].getLabels()
+        scored = scored.withColumn(score, vector_to_array("_probability")[labels.index("1")] if "1" in labels else F.lit(0.0))
     return scored.withColumn("prediction", F.col("_predicted").cast("int")).drop(
         "_vec", "_predicted", "_prediction", "_probability", "_raw")
 
@@ -144,3 +148,38 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict[str,
 
 def confusion_table(scored: DataFrame) -> DataFrame:
     return scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def roc_curve(scored: DataFrame) -> DataFrame:
+    """For each distinct ``score``, the rows of either ``label`` with it (``positives``, ``negatives``) and with a higher one (``positives_above``, ``negatives_above``).
+
+    Scores are dealt into ranges; totals of the ranges above are added to running
+    totals within each, so no task sees all scores.
+    """
+    counts = scored.groupBy("score").agg(F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") != 1).alias("negatives"))
+    dealt = materialize(counts.repartitionByRange(F.col("score").desc()).withColumn("part", F.spark_partition_id()), "score-ranges")
+    above = (Window.unboundedPreceding, -1)
+    # One row for each range.
+    ranges = dealt.groupBy("part").agg(F.sum("positives").alias("p"), F.sum("negatives").alias("n"))
+    order = Window.orderBy("part").rowsBetween(*above)
+    ranges = ranges.select("part", F.coalesce(F.sum("p").over(order), F.lit(0)).alias("p"), F.coalesce(F.sum("n").over(order), F.lit(0)).alias("n"))
+    within = Window.partitionBy("part").orderBy(F.col("score").desc()).rowsBetween(*above)
+    return dealt.join(F.broadcast(ranges), "part").select(
+        "score", "positives", "negatives", (F.col("p") + F.coalesce(F.sum("positives").over(within), F.lit(0))).alias("positives_above"),
+        (F.col("n") + F.coalesce(F.sum("negatives").over(within), F.lit(0))).alias("negatives_above"))
+
+
+def model_quality(scored: DataFrame, curve: DataFrame) -> DataFrame:
+    """One row of measures of scored rows (``label``, ``prediction``) and their ROC curve; a ratio without a divisor is null.
+
+    ``auc`` is the share of pairs of a label-1 and another row in which the former scores higher; ties count half.
+    """
+    hit = F.col("label") == 1
+    counts = scored.agg(
+        F.count(F.lit(1)).alias("held_out"), F.count_if(hit).alias("fake_fails"), F.count_if(hit & (F.col("prediction") == 1)).alias("true_positives"),
+        F.count_if(~hit & (F.col("prediction") == 1)).alias("false_positives"), F.count_if(F.col("prediction") == F.col("label")).alias("right"))
+    pairs = curve.agg(F.sum(F.col("negatives").cast("double") * (F.col("positives_above") + F.col("positives") / 2)).alias("won"))
+    return counts.crossJoin(pairs).select(
+        "held_out", "fake_fails", "true_positives", "false_positives", F.try_divide("right", "held_out").alias("accuracy"),
+        F.try_divide(F.col("true_positives"), F.col("true_positives") + F.col("false_positives")).alias("precision"), F.try_divide("true_positives", "fake_fails").alias("recall"),
+        F.try_divide(F.col("won"), F.col("fake_fails").cast("double") * (F.col("held_out") - F.col("fake_fails"))).alias("auc"))

@@ -57,7 +57,7 @@ def _row_hash(seed: int, key: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
 
 
-def _round_half_even(n: Column, rate: str) -> Column:
+def round_half_even(n: Column, rate: str) -> Column:
     """round-half-even(n * rate) in exact decimal arithmetic."""
     exact = n.cast("decimal(38,0)") * F.lit(Decimal(rate))
     return F.bround(exact, 0).cast("long")
@@ -99,7 +99,7 @@ def stratified_sample(df: DataFrame, seed: int, rates: Mapping[int, str] = TIER_
     """round-half-even(n_t * r_t) rows of each risk tier, without replacement."""
     quota = F.lit(0).cast("long")
     for tier, rate in sorted(rates.items()):
-        quota = F.when(F.col("risk_tier") == tier, _round_half_even(F.col("_n"), rate)).otherwise(quota)
+        quota = F.when(F.col("risk_tier") == tier, round_half_even(F.col("_n"), rate)).otherwise(quota)
     return seeded_draw(df, "risk_tier", quota, seed, key)
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ..operators.model import (TRAINING_ORDER, TRAINING_SIZE, build_features, collect_vocabulary,
                                confusion_table, feature_count, fit_vocabulary, gaussian_moments,
-                               load_model, predict, save_model, train_gaussian_nb, training_rows)
+                               load_model, model_quality, predict, roc_curve, save_model, train_gaussian_nb, training_rows)
 from ..operators.ordering import first_n_flag
+from ..operators.sampling import round_half_even, seeded_draw
 from ..schema import ROW_KEY
 from .report import materialize
 
@@ -62,3 +63,19 @@ def evaluate_saved_model(spark: SparkSession, features: DataFrame, model_dir: st
     if held.limit(1).count() == 0:
         held = features
     return confusion_table(predict(model, held))
+
+
+# Share of each label's rows that measures the model instead of training it.
+TEST_SHARE = "0.2"
+
+
+def measure_review_model(spark: SparkSession, features: DataFrame, seed: int, out: str) -> DataFrame:
+    """Train on 80% of the rows of either label, measure on the rest, and write the ROC curve to ``out``/roc_curve.
+
+    ``features`` has the row key, ``features`` and ``label``. The seed alone decides which rows are held out.
+    """
+    held = materialize(spark, seeded_draw(features, "label", round_half_even(F.col("_n"), TEST_SHARE), seed), f"{out}/held_out")
+    kept = [features[c].eqNullSafe(held[c]) for c in ROW_KEY]
+    model = train_gaussian_nb(features.join(held, kept, "left_anti"))
+    scored = materialize(spark, predict(model, held, "score").select("label", "prediction", "score"), f"{out}/scored")
+    return model_quality(scored, materialize(spark, roc_curve(scored), f"{out}/roc_curve"))

@@ -63,6 +63,11 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/deliveryaudit/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The folder where a job publishes unless it is given one: the same for every run, so a later run replaces an earlier one."""
+    return f"{work_dir(spark, name).rsplit('/', 1)[0]}/{name}"
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        size_source: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is proven small.

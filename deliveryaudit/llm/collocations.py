@@ -25,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deliveryaudit.llm.tables import documents, materialize
-from deliveryaudit.llm.words import Words, mix, slices, text_bytes
+from deliveryaudit.llm.words import Words, mix, sequences_of, slices, text_bytes
 
 NO_LANGUAGE = "und"
 PIECE_END = 10
 # Bits of the bitmap that holds the frequent phrases of one length: 8 MB.
 FILTER_BITS = 2**26
 BUCKET_BITS = 2**15
+# Tasks work on about this many bytes of text at once.
+SLICE_BYTES = 500_000
 
 # A-Z read as a-z, and everything that ends a piece as a line end.
 _READ = np.arange(256, dtype=np.uint8)
@@ -78,14 +80,12 @@ def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stripe of the empty prefix: every word of a language and its count."""
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, size=SLICE_BYTES):
             found = _Pieces(part.column(0), part.column(1))
-            at = found.starts(1)
-            keys = found.keys(at, 1)
-            first, times = _grouped(keys)
+            first, times = _grouped(found.keys(found.starts(1), 1))
             raw, start, end = found.words.raw, found.words.start, found.words.end
             yield pa.record_batch({
-                "lang": found.langs.take(pa.array(found.lang[first])), "key": pa.array(keys[first].view(np.int64)), "word": pa.array(found.words.hash[first].view(np.int64)),
+                "lang": found.langs.take(pa.array(found.lang[first])), "word": pa.array(found.words.hash[first].view(np.int64)),
                 "text": pa.array([raw[start[i]:end[i]].tobytes().decode() for i in first], pa.string()), "times": pa.array(times)})
 
 
@@ -99,21 +99,20 @@ def _stripes(length: int, frequent):
             return (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 found = _Pieces(part.column(0), part.column(1))
                 at = found.starts(length)
                 at = at[passes(found.keys(at, length - 1))]
                 at = at[passes(found.keys(at + 1, length - 1))]
-                keys = found.keys(at, length)
-                first, times = _grouped(keys)
-                at, keys = at[first], keys[first]
+                first, times = _grouped(found.keys(at, length))
+                at = at[first]
                 prefix = found.keys(at, length - 1)
                 order = np.argsort(prefix, kind="stable")
-                at, keys, times, prefix = at[order], keys[order], times[order], prefix[order]
+                at, times, prefix = at[order], times[order], prefix[order]
                 begin = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]])) if len(at) else np.zeros(0, np.int64)
                 words = found.words.hash.view(np.int64)
                 lead = at[begin]
-                follows = pa.StructArray.from_arrays([pa.array(words[at + length - 1]), pa.array(keys.view(np.int64)), pa.array(times)], ["word", "key", "times"])
+                follows = pa.StructArray.from_arrays([pa.array(words[at + length - 1]), pa.array(times)], ["word", "times"])
                 yield pa.record_batch({
                     "lang": found.langs.take(pa.array(found.lang[lead])),
                     "prefix": pa.ListArray.from_arrays(pa.array(np.arange(len(lead) + 1, dtype=np.int32) * (length - 1)), pa.array(words[(lead[:, None] + np.arange(length - 1)).ravel()])),
@@ -121,8 +120,20 @@ def _stripes(length: int, frequent):
     return run
 
 
-def _bitmap(keys: DataFrame) -> bytes:
-    """A bit for every key; the same size however many there are."""
+def _phrase_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbers by which tasks know the phrases; only frequent ones need them."""
+    for batch in batches:
+        words = batch.column(1)
+        end = np.cumsum(np.asarray(words.value_lengths(), np.int64))
+        begin = np.concatenate([[0], end[:-1]]).astype(np.int64) if len(end) else end
+        salt = np.array([_salt(x) for x in batch.column(0).to_pylist()], np.uint64)
+        keys = mix(sequences_of(np.asarray(words.flatten()).view(np.uint64)).of(begin, end) ^ salt)
+        yield pa.record_batch({"key": pa.array(keys.view(np.int64))})
+
+
+def _bitmap(phrases: DataFrame) -> bytes:
+    """A bit for every phrase; the same size however many there are."""
+    keys = phrases.select("lang", "words").mapInArrow(_phrase_keys, "key long")
     place = F.col("key").bitwiseAND(FILTER_BITS - 1) + 1
     filled = (keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
@@ -141,19 +152,19 @@ def merged_stripes(docs: DataFrame, min_count: int, longest: int) -> tuple[DataF
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    singles = texts.mapInArrow(_single_words, "lang string, key long, word long, text string, times long").groupBy("lang", "key", "word", "text").agg(F.sum("times").alias("times"))
+    singles = texts.mapInArrow(_single_words, "lang string, word long, text string, times long").groupBy("lang", "word", "text").agg(F.sum("times").alias("times"))
     singles = materialize(singles, "word-counts")
     totals = singles.groupBy("lang").agg(F.sum("times").alias("times")).select("lang", F.array().cast("array<long>").alias("words"), "times")
-    known = singles.where(F.col("times") >= min_count)
-    levels = [known.select("lang", F.array("word").alias("words"), "times")]
+    known = singles.where(F.col("times") >= min_count).select("lang", F.array("word").alias("words"), "times")
+    levels = [known]
     for length in range(2, longest + 1):
         frequent = spark.sparkContext.broadcast(_bitmap(known))
-        stripes = texts.mapInArrow(_stripes(length, frequent), "lang string, prefix array<long>, follows array<struct<word:long,key:long,times:long>>")
+        stripes = texts.mapInArrow(_stripes(length, frequent), "lang string, prefix array<long>, follows array<struct<word:long,times:long>>")
         entries = stripes.select("lang", "prefix", F.inline("follows"))
-        known = (entries.groupBy("lang", F.concat("prefix", F.array("word")).alias("words"), "key").agg(F.sum("times").alias("times"))
+        known = (entries.groupBy("lang", F.concat("prefix", F.array("word")).alias("words")).agg(F.sum("times").alias("times"))
                  .where(F.col("times") >= min_count))
         known = materialize(known, f"stripes-{length}")
-        levels.append(known.select("lang", "words", "times"))
+        levels.append(known)
     counts = totals
     for level in levels:
         counts = counts.unionByName(level)

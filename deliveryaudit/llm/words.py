@@ -57,6 +57,11 @@ class _Roller:
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
 
+def sequences_of(words: np.ndarray) -> _Roller:
+    """Gives the hash of any run of word hashes by its first and the one after its last."""
+    return _Roller(words, _WORD_BASE)
+
+
 def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``size`` bytes of text; a longer text stands alone."""
     column = batch.column(batch.schema.get_field_index(text))
@@ -114,7 +119,7 @@ class Words:
 
     def sequences(self) -> _Roller:
         """Gives the hash of any run of words by its first word and the word after its last."""
-        return _Roller(self.hash, _WORD_BASE)
+        return sequences_of(self.hash)
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,8 @@ Texts are turned into templates: words with a digit, units after a number and
 names inside a sentence become typed placeholders. Five-word windows of the
 templates are joined by hash. What the placeholders stand for is then compared:
 in a re-parameterised question every value is replaced by one other value
-throughout.
+throughout. Windows that are hardly more than placeholders say too little for that;
+they are compared word for word, which still finds copies of questions made of numbers.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from deliveryaudit.llm.tables import documents, join_same, materialize, read_tab
 WINDOW_WORDS = 5
 # Share of a question's windows that a document has to hold.
 LEAKED_SHARE = 0.5
-# A window of placeholders alone says nothing.
+# With fewer other words, a window counts by its own words instead of its template.
 LEAST_PLAIN_WORDS = 3
 UNITS = "mm|cm|m|km|in|ft|mi|mg|g|kg|lb|oz|ml|l|s|sec|min|h|hr|hours?|days?|weeks?|months?|years?|percent|%|usd|eur|dollars?|euros?|cents?"
 
@@ -61,6 +62,16 @@ def _values(position: Column) -> Column:
     return F.transform(F.filter(F.arrays_zip(plain.alias("t"), raw.alias("r")), lambda x: x["t"].contains("<")), lambda x: x["r"])
 
 
+def _told_by_template(values: Column) -> Column:
+    return F.size(values) <= WINDOW_WORDS - LEAST_PLAIN_WORDS
+
+
+def _matched_by(position: Column, window: Column, values: Column) -> Column:
+    """The hash by which a window has to match: that of its template or of its own words."""
+    own = F.xxhash64(F.lit("own"), F.lower(F.array_join(F.slice("raw", position + 1, WINDOW_WORDS), " ")))
+    return F.when(_told_by_template(values), window).otherwise(own)
+
+
 def _both_forms(texts: DataFrame, key: str) -> DataFrame:
     """A text's words as they are and as a template."""
     spaced = texts.select(key, one_spaced(F.col("text")).alias("text"))
@@ -72,26 +83,27 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id`` and ``share``, the part of the question's
     windows found in one document with consistent values, where that is at least
-    half. Null or blank texts and questions of fewer than five words match nothing;
+    half: of all windows, or of those that are told by their template. Null or blank texts and questions of fewer than five words match nothing;
     equal questions are all reported; rows that repeat a ``doc_id`` count as one
     document. Other columns are ignored, and an empty table gives no rows.
     """
     items = _both_forms(benchmark, "item_id").where(F.size("plain") >= WINDOW_WORDS)
     of_item = items.select("item_id", "raw", "plain", F.explode(_windows()).alias("w")).select(
-        "item_id", F.col("w.position").alias("item_position"), F.col("w.window").alias("window"), _values(F.col("w.position")).alias("item_values"))
+        "item_id", "raw", F.col("w.position").alias("item_position"), F.col("w.window").alias("template"), _values(F.col("w.position")).alias("item_values"))
+    of_item = of_item.select("item_id", "item_position", "template", "item_values", _matched_by(F.col("item_position"), F.col("template"), F.col("item_values")).alias("window"))
     # A window that a question repeats counts once, or repetitive texts would match in all combinations.
-    of_item = of_item.where(F.size("item_values") <= WINDOW_WORDS - LEAST_PLAIN_WORDS).dropDuplicates(["item_id", "window"])
-    of_item = materialize(of_item, "question-windows")
+    of_item = materialize(of_item.dropDuplicates(["item_id", "window"]), "question-windows")
 
     # A question can have few windows, and its matching ones need not be in a row, so each window of a document is looked up.
     probes = (docs.select("doc_id", F.explode(_window_texts(template(one_spaced(F.col("text"))))).alias("window"))
-              .select("doc_id", F.xxhash64("window").alias("window")))
-    suspects = materialize(probes.join(of_item.select("window").distinct(), "window", "left_semi").select("doc_id").distinct(), "suspect-documents")
+              .select("doc_id", F.xxhash64("window").alias("template")))
+    suspects = materialize(probes.join(of_item.select("template").distinct(), "template", "left_semi").select("doc_id").distinct(), "suspect-documents")
 
     found = (_both_forms(join_same(docs.select("doc_id", "text"), suspects, ["doc_id"], "left_semi"), "doc_id")
              .select("doc_id", "raw", "plain", F.explode(_windows()).alias("w"))
-             .select("doc_id", F.col("w.position").alias("position"), F.col("w.window").alias("window"), _values(F.col("w.position")).alias("values"))
-             .join(of_item, "window"))
+             .select("doc_id", "raw", F.col("w.position").alias("position"), F.col("w.window").alias("template"), _values(F.col("w.position")).alias("values"))
+             .select("doc_id", "position", "values", _matched_by(F.col("position"), F.col("template"), F.col("values")).alias("window"))
+             .join(of_item.drop("template"), "window"))
     # One copy of a question lies at one distance; within it a value always has the same replacement.
     found = materialize(found.withColumn("distance", F.col("position") - F.col("item_position")), "matched-windows")
     replaced = (found.select("doc_id", "item_id", "distance", F.explode(F.arrays_zip("item_values", "values")).alias("slot"))
@@ -99,10 +111,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .agg((F.min("slot.values") != F.max("slot.values")).alias("mixed"))
                 .where("mixed").select("doc_id", "item_id", "distance").distinct())
     matched = (join_same(found, replaced, ["doc_id", "item_id", "distance"], "left_anti")
-               .groupBy("doc_id", "item_id", "item_position").agg(F.count(F.lit(1)).alias("times"))
-               .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n")))
-    totals = of_item.groupBy("item_id").agg(F.countDistinct("item_position").alias("total"))
-    return (join_same(matched, totals, ["item_id"]).withColumn("share", F.col("n") / F.col("total"))
+               .select("doc_id", "item_id", "item_position", _told_by_template(F.col("item_values")).alias("told")).distinct()
+               .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.count_if("told").alias("n_told")))
+    totals = of_item.groupBy("item_id").agg(F.countDistinct("item_position").alias("total"), F.count_if(_told_by_template(F.col("item_values"))).alias("total_told"))
+    share = F.greatest(F.col("n") / F.col("total"), F.try_divide("n_told", "total_told"))
+    return (join_same(matched, totals, ["item_id"]).withColumn("share", share)
             .where(F.col("share") >= LEAKED_SHARE).select("doc_id", "item_id", "share"))
 
 

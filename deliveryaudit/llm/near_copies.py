@@ -34,7 +34,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 CHANCE = 1 / 3 / 1024
 # Estimates are off by 0.033 at similarity 0.8; pairs five such errors below the limit are not confirmed.
 SLACK = 0.17
-TILE_SHINGLES = 1_000_000
+# A tile holds about this many shingles and documents at most; its pairs take a matrix of the latter's square.
+TILE_SHINGLES, TILE_DOCUMENTS = 1_000_000, 2_000
 
 _rng = np.random.Generator(np.random.PCG64(23))
 _ODD = _rng.integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -216,7 +217,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     placed = materialize(placed, "placed-members")
     centres = placed.where("doc_id = centre").select("band", F.col("component").alias("centre_component"))
     open_buckets = (placed.groupBy("band")
-                    .agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"), F.min("component").alias("low"), F.max("component").alias("high"))
+                    .agg(F.ceil(F.greatest(F.sum("n_shingles") / TILE_SHINGLES, F.count(F.lit(1)) / TILE_DOCUMENTS)).cast("int").alias("tiles"), F.min("component").alias("low"), F.max("component").alias("high"))
                     .where("low <> high").select("band", "tiles"))
     open_members = (placed.join(open_buckets, "band").join(centres, "band")
                     .withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))

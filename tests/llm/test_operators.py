@@ -115,6 +115,30 @@ def test_questions_are_found_at_every_position(spark):
     assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, items).collect()} == {(10 * k + n, n) for k in range(5) for n in range(2)}
 
 
+def test_questions_made_of_numbers_are_found_word_for_word(spark):
+    question = "12 15 18 21 24 27 30"
+    docs = spark.createDataFrame([(1, f"Go on: {question} and so on"), (2, "Go on: 12 15 19 21 24 28 30 and so on"), (3, question)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, items).collect()) == [(1, 7), (3, 7)]
+
+
+def test_near_copies_in_small_tiles(spark, monkeypatch):
+    from deliveryaudit.llm import near_copies as module
+
+    monkeypatch.setattr(module, "TILE_DOCUMENTS", 3)
+    draw = random.Random(8)
+    texts = [" ".join(["one phrase that all share", *draw.choices("abc", k=draw.randint(0, 3))]) for _ in range(60)]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for _ in range(4):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_copies(docs).collect()} == dict(enumerate(group))
+
+
 def test_secrets_under_nested_encodings():
     secret = "password=notarealone99"  # made up for the test
     packed = base64.b64encode(gzip.compress(base64.b64encode(secret.encode()))).decode()

@@ -1,22 +1,21 @@
-"""Scores of texts by a probabilistic suffix tree over the letters of words.
-
-Symbols are the bytes of a word and its end. A context is the up to seven symbols
-before, from the word's beginning at most. Contexts that make up a fixed share of
-all positions are candidates, so the tree has a bound that doesn't depend on the
-corpus; a candidate is kept if its next-symbol distribution diverges enough from
-that of the context one symbol shorter. A symbol is scored in the longest kept
-context, smoothed by the shorter ones. A whole word seen in training is the longest
-context of all: it keeps its share of uses less a discount, and what the discounts
-free goes to words as the tree spells them. The tree therefore learns from each
-distinct word once.
-
-A text's language stands before its first word. As the longest context it has word
-counts of its own, smoothed by those of all texts. Scoring doesn't look at the
-language column: a text's probability is the sum over all languages.
-
-Texts are only ever split into words. Word counts come from the whole training
-part; each block of documents then fetches the counts and scores of its own
-distinct words, so common words cost one row a block, not one a use.
+"""Scores of texts by a probabilistic suffix tree over words and the letters of words.
+
+Each word is predicted from the up to three words before it. The tree's symbols are
+the text's edge, the common words, and the endings of rare words; a context reaches no
+further than a rare word. Contexts are counted by Spark and stay in a table, which grows with
+the corpus. A context is kept if its next-symbol distribution diverges enough from
+that of the context one word shorter, and a word is scored in the longest kept
+context, smoothed by the shorter ones.
+
+Without a context, a word keeps its share of uses less a discount, and what the
+discounts free goes to words as a second tree spells them. That tree's symbols are
+the bytes of a word and its end, and its contexts the up to seven symbols before,
+from the word's beginning at most. Contexts that make up a fixed share of all
+positions are candidates, so this tree has a bound that doesn't depend on the corpus.
+It learns from each distinct word once.
+
+Texts are only ever split into words. Each block of documents fetches the scores of
+its own distinct words and contexts, so common ones cost one row a block, not one a use.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,21 +41,28 @@ LEAST_GAIN = 1e-6
 # Observations' worth of trust in the shorter context.
 SMOOTHING = 2.0
 BLOCK_BYTES = 8_000_000
-# The most common languages get their own counts; all others share one more.
-LANGUAGES = 5
+# Share of all words a common word makes up: at most 10,000 words.
+COMMON_SHARE = 1e-4
+# The same for the last two bytes of rare words: at most 1,000 endings. All others are one more.
+ENDING_SHARE = 1e-3
+# Words before a word that can be its context; with the word, four symbols of 16 bits.
+WORDS_BEFORE = 3
+# Uses a context of words needs, and the information it has to add, in nats for each next symbol it lists.
+LEAST_USES = 5
+LEAST_GAIN_A_SYMBOL = 2.0
+EDGE, OTHER, FIRST_ENDING = 1, 2, 3
 MARK = " "  # begins and ends a word; no word contains it
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each slice, in lower case, with their uses in training texts by language."""
+    """Distinct words of each slice, in lower case, with their uses in training texts."""
     for batch in batches:
         for part in slices(batch):
             words = Words(part.column(0), lower=True)
             hashes, place, code = np.unique(words.hash, return_index=True, return_inverse=True)
-            language = np.asarray(part.column(1))[words.text_of_word()]
-            uses = [np.bincount(code, language == k, minlength=len(hashes)).astype(np.int64) for k in range(LANGUAGES + 1)]
+            trains = ~np.asarray(part.column(1).cast(pa.int8())).astype(bool)[words.text_of_word()]
             raw = words.raw.tobytes()
-            yield pa.record_batch({"word_hash": pa.array(hashes.view(np.int64)), **{f"uses_{k}": pa.array(x) for k, x in enumerate(uses)},
+            yield pa.record_batch({"word_hash": pa.array(hashes.view(np.int64)), "uses": pa.array(np.bincount(code, trains, minlength=len(hashes)).astype(np.int64)),
                                    "word": pa.array([raw[a:b].lower() for a, b in zip(words.start[place], words.end[place])], pa.binary())})
 
 
@@ -154,101 +161,213 @@ def learn(vocabulary: DataFrame) -> SuffixTree:
     return SuffixTree(kept.select("depth", "context", "symbol", "uses", "total").toPandas())
 
 
-class Counts:
-    """Word counts of one language or of all: total uses, distinct words, and the discount that their rarest words suggest."""
+def _discount(once: int, twice: int) -> float:
+    """Part of a use that goes to what wasn't seen, as the rarest entries suggest."""
+    return (once + 0.5) / (once + 2 * twice + 1)
 
-    def __init__(self, uses: int, distinct: int, once: int, twice: int):
-        self.uses, self.distinct = uses, distinct
-        self.discount = (once + 0.5) / (once + 2 * twice + 1)
 
-    def smooth(self, count: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        if not self.uses:
-            return shorter
-        return (np.maximum(count - self.discount, 0) + self.discount * self.distinct * shorter) / self.uses
+def _place(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands, -1 for one that isn't there."""
+    if not len(sorted_values):
+        return np.full(len(values), -1)
+    k = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
+    return np.where(sorted_values[k] == values, k, -1)
 
 
-def _score_words(tree: SuffixTree, everything: Counts, languages: list[Counts]):
-    """log10 probability of each word in each language."""
+class WordSymbols:
+    """The symbols of texts: common words by their hash, rare ones by their ending.
+
+    ``endings`` has the share of all words that rare words with each ending make up, and ``others`` that of all other rare words.
+    """
+
+    def __init__(self, common: np.ndarray, endings: dict[bytes, float], others: float):
+        self.common = np.sort(common)
+        shares = sorted((int.from_bytes(k, "big"), v) for k, v in endings.items())
+        self.endings = np.array([k for k, _ in shares], np.int64)
+        self.shares = np.array([0, 0, others, *(v for _, v in shares)])
+        self.first_common = len(self.shares)
+
+    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """All texts in a row with an edge before, between and after them, and where each word stands."""
+        place = np.arange(len(words)) + words.text_of_word() + 1
+        symbols = np.full(len(words) + len(words.counts) + 1, EDGE, np.uint64)
+        last = words.raw[words.end - 1].astype(np.int64) + 256 * np.where(words.end - words.start > 1, words.raw[words.end - 2].astype(np.int64), 0)
+        for shift in (1, 256):
+            byte = last // shift % 256
+            last += np.where((byte >= 65) & (byte <= 90), 32 * shift, 0)
+        ending, common = _place(self.endings, last), _place(self.common, words.hash)
+        symbols[place] = np.where(common >= 0, common + self.first_common, np.where(ending >= 0, ending + FIRST_ENDING, OTHER))
+        return symbols, place
+
+    def contexts(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 0, the positions with such a context and the contexts: 16 bits a symbol, the nearest one lowest."""
+        at = np.arange(1, len(symbols))
+        context = np.zeros(len(at), np.uint64)
+        yield at, context
+        for length in range(1, WORDS_BEFORE + 1):
+            if length > 1:
+                further = symbols[at - length + 1] >= self.first_common
+                at, context = at[further], context[further]
+            context = context | symbols[at - length] << np.uint64(16 * (length - 1))
+            yield at, context
+
+
+def _followed(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    return context << np.uint64(16) | symbol
+
+
+def _count_word_contexts(known: WordSymbols):
+    """Uses of each context of words with its next symbol in the texts of a slice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            uses = [np.asarray(batch.column(2 + k)) for k in range(len(languages))]
-            total = np.sum(uses, 0)
-            anywhere = everything.smooth(total, 10 ** tree.word_scores(batch.column(1)))
-            scores = np.stack([np.log10(np.maximum(x.smooth(count, anywhere), 1e-300)) for x, count in zip(languages, uses)], 1)
-            yield pa.record_batch({"word_hash": batch.column(0), "uses": pa.array(total), "scores": pa.ListArray.from_arrays(
-                pa.array(np.arange(len(total) + 1, dtype=np.int32) * len(languages)), pa.array(scores.ravel().astype(np.float32)))})
+            for part in slices(batch):
+                symbols, _ = known.of(Words(part.column(0), lower=True))
+                for at, context in known.contexts(symbols):
+                    pairs, uses = np.unique(_followed(context, symbols[at]), return_counts=True)
+                    yield pa.record_batch({"context": pa.array((pairs >> np.uint64(16)).view(np.int64)), "symbol": pa.array((pairs & np.uint64(0xFFFF)).astype(np.int32)),
+                                           "uses": pa.array(uses.astype(np.int64))})
     return run
 
 
-def _block_words(table: pa.Table) -> pa.Table:
-    words = Words(table["text"].combine_chunks(), lower=True)
-    hashes = np.unique(words.hash)
-    return pa.table({"block": pa.array(np.full(len(hashes), table["block"][0].as_py(), np.int64)), "word_hash": pa.array(hashes.view(np.int64))})
+def word_contexts(texts: DataFrame, known: WordSymbols) -> DataFrame:
+    """The kept contexts of words in ``text``, by ``hash``.
 
+    A row with ``p`` is a context and its next symbol: the symbol's share of uses
+    less the discount. A row with ``back_off`` is a context alone: the share that
+    the discounts leave to the next shorter context.
+    """
+    counted = materialize(texts.select("text").mapInArrow(_count_word_contexts(known), "context long, symbol int, uses long")
+                          .groupBy("context", "symbol").agg(F.sum("uses").alias("uses")), "word-contexts")
+    rare = counted.where("context > 0").agg(F.count_if(F.col("uses") == 1), F.count_if(F.col("uses") == 2)).first()
+    discount = _discount(*rare)
+    totals = counted.groupBy("context").agg(F.sum("uses").alias("total"), F.count(F.lit(1)).alias("symbols")).where(F.col("total") >= LEAST_USES)
+    shorter = F.lit(0).cast("long")
+    for length in range(2, WORDS_BEFORE + 1):
+        shorter = F.when(F.col("context") >= 1 << 16 * (length - 1), F.col("context").bitwiseAND(F.lit((1 << 16 * (length - 1)) - 1))).otherwise(shorter)
+    shares = counted.join(totals, "context").withColumn("share", F.col("uses") / F.col("total"))
+    above = shares.select(F.col("context").alias("shorter"), "symbol", F.col("share").alias("share_above"))
+    kept = materialize(shares.where("context > 0").withColumn("shorter", shorter).join(above, ["shorter", "symbol"])
+                       .groupBy("context", "total", "symbols").agg(F.sum(F.col("uses") * F.log(F.col("share") / F.col("share_above"))).alias("gain"))
+                       .where(F.col("gain") >= LEAST_GAIN_A_SYMBOL * F.col("symbols")), "kept-word-contexts")
+    followed = F.shiftleft("context", 16).bitwiseOR(F.col("symbol").cast("long"))
+    nothing = F.lit(None).cast("float")
+    return (counted.join(kept.select("context", "total"), "context")
+            .select(followed.alias("hash"), ((F.col("uses") - discount) / F.col("total")).cast("float").alias("p"), nothing.alias("back_off"))
+            .union(kept.select("context", nothing, (discount * F.col("symbols") / F.col("total")).cast("float"))))
+
+
+def _score_words(tree: SuffixTree, total: int, distinct: int, discount: float):
+    """Probability of each word without a context."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uses = np.asarray(batch.column(1))
+            p = 10 ** tree.word_scores(batch.column(2))
+            if total:
+                p = (np.maximum(uses - discount, 0) + discount * distinct * p) / total
+            yield pa.record_batch({"hash": batch.column(0), "uses": batch.column(1), "p": pa.array(np.log10(np.maximum(p, 1e-300)).astype(np.float32))})
+    return run
 
-def _score_block(tokens: int, distinct: int, ends: int, shares: list[float]):
-    """Sum up the scores of each text of a block from those of its words."""
+
+def _wanted(known: WordSymbols):
+    """What a block has to look up: its words, its contexts, and these with their next symbols."""
+    def run(table: pa.Table) -> pa.Table:
+        words = Words(table["text"].combine_chunks(), lower=True)
+        symbols, _ = known.of(words)
+        contexts = [x for at, context in known.contexts(symbols) if len(at) and context[0] for x in (np.unique(context), np.unique(_followed(context, symbols[at])))]
+        hashes = np.unique(np.concatenate([words.hash, *contexts]))
+        return pa.table({"block": pa.array(np.full(len(hashes), table["block"][0].as_py(), np.int64)), "hash": pa.array(hashes.view(np.int64))})
+    return run
+
+
+class _Found:
+    """Values by hash."""
+
+    def __init__(self, table: pa.Table, value: str):
+        table = table.filter(pc.is_valid(table[value]))
+        hashes = np.asarray(table["hash"]).view(np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.values = hashes[order], np.asarray(table[value])[order].astype(float)
+
+    def get(self, hashes: np.ndarray) -> np.ndarray:
+        """The value of each hash, 0 for one that isn't there."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes))
+        k = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[k] == hashes, self.values[k], 0)
+
+
+def _score_block(known: WordSymbols, tokens: int, distinct: int, ends: int):
+    """Sum up the scores of each text of a block from those of its words and contexts."""
     def base(count):
         return np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
 
     p_end = (ends + 0.5) / (tokens + 1)
 
-    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         words = Words(texts["text"].combine_chunks(), lower=True)
-        hashes = np.asarray(known["word_hash"]).view(np.uint64)
-        order = np.argsort(hashes)
-        at = order[np.searchsorted(hashes[order], words.hash)] if len(words) else np.zeros(0, np.int64)
-        uses, of, n = np.asarray(known["uses"])[at], words.text_of_word(), texts.num_rows
-        by_language = np.asarray(known["scores"].combine_chunks().flatten()).reshape(-1, len(shares))[at]
-        scores = np.stack([np.log10(share) + np.bincount(of, by_language[:, k], minlength=n) for k, share in enumerate(shares)], 1)
-        best = scores.max(1)
-        score = best + np.log10((10 ** (scores - best[:, None])).sum(1))
+        of, n = words.text_of_word(), texts.num_rows
+        is_word = pc.is_valid(found["uses"])
+        uses = _Found(found.filter(is_word), "uses").get(words.hash)
+        alone = _Found(found.filter(is_word), "p").get(words.hash)
+        contexts = found.filter(pc.invert(is_word))
+        seen, back_off = _Found(contexts, "p"), _Found(contexts, "back_off")
+
+        symbols, place = known.of(words)
+        common = symbols[place] >= known.first_common
+        group = np.where(common, 1, known.shares[np.where(common, 0, symbols[place])])
+        p = np.full(len(symbols), p_end)
+        p[place] = (1 - p_end) * np.where(common, 10 ** alone, group)
+        for at, context in known.contexts(symbols):
+            left = back_off.get(context)
+            kept = left > 0
+            at, context = at[kept], context[kept]
+            p[at] = seen.get(_followed(context, symbols[at])) + left[kept] * p[at]
+        score = np.log10(p)
+        score[place] += np.where(common, 0, alone - np.log10(group))
+        text_end = np.cumsum(words.counts + 1)
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(words.counts.astype(np.int64) + 1),
             "n_known": pa.array(np.bincount(of, uses > 0, minlength=n).astype(np.int64) + (ends > 0)), "train_tokens": pa.array(np.full(n, tokens, np.int64)),
             "base_score": pa.array(np.bincount(of, base(uses), minlength=n) + base(ends)),
-            "score": pa.array(score + words.counts * np.log10(1 - p_end) + np.log10(p_end))})
+            "score": pa.array(np.bincount(of, score[place], minlength=n) + score[text_end])})
     return run
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """log10 probability of every text, learned from the rows where ``held_out`` is false.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``lang``; A-Z count as a-z. Returns one
-    row per input row: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
+    ``docs`` needs ``doc_id`` and ``text``; A-Z count as a-z. Returns one row per
+    input row: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` by
     smoothed word counts and ``score`` by the suffix tree. A null or empty text is
-    an end alone. A null ``held_out`` counts as false, a null language as one of the
-    rare ones. Repeated rows all count. An empty table gives no rows, and without
-    training texts every symbol is equally likely.
+    an end alone. A null ``held_out`` counts as false. Repeated rows all count. An
+    empty table gives no rows, and without training texts every symbol is equally
+    likely.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                        F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
-    common = [r["lang"] for r in texts.where("not held_out").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    language = F.lit(LANGUAGES)
-    for k, name in enumerate(common):
-        language = F.when(F.col("lang") == name, k).otherwise(language)
-    texts = texts.withColumn("language", F.when(F.col("held_out"), -1).otherwise(language).cast("int")).drop("lang")
-
-    columns = [f"uses_{k}" for k in range(LANGUAGES + 1)]
-    vocabulary = materialize(texts.select("text", "language").mapInArrow(_count_words, f"word_hash long, {', '.join(c + ' long' for c in columns)}, word binary")
-                             .groupBy("word_hash").agg(*(F.sum(c).alias(c) for c in columns), F.first("word").alias("word"))
-                             .withColumn("uses", sum(F.col(c) for c in columns)), "vocabulary")
-    sizes = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), *(F.count_if(F.col("language") == k).alias(f"texts_{k}") for k in range(LANGUAGES + 1))).first()
-    totals = vocabulary.agg(*(x.alias(f"{c}_{name}") for c in ["uses", *columns] for name, x in
-                              (("sum", F.sum(c)), ("distinct", F.count_if(F.col(c) > 0)), ("once", F.count_if(F.col(c) == 1)), ("twice", F.count_if(F.col(c) == 2))))).first()
-    everything, *languages = (Counts(*(totals[f"{c}_{name}"] or 0 for name in ("sum", "distinct", "once", "twice"))) for c in ["uses", *columns])
-    trained = [sizes[f"texts_{k}"] for k in range(LANGUAGES + 1)]
-    ends = sum(trained)
-    shares = [(n + 0.01) / (ends + 0.01 * len(trained)) for n in trained]
-
-    scored = vocabulary.select("word_hash", "word", *columns).mapInArrow(_score_words(learn(vocabulary), everything, languages), "word_hash long, uses long, scores array<float>")
+                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    vocabulary = materialize(texts.select("text", "held_out").mapInArrow(_count_words, "word_hash long, uses long, word binary")
+                             .groupBy("word_hash").agg(F.sum("uses").alias("uses"), F.first("word").alias("word")), "vocabulary")
+    sizes = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count_if(~F.col("held_out")).alias("ends")).first()
+    total, distinct, once, twice = (x or 0 for x in vocabulary.agg(F.sum("uses"), *(F.count_if(x) for x in (F.col("uses") > 0, F.col("uses") == 1, F.col("uses") == 2))).first())
+    score_words = _score_words(learn(vocabulary), total, distinct, _discount(once, twice))
+    # All bounded by their shares, whatever the size of the corpus.
+    is_common = F.col("uses") >= max(COMMON_SHARE * total, 1)
+    common = vocabulary.where(is_common).select("word_hash", "uses").toPandas()
+    endings = (vocabulary.where(~is_common).groupBy(F.substring("word", -2, 2).alias("ending")).agg(F.sum("uses").alias("uses"))
+               .where(F.col("uses") >= max(ENDING_SHARE * total, 1)).collect())
+    shares = {bytes(r["ending"]): r["uses"] / total for r in endings}
+    others = 1 - common.uses.sum() / max(total, 1) - sum(shares.values())
+    known = WordSymbols(common.word_hash.to_numpy(np.int64).view(np.uint64), shares, max(others, 1 / (total + 1)))
+
+    answers = (vocabulary.select("word_hash", "uses", "word").mapInArrow(score_words, "hash long, uses long, p float").withColumn("back_off", F.lit(None).cast("float"))
+               .unionByName(word_contexts(texts.where("not held_out"), known), allowMissingColumns=True))
     blocks = max(1, -(-(sizes["bytes"] or 0) // BLOCK_BYTES))
-    blocked = texts.select("doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("long").alias("block"))
-    wanted = blocked.groupBy("block").applyInArrow(_block_words, "block long, word_hash long")
-    known = wanted.join(scored, "word_hash").select("block", "word_hash", "uses", "scores")
-    score = _score_block(everything.uses + ends, everything.distinct + (ends > 0), ends, shares)
-    return (blocked.groupBy("block").cogroup(known.groupBy("block"))
+    blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("long"))
+    wanted = blocked.groupBy("block").applyInArrow(_wanted(known), "block long, hash long")
+    found = wanted.join(answers, "hash").select("block", "hash", "uses", "p", "back_off")
+    score = _score_block(known, total + sizes["ends"], distinct + (sizes["ends"] > 0), sizes["ends"])
+    return (blocked.groupBy("block").cogroup(found.groupBy("block"))
             .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 

@@ -25,11 +25,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deliveryaudit.llm.tables import documents, materialize
-from deliveryaudit.llm.words import Words, mix, slices
+from deliveryaudit.llm.words import Words, slices
 
 DEPTH = 7
 # Words whose contexts a task sums up before it sends them on.
@@ -66,14 +66,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "word": pa.array([raw[a:b].lower() for a, b in zip(words.start[place], words.end[place])], pa.binary())})
 
 
-def _hash_stretches(codes: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` symbols before each position."""
-    out = np.full(len(end), length + 1, np.uint64)
-    for k in range(length, 0, -1):
-        out = mix(out ^ (codes[end - k].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+def _stretches(codes: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` bytes before each position as one number, the nearest one lowest."""
+    out = np.zeros(len(end), np.uint64)
+    for k in range(length):
+        out |= codes[end - k - 1].astype(np.uint64) << np.uint64(8 * k)
     return out
 
 
+def _with_next(context: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return context << np.uint64(8) | codes.astype(np.uint64)
+
+
 def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All words in a row, each between marks: symbols, positions to predict, symbols since the word's mark, and the word of each position."""
     texts = [x.as_py() for x in column]
@@ -105,11 +109,10 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             here, weight = at[deep], uses[deep]
             if not len(here):
                 continue
-            context = _hash_stretches(codes, here, length)
-            shorter = _hash_stretches(codes, here, length - 1) if length else context
-            _, first, code = np.unique(mix(context ^ codes[here].astype(np.uint64)), return_index=True, return_inverse=True)
+            context = _stretches(codes, here, length)
+            _, first, code = np.unique(_with_next(context, codes[here]), return_index=True, return_inverse=True)
             yield pa.record_batch({
-                "depth": pa.array(np.full(len(first), length, np.int32)), "context": pa.array(context[first].view(np.int64)), "shorter": pa.array(shorter[first].view(np.int64)),
+                "depth": pa.array(np.full(len(first), length, np.int32)), "context": pa.array(context[first].view(np.int64)),
                 "symbol": pa.array(codes[here[first]].astype(np.int32)), "uses": pa.array(np.bincount(code, weight).astype(np.int64))})
 
 
@@ -121,7 +124,7 @@ class SuffixTree:
         for depth in range(DEPTH + 1):
             rows = table[table.depth == depth]
             context = rows.context.to_numpy(np.int64).view(np.uint64)
-            pair = mix(context ^ rows.symbol.to_numpy(np.uint64))
+            pair = _with_next(context, rows.symbol.to_numpy(np.int64))
             total = rows.total.to_numpy(float)
             states, first = np.unique(context, return_index=True)
             order = np.argsort(pair)
@@ -136,11 +139,11 @@ class SuffixTree:
             alive = alive[since[alive] >= depth]
             if not len(states) or not len(alive):
                 continue
-            context = _hash_stretches(codes, at[alive], depth)
+            context = _stretches(codes, at[alive], depth)
             k = np.minimum(np.searchsorted(states, context), len(states) - 1)
             kept = states[k] == context
             here = alive[kept]
-            pair = mix(context[kept] ^ codes[at[here]].astype(np.uint64))
+            pair = _with_next(context[kept], codes[at[here]])
             j = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
             p[here] = np.where(pairs[j] == pair, seen[j], 0) + back_off[k[kept]] * p[here]
         return np.bincount(word, np.log10(p), minlength=len(column))
@@ -148,14 +151,15 @@ class SuffixTree:
 
 def learn(vocabulary: DataFrame) -> SuffixTree:
     """Build the tree from the distinct words (``word``) with ``uses`` in training."""
-    counted = materialize(vocabulary.where("uses > 0").select("word", F.lit(1).cast("long").alias("uses")).mapInArrow(_count_contexts, "depth int, context long, shorter long, symbol int, uses long")
-                          .groupBy("depth", "context", "shorter", "symbol").agg(F.sum("uses").alias("uses")), "context-counts")
+    counted = materialize(vocabulary.where("uses > 0").select("word", F.lit(1).cast("long").alias("uses")).mapInArrow(_count_contexts, "depth int, context long, symbol int, uses long")
+                          .groupBy("depth", "context", "symbol").agg(F.sum("uses").alias("uses")), "context-counts")
     positions = counted.where("depth = 0").agg(F.sum("uses")).first()[0] or 0
     totals = counted.groupBy("depth", "context").agg(F.sum("uses").alias("total")).where(F.col("total") >= LEAST_SHARE * positions)
     common = materialize(counted.join(totals, ["depth", "context"]), "common-contexts")
     above = common.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("shorter"), "symbol", (F.col("uses") / F.col("total")).alias("p_shorter"))
     gain = F.sum(F.col("uses") * F.log(F.col("uses") / F.col("total") / F.col("p_shorter")))
-    diverging = common.join(above, ["depth", "shorter", "symbol"]).groupBy("depth", "context").agg(gain.alias("gain")).where(F.col("gain") >= LEAST_GAIN * positions)
+    shorter = F.expr("context & (shiftleft(1L, 8 * (depth - 1)) - 1)")
+    diverging = common.where("depth > 0").withColumn("shorter", shorter).join(above, ["depth", "shorter", "symbol"]).groupBy("depth", "context").agg(gain.alias("gain")).where(F.col("gain") >= LEAST_GAIN * positions)
     kept = common.where("depth = 0").unionByName(common.join(diverging.select("depth", "context"), ["depth", "context"], "left_semi"))
     # Bounded by the shares above, whatever the size of the corpus.
     return SuffixTree(kept.select("depth", "context", "symbol", "uses", "total").toPandas())
@@ -240,20 +244,22 @@ def word_contexts(texts: DataFrame, known: WordSymbols) -> DataFrame:
                           .groupBy("context", "symbol").agg(F.sum("uses").alias("uses")), "word-contexts")
     rare = counted.where("context > 0").agg(F.count_if(F.col("uses") == 1), F.count_if(F.col("uses") == 2)).first()
     discount = _discount(*rare)
-    totals = counted.groupBy("context").agg(F.sum("uses").alias("total"), F.count(F.lit(1)).alias("symbols")).where(F.col("total") >= LEAST_USES)
+    # A context has at most one row for each symbol, so no group is large.
+    context = Window.partitionBy("context")
+    shares = materialize(counted.withColumn("total", F.sum("uses").over(context)).withColumn("symbols", F.count(F.lit(1)).over(context))
+                         .where(F.col("total") >= LEAST_USES), "shares-in-word-contexts")
     shorter = F.lit(0).cast("long")
     for length in range(2, WORDS_BEFORE + 1):
         shorter = F.when(F.col("context") >= 1 << 16 * (length - 1), F.col("context").bitwiseAND(F.lit((1 << 16 * (length - 1)) - 1))).otherwise(shorter)
-    shares = counted.join(totals, "context").withColumn("share", F.col("uses") / F.col("total"))
-    above = shares.select(F.col("context").alias("shorter"), "symbol", F.col("share").alias("share_above"))
+    share = F.col("uses") / F.col("total")
+    above = shares.where(F.col("context") < 1 << 16 * (WORDS_BEFORE - 1)).select(F.col("context").alias("shorter"), "symbol", share.alias("share_above"))
     kept = materialize(shares.where("context > 0").withColumn("shorter", shorter).join(above, ["shorter", "symbol"])
-                       .groupBy("context", "total", "symbols").agg(F.sum(F.col("uses") * F.log(F.col("share") / F.col("share_above"))).alias("gain"))
-                       .where(F.col("gain") >= LEAST_GAIN_A_SYMBOL * F.col("symbols")), "kept-word-contexts")
+                       .select("context", "symbol", "uses", "total", "symbols", (F.col("uses") * F.log(share / F.col("share_above"))).alias("gain"))
+                       .withColumn("gain", F.sum("gain").over(context)).where(F.col("gain") >= LEAST_GAIN_A_SYMBOL * F.col("symbols")), "kept-word-contexts")
     followed = F.shiftleft("context", 16).bitwiseOR(F.col("symbol").cast("long"))
     nothing = F.lit(None).cast("float")
-    return (counted.join(kept.select("context", "total"), "context")
-            .select(followed.alias("hash"), ((F.col("uses") - discount) / F.col("total")).cast("float").alias("p"), nothing.alias("back_off"))
-            .union(kept.select("context", nothing, (discount * F.col("symbols") / F.col("total")).cast("float"))))
+    return (kept.select(followed.alias("hash"), ((F.col("uses") - discount) / F.col("total")).cast("float").alias("p"), nothing.alias("back_off"))
+            .union(kept.select("context", "total", "symbols").distinct().select("context", nothing, (discount * F.col("symbols") / F.col("total")).cast("float"))))
 
 
 def _score_words(tree: SuffixTree, total: int, distinct: int, discount: float):

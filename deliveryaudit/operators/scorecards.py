@@ -5,7 +5,7 @@ predicate. Written directly as 26 ``count(DISTINCT ...)`` the optimizer would
 copy every row once per distinct expression. Instead each row is emitted as
 one waypoint item, one order item and (for confirmed fake fails) one parcel
 item; a first aggregation reduces items to one per (group, kind, id) with the
-max of each predicate, a second sums them per group. Both aggregations combine
+predicates that any of its rows meets, a second counts them per group. Both aggregations combine
 map-side, so a hot hub or driver never lands whole in one task.
 """
 
@@ -95,37 +95,39 @@ def _complete_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 WAYPOINT, ORDER, PARCEL = 0, 1, 2
 
 
+def _met(measures: list[tuple[str, Column]]) -> Column:
+    """The predicates that hold, as one number with a bit for each: much shorter to shuffle than a column for each."""
+    bits = F.lit(0)
+    for i, (_, p) in enumerate(measures):
+        bits = bits.bitwiseOR(F.when(p, F.lit(1 << i)).otherwise(F.lit(0)))
+    return bits
+
+
+def _is_met(i: int) -> Column:
+    return F.col("met").bitwiseAND(F.lit(1 << i)) != 0
+
+
 def scorecard(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Full scorecard (17 waypoint and 9 order counts plus two lists) per group."""
     group = list(group)
     w_meas, o_meas = attempt_measures(), order_measures()
-    width = max(len(w_meas), len(o_meas))
     ff_slot = [n for n, _ in w_meas].index("total_fake_fail_attempt")
-
-    def slots(preds):
-        cols = [p.cast("int") for _, p in preds] + [F.lit(0)] * (width - len(preds))
-        return [c.alias(f"p{i}") for i, c in enumerate(cols)]
-
     items = F.array(
         F.struct(F.lit(WAYPOINT).alias("k"), F.col("waypoint_id").alias("id"),
-                 F.lit(None).cast("string").alias("tid"), *slots(w_meas)),
+                 F.lit(None).cast("string").alias("tid"), _met(w_meas).alias("met")),
         F.struct(F.lit(ORDER).alias("k"), F.col("order_id").alias("id"),
-                 F.lit(None).cast("string").alias("tid"), *slots(o_meas)),
+                 F.lit(None).cast("string").alias("tid"), _met(o_meas).alias("met")),
         F.struct(F.lit(PARCEL).alias("k"), F.lit(None).cast("long").alias("id"),
-                 F.when(_one("final_result"), F.col("tracking_id")).alias("tid"), *slots([])),
+                 F.when(_one("final_result"), F.col("tracking_id")).alias("tid"), F.lit(0).alias("met")),
     )
     items = F.filter(items, lambda x: (x["k"] != PARCEL) | x["tid"].isNotNull())
     exploded = _complete_groups(rows, group).select(*group, F.inline(items))
-    per_item = exploded.groupBy(*group, "k", "id", "tid").agg(
-        *[F.max(f"p{i}").alias(f"p{i}") for i in range(width)])
+    per_item = exploded.groupBy(*group, "k", "id", "tid").agg(F.bit_or("met").alias("met"))
     k = F.col("k")
     return per_item.groupBy(*group).agg(
-        *[F.coalesce(F.sum(F.when(k == WAYPOINT, F.col(f"p{i}"))), F.lit(0)).alias(name)
-          for i, (name, _) in enumerate(w_meas)],
-        *[F.coalesce(F.sum(F.when(k == ORDER, F.col(f"p{i}"))), F.lit(0)).alias(name)
-          for i, (name, _) in enumerate(o_meas)],
-        F.sort_array(F.collect_list(
-            F.when((k == WAYPOINT) & (F.col(f"p{ff_slot}") == 1), F.col("id")))).alias(ATTEMPT_LIST),
+        *[F.count_if((k == WAYPOINT) & _is_met(i)).alias(name) for i, (name, _) in enumerate(w_meas)],
+        *[F.count_if((k == ORDER) & _is_met(i)).alias(name) for i, (name, _) in enumerate(o_meas)],
+        F.sort_array(F.collect_list(F.when((k == WAYPOINT) & _is_met(ff_slot), F.col("id")))).alias(ATTEMPT_LIST),
         F.sort_array(F.collect_list(F.when(k == PARCEL, F.col("tid")))).alias(TRACKING_LIST),
     )
 
@@ -147,9 +149,8 @@ def reason_scorecard(rows: DataFrame) -> DataFrame:
     group = list(REASON_GROUP)
     meas = reason_measures()
     per_wp = _complete_groups(rows, group).groupBy(*group, "waypoint_id").agg(
-        *[F.max(p.cast("int")).alias(f"p{i}") for i, (_, p) in enumerate(meas)])
-    return per_wp.groupBy(*group).agg(
-        *[F.sum(f"p{i}").alias(name) for i, (name, _) in enumerate(meas)])
+        F.bit_or(_met(meas)).alias("met"))
+    return per_wp.groupBy(*group).agg(*[F.count_if(_is_met(i)).alias(name) for i, (name, _) in enumerate(meas)])
 
 
 def channel_ff_counts(cleaned: DataFrame) -> DataFrame:

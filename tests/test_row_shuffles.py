@@ -1,4 +1,4 @@
-"""Wide rows are shuffled once at most."""
+"""Wide rows are shuffled once at most, and scorecards shuffle short items."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deliveryaudit.operators import cleaning, exemptions
 from deliveryaudit.operators.exemptions import SideTables, adjudicate
+from deliveryaudit.operators.scorecards import driver_scorecard
 from deliveryaudit.sources.tables import AuditTables
 
 
@@ -48,3 +49,10 @@ def test_flags_of_many_waypoints_leave_the_rows_by_parcel(spark, sf001, monkeypa
         assert _bag(got) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_scorecard_shuffles_one_number_for_all_measures(spark, sf001):
+    t = AuditTables(spark, sf001)
+    rows = adjudicate(cleaning.clean_attempts(cleaning.land_exports(t.attempt_rows))[0], SideTables.from_tables(t))
+    plan = driver_scorecard(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_bit_or(met" in plan and "partial_max(p0" not in plan

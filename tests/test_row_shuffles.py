@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from deliveryaudit import catalog
 from deliveryaudit.operators import cleaning, exemptions
 from deliveryaudit.operators.exemptions import SideTables, adjudicate
-from deliveryaudit.operators.scorecards import driver_scorecard
+from deliveryaudit.operators.scorecards import driver_scorecard, hub_scorecard, reason_scorecard
+from deliveryaudit.session import materialize
 from deliveryaudit.sources.tables import AuditTables
 
 
@@ -15,6 +17,10 @@ def _bag(df):
     return sorted(map(repr, df.collect()))
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 LINES = "export_id long, order_id long, waypoint_id long, waypoint_photo_id long, row_no long"
 
 
@@ -56,3 +62,10 @@ def test_a_scorecard_shuffles_one_number_for_all_measures(spark, sf001):
     rows = adjudicate(cleaning.clean_attempts(cleaning.land_exports(t.attempt_rows))[0], SideTables.from_tables(t))
     plan = driver_scorecard(rows)._jdf.queryExecution().executedPlan().toString()
     assert "partial_bit_or(met" in plan and "partial_max(p0" not in plan
+
+
+@pytest.mark.parametrize("card", [driver_scorecard, hub_scorecard, reason_scorecard])
+def test_a_scorecard_moves_each_row_once(spark, sf001, card):
+    t = AuditTables(spark, sf001)
+    rows = materialize(adjudicate(cleaning.clean_attempts(cleaning.land_exports(t.attempt_rows))[0], SideTables.from_tables(t)), "rows")
+    assert _plan(card(rows)).count("Exchange") == 1

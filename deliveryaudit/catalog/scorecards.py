@@ -5,6 +5,7 @@ from __future__ import annotations
 from ..operators import scorecards, volume
 from ..plans import report
 from .common import (
+    adjudicated_plan,
     adjudicated_rows,
     adjudicated_stage_sql,
     cleaned_rows,
@@ -16,12 +17,12 @@ from .common import (
 
 def driver_scorecard(spark, tables_dir):
     """Per driver and day: breaches, fake fails, disputes, exemptions and reviews."""
-    return scorecards.driver_scorecard(adjudicated_rows(tables_of(spark, tables_dir)))
+    return scorecards.driver_scorecard(adjudicated_plan(tables_of(spark, tables_dir)))
 
 
 def hub_scorecard(spark, tables_dir):
     """Per hub and parcel first-attempt day: the scorecard measures."""
-    return scorecards.hub_scorecard(adjudicated_rows(tables_of(spark, tables_dir)))
+    return scorecards.hub_scorecard(adjudicated_plan(tables_of(spark, tables_dir)))
 
 
 def channel_scorecard(spark, tables_dir):
@@ -46,7 +47,7 @@ def channel_ff_counts(spark, tables_dir):
 
 def hub_scorecard_approx(spark, tables_dir):
     """Approximate hub-day dashboard from mergeable distinct-count sketches."""
-    return scorecards.hub_scorecard_approx(adjudicated_rows(tables_of(spark, tables_dir)))
+    return scorecards.hub_scorecard_approx(adjudicated_plan(tables_of(spark, tables_dir)))
 
 
 def driver_ff_index(spark, tables_dir):

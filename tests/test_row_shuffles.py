@@ -69,3 +69,9 @@ def test_a_scorecard_moves_each_row_once(spark, sf001, card):
     t = AuditTables(spark, sf001)
     rows = materialize(adjudicate(cleaning.clean_attempts(cleaning.land_exports(t.attempt_rows))[0], SideTables.from_tables(t)), "rows")
     assert _plan(card(rows)).count("Exchange") == 1
+
+
+def test_a_job_that_reads_verdicts_once_moves_only_the_columns_it_needs(spark, sf001):
+    plan = _plan(catalog.hub_scorecard(spark, sf001))
+    assert "final_result" in plan and "attempt_rows.parquet" in plan
+    assert "fail_pod_reason" not in plan and "link_to_search_callee" not in plan

@@ -27,7 +27,7 @@ def hub_scorecard(spark, tables_dir):
 
 def channel_scorecard(spark, tables_dir):
     """Per hub, first-attempt day and sales channel: the scorecard measures."""
-    return scorecards.channel_scorecard(adjudicated_rows(tables_of(spark, tables_dir)))
+    return scorecards.channel_scorecard(adjudicated_plan(tables_of(spark, tables_dir)))
 
 
 def reason_scorecard(spark, tables_dir):

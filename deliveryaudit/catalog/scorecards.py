@@ -53,7 +53,7 @@ def hub_scorecard_approx(spark, tables_dir):
 def driver_ff_index(spark, tables_dir):
     """Driver scorecard with the hub's reached volume, hub attributes and fake-fail shares."""
     t = tables_of(spark, tables_dir)
-    return report.driver_ff_index(adjudicated_rows(t), t.hub_volume, t.hubs)
+    return report.driver_ff_index(adjudicated_plan(t), t.hub_volume, t.hubs)
 
 
 def hub_ff_index(spark, tables_dir):

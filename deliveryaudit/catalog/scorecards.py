@@ -59,13 +59,13 @@ def driver_ff_index(spark, tables_dir):
 def hub_ff_index(spark, tables_dir):
     """Hub scorecard with reached volume, hub attributes and fake-fail shares."""
     t = tables_of(spark, tables_dir)
-    return report.hub_ff_index(adjudicated_rows(t), t.hub_volume, t.hubs)
+    return report.hub_ff_index(adjudicated_plan(t), t.hub_volume, t.hubs)
 
 
 def hub_ff_trend(spark, tables_dir):
     """Per hub and week: confirmed fake-fail share of the reached volume and its change."""
     t = tables_of(spark, tables_dir)
-    return volume.hub_ff_trend(adjudicated_rows(t), volume.upsert_hub_volume(t.hub_volume))
+    return volume.hub_ff_trend(adjudicated_plan(t), volume.upsert_hub_volume(t.hub_volume))
 
 
 def reattempts_after_fake_fail(spark, tables_dir):

@@ -37,7 +37,7 @@ def reason_scorecard(spark, tables_dir):
 
 def driver_dispute_outcomes(spark, tables_dir):
     """Per driver and attempt month: disputed waypoints, accepted corrections and their share."""
-    return scorecards.driver_dispute_outcomes(adjudicated_rows(tables_of(spark, tables_dir)))
+    return scorecards.driver_dispute_outcomes(adjudicated_plan(tables_of(spark, tables_dir)))
 
 
 def channel_ff_counts(spark, tables_dir):

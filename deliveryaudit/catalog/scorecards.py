@@ -32,7 +32,7 @@ def channel_scorecard(spark, tables_dir):
 
 def reason_scorecard(spark, tables_dir):
     """Per day, region, hub, driver type, verdict and raw reason: the reason measures."""
-    return scorecards.reason_scorecard(adjudicated_rows(tables_of(spark, tables_dir)))
+    return scorecards.reason_scorecard(adjudicated_plan(tables_of(spark, tables_dir)))
 
 
 def driver_dispute_outcomes(spark, tables_dir):
@@ -70,7 +70,8 @@ def hub_ff_trend(spark, tables_dir):
 
 def reattempts_after_fake_fail(spark, tables_dir):
     """Per hub and month: parcels attempted again after a confirmed fake fail, and how long they waited."""
-    return scorecards.reattempts_after_fake_fail(adjudicated_rows(tables_of(spark, tables_dir)))
+    columns = ("hub_id", "attempt_date", "waypoint_id", "tracking_id", "attempt_datetime", "final_result")
+    return scorecards.reattempts_after_fake_fail(adjudicated_rows(tables_of(spark, tables_dir), columns=columns))
 
 
 # ------------------------------------------------------------ reference SQL

@@ -15,7 +15,7 @@ from .common import (
     SPLIT_FROM,
     SPLIT_TO,
     STORE_COLUMNS_SQL,
-    adjudicated_rows,
+    adjudicated_plan,
     adjudicated_stage_sql,
     cleaned_stage_sql,
     store_rows,
@@ -106,12 +106,12 @@ def first_attempt_date(spark, tables_dir):
 
 def review_candidates(spark, tables_dir):
     """Undecided attempts of drivers not known to be full-time, as the review model scores them."""
-    return model.review_candidates(adjudicated_rows(tables_of(spark, tables_dir)))
+    return model.review_candidates(adjudicated_plan(tables_of(spark, tables_dir)))
 
 
 def training_rows(spark, tables_dir):
     """Decided attempts with the confirmed fake-fail label, as the review model learns from them."""
-    return model.training_rows(adjudicated_rows(tables_of(spark, tables_dir)))
+    return model.training_rows(adjudicated_plan(tables_of(spark, tables_dir)))
 
 
 # ------------------------------------------------------------ reference SQL

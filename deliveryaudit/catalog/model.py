@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from ..operators import model
 from ..plans import review, training
 from ..schema import ROW_KEY
 from ..session import materialize, work_dir
+from ..sources.tables import AuditTables
 from .common import (
     SAMPLE_SEED,
     SAMPLING_FROM,
     SAMPLING_TO,
     TRAINING_FROM,
     TRAINING_TO,
+    adjudicated_plan,
     adjudicated_rows,
     adjudicated_stage_sql,
     built,
@@ -19,6 +23,11 @@ from .common import (
 )
 
 
+def decided_rows(t: AuditTables) -> DataFrame:
+    """Adjudicated rows of the training range, with the columns that training reads."""
+    return adjudicated_rows(t, TRAINING_FROM, TRAINING_TO, (*model.TRAINING_COLUMNS, "result"))
+
+
 def trained_model(spark, tables_dir) -> training.TrainedModel:
     """The review model trained on the training range, trained once for each job.
 
@@ -27,12 +36,12 @@ def trained_model(spark, tables_dir) -> training.TrainedModel:
     """
     t = tables_of(spark, tables_dir)
     return built(t, "review_model", lambda: training.train_review_model(
-                     spark, adjudicated_rows(t, TRAINING_FROM, TRAINING_TO), work_dir(spark, "review_model")))
+                     spark, decided_rows(t), work_dir(spark, "review_model")))
 
 
 def training_features(spark, tables_dir):
     t = tables_of(spark, tables_dir)
-    rows = model.training_rows(adjudicated_rows(t, TRAINING_FROM, TRAINING_TO))
+    rows = model.training_rows(decided_rows(t))
     vocab_df = model.fit_vocabulary(rows)
     return rows, vocab_df, model.collect_vocabulary(vocab_df)
 
@@ -50,7 +59,7 @@ def build_features(spark, tables_dir):
 
 def train_holdout_split(spark, tables_dir):
     """Training rows with the first 500,000 in time order flagged for fitting."""
-    rows = model.training_rows(adjudicated_rows(tables_of(spark, tables_dir), TRAINING_FROM, TRAINING_TO))
+    rows = model.training_rows(decided_rows(tables_of(spark, tables_dir)))
     flagged = training.split_training_rows(rows)
     return flagged.select(*ROW_KEY, "attempt_datetime", "in_training")
 
@@ -75,7 +84,7 @@ def evaluate_model(spark, tables_dir):
 
 def review_model_quality(spark, tables_dir, out_dir=None):
     """Accuracy, precision, recall and AUC of a model trained on 80% of all decided attempts, on the rest; the ROC curve goes to ``out_dir``."""
-    rows = model.training_rows(adjudicated_rows(tables_of(spark, tables_dir), TRAINING_FROM, TRAINING_TO))
+    rows = model.training_rows(decided_rows(tables_of(spark, tables_dir)))
     features = materialize(model.build_features(rows, model.collect_vocabulary(model.fit_vocabulary(rows))), "quality-features")
     return training.measure_review_model(spark, features, SAMPLE_SEED, out_dir or work_dir(spark, "review_model_quality"))
 
@@ -83,7 +92,7 @@ def review_model_quality(spark, tables_dir, out_dir=None):
 def score_candidates(spark, tables_dir):
     """Undecided attempts of the sampling range that the saved model flags."""
     trained = trained_model(spark, tables_dir)
-    adj = adjudicated_rows(tables_of(spark, tables_dir), SAMPLING_FROM, SAMPLING_TO)
+    adj = adjudicated_plan(tables_of(spark, tables_dir), SAMPLING_FROM, SAMPLING_TO)
     cands = model.review_candidates(adj)
     return review.score_rows(spark, cands, trained.model_dir).select(
         "export_id", "order_id", "waypoint_id", "waypoint_photo_id", "reason", "hub_id", "region",

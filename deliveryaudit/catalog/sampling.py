@@ -11,6 +11,7 @@ from .common import (
     SAMPLE_SEED,
     SAMPLING_FROM,
     SAMPLING_TO,
+    adjudicated_plan,
     adjudicated_rows,
     adjudicated_stage_sql,
     tables_of,
@@ -26,7 +27,7 @@ def driver_fail_rate(spark, tables_dir):
 def review_yield(spark, tables_dir):
     """Per driver risk tier: share of attempts reviewed and of reviews that found an unqualified photo."""
     t = tables_of(spark, tables_dir)
-    return sampling.review_yield(adjudicated_rows(t), sampling.driver_fail_rate(t.route_stats))
+    return sampling.review_yield(adjudicated_plan(t), sampling.driver_fail_rate(t.route_stats))
 
 
 def risky_candidates(spark, tables_dir) -> DataFrame:
@@ -57,7 +58,7 @@ def review_sample(spark, tables_dir):
     """Draw the manual review sample of the sampling range and write it as CSV."""
     t = tables_of(spark, tables_dir)
     trained = trained_model(spark, tables_dir)
-    adj = adjudicated_rows(t, SAMPLING_FROM, SAMPLING_TO)
+    adj = adjudicated_plan(t, SAMPLING_FROM, SAMPLING_TO)
     return review.draw_review_sample(spark, adj, t.route_stats, trained.model_dir, SAMPLE_SEED,
                                      work_dir(spark, "review_sample"))
 

@@ -112,6 +112,6 @@ def sample_coverage(spark, tables_dir):
     """Per risk tier of the review sample: candidates, drawn rows, rows kept after the driver cap."""
     t = tables_of(spark, tables_dir)
     trained = trained_model(spark, tables_dir)
-    stages = review.draw_stages(spark, adjudicated_rows(t, SAMPLING_FROM, SAMPLING_TO), t.route_stats,
+    stages = review.draw_stages(spark, adjudicated_plan(t, SAMPLING_FROM, SAMPLING_TO), t.route_stats,
                                 trained.model_dir, SAMPLE_SEED, work_dir(spark, "sample_coverage"))
     return review.sample_coverage(*stages)

@@ -16,6 +16,7 @@ from .common import (
     REPORT_TO,
     SPLIT_FROM,
     SPLIT_TO,
+    adjudicated_plan,
     adjudicated_rows,
     adjudicated_stage_sql,
     cleaned_rows,
@@ -40,7 +41,7 @@ def audit_report(spark, tables_dir, out_dir: str | None = None):
 
 def write_daily_partitions(spark, tables_dir):
     """Write adjudicated rows of the split interval to a new daily table and read it back."""
-    adj = adjudicated_rows(tables_of(spark, tables_dir))
+    adj = adjudicated_plan(tables_of(spark, tables_dir))
     target = work_dir(spark, "attempts_by_day")
     store.write_daily_partitions(adj, target, SPLIT_FROM, SPLIT_TO)
     return store.read_daily_partitions(spark, target, adj.schema, ADJUDICATED_COLUMNS)

@@ -21,7 +21,7 @@ from .common import (
     adjudicated_stage_sql,
     cleaned_rows,
     cleaned_stage_sql,
-    store_rows,
+    landed_rows,
     tables_of,
     upserted_volume_sql,
 )
@@ -29,7 +29,7 @@ from .common import (
 
 def run_report(spark, tables_dir, out_dir: str | None = None) -> report.AuditReport:
     t = tables_of(spark, tables_dir)
-    return report.run_audit_report(spark, store_rows(t), SideTables.from_tables(t), t.hubs, t.hub_volume,
+    return report.run_audit_report(spark, landed_rows(t), SideTables.from_tables(t), t.hubs, t.hub_volume,
                                    out_dir or output_dir(spark, "audit_report"), REPORT_FROM, REPORT_TO,
                                    SPLIT_FROM, SPLIT_TO)
 
@@ -50,13 +50,14 @@ def write_daily_partitions(spark, tables_dir):
 def exported_scorecards(spark, tables_dir, dashboard: bool, out_dir: str | None) -> DataFrame:
     t = tables_of(spark, tables_dir)
     out = out_dir or output_dir(spark, "scorecard_exports")
-    adj = adjudicated_rows(t)
-    # Each scorecard is read for its label and again for its export.
+    adj = adjudicated_rows(t, columns=scorecards.SCORECARD_COLUMNS)
     cards = {
-        "driver": (materialize(report.driver_ff_index(adj, t.hub_volume, t.hubs), "driver-card"), "attempt_date"),
-        "hub": (materialize(report.hub_ff_index(adj, t.hub_volume, t.hubs), "hub-card"), "first_attempt_date"),
-        "reason": (materialize(scorecards.reason_scorecard(adj), "reason-card"), "attempt_date"),
+        "driver": (report.driver_ff_index(adj, t.hub_volume, t.hubs), "attempt_date"),
+        "hub": (report.hub_ff_index(adj, t.hub_volume, t.hubs), "first_attempt_date"),
+        "reason": (scorecards.reason_scorecard(adj), "attempt_date"),
     }
+    # Each scorecard is read for its label and again for its export. Lists that aren't exported aren't built.
+    cards = {name: (materialize(exports.without_lists(card) if dashboard else card, f"{name}-card"), day) for name, (card, day) in cards.items()}
     return exports.listing(spark, exports.export_scorecards(spark, cards, out, dashboard=dashboard))
 
 

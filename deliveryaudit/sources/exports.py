@@ -86,13 +86,17 @@ def listing(spark: SparkSession, written: list[Written]) -> DataFrame:
     return spark.createDataFrame([(w.output, w.period_label, w.rows) for w in written], LISTING_SCHEMA)
 
 
+def without_lists(card: DataFrame) -> DataFrame:
+    return card.drop(*LIST_COLUMNS)
+
+
 def export_scorecards(spark: SparkSession, cards: dict[str, tuple[DataFrame, str]], out_dir: str,
                       dashboard: bool = False) -> list[Written]:
     """Write each (scorecard, date column) as ``final_<name>``, or ``DB_final_<name>`` without lists."""
     written = []
     for name, (df, date_col) in cards.items():
         label, rows = label_and_rows(df, date_col)
-        out = df.drop(*[c for c in LIST_COLUMNS if c in df.columns]) if dashboard else df
+        out = without_lists(df) if dashboard else df
         prefix = "DB_final_" if dashboard else "final_"
         written.append(export_table(spark, out, out_dir, prefix + name, label, date_col, rows))
     return written

@@ -16,11 +16,13 @@ It learns from each distinct word once.
 
 Texts are only ever split into words. Each block of documents fetches the scores of
 its own distinct words and contexts, so common ones cost one row a block, not one a use.
+Blocks are scored in a few turns, and what a turn shuffled is removed before the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,11 @@ from pyspark.sql import functions as F
 
 from deliveryaudit.llm.tables import documents, materialize
 from deliveryaudit.llm.words import Words, slices
+from deliveryaudit.session import brief_shuffles
 
 DEPTH = 7
+# Longer contexts of letters are counted only behind a common one of this length.
+FIRST_DEPTH = 5
 # Words whose contexts a task sums up before it sends them on.
 WORDS_AT_ONCE = 150_000
 # Share of all positions a context needs: at most 50,000 contexts of each length.
@@ -41,6 +46,10 @@ LEAST_GAIN = 1e-6
 # Observations' worth of trust in the shorter context.
 SMOOTHING = 2.0
 BLOCK_BYTES = 8_000_000
+# Blocks are scored in so many turns, which bounds the disk that their shuffles take.
+TURNS = 3
+# A bitmap tells which contexts may be kept; it has this many bits at most, 16 MB.
+MOST_BITS = 1 << 27
 # Share of all words a common word makes up: at most 10,000 words.
 COMMON_SHARE = 1e-4
 # The same for the last two bytes of rare words: at most 1,000 endings. All others are one more.
@@ -99,21 +108,29 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of every context with its next symbol, summed up over many words."""
-    for table in _gathered(batches):
-        codes, at, since, word = _symbols(table.column(0))
-        uses = np.asarray(table.column(1))[word]
-        for length in range(DEPTH + 1):
-            deep = since >= length
-            here, weight = at[deep], uses[deep]
-            if not len(here):
-                continue
-            context = _stretches(codes, here, length)
-            _, first, code = np.unique(_with_next(context, codes[here]), return_index=True, return_inverse=True)
-            yield pa.record_batch({
-                "depth": pa.array(np.full(len(first), length, np.int32)), "context": pa.array(context[first].view(np.int64)),
-                "symbol": pa.array(codes[here[first]].astype(np.int32)), "uses": pa.array(np.bincount(code, weight).astype(np.int64))})
+def _count_contexts(lengths: range, behind: np.ndarray | None = None):
+    """Uses of every context with its next symbol in distinct words, summed up over many words.
+
+    With ``behind``, only where one of these contexts of FIRST_DEPTH symbols stands before the next symbol.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches):
+            codes, at, since, _ = _symbols(table.column(0))
+            if behind is not None:
+                deep = since >= FIRST_DEPTH
+                at, since = at[deep], since[deep]
+                common = _place(behind, _stretches(codes, at, FIRST_DEPTH)) >= 0
+                at, since = at[common], since[common]
+            for length in lengths:
+                here = at[since >= length]
+                if not len(here):
+                    continue
+                context = _stretches(codes, here, length)
+                _, first, uses = np.unique(_with_next(context, codes[here]), return_index=True, return_counts=True)
+                yield pa.record_batch({
+                    "depth": pa.array(np.full(len(first), length, np.int32)), "context": pa.array(context[first].view(np.int64)),
+                    "symbol": pa.array(codes[here[first]].astype(np.int32)), "uses": pa.array(uses.astype(np.int64))})
+    return run
 
 
 class SuffixTree:
@@ -151,11 +168,20 @@ class SuffixTree:
 
 def learn(vocabulary: DataFrame) -> SuffixTree:
     """Build the tree from the distinct words (``word``) with ``uses`` in training."""
-    counted = materialize(vocabulary.where("uses > 0").select("word", F.lit(1).cast("long").alias("uses")).mapInArrow(_count_contexts, "depth int, context long, symbol int, uses long")
-                          .groupBy("depth", "context", "symbol").agg(F.sum("uses").alias("uses")), "context-counts")
-    positions = counted.where("depth = 0").agg(F.sum("uses")).first()[0] or 0
-    totals = counted.groupBy("depth", "context").agg(F.sum("uses").alias("total")).where(F.col("total") >= LEAST_SHARE * positions)
-    common = materialize(counted.join(totals, ["depth", "context"]), "common-contexts")
+    def counted(lengths: range, behind: np.ndarray | None = None) -> DataFrame:
+        return materialize(vocabulary.where("uses > 0").select("word").mapInArrow(_count_contexts(lengths, behind), "depth int, context long, symbol int, uses long")
+                           .groupBy("depth", "context", "symbol").agg(F.sum("uses").alias("uses")), "context-counts")
+
+    def common_in(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("depth", "context").agg(F.sum("uses").alias("total")).where(F.col("total") >= LEAST_SHARE * positions)
+        return materialize(counts.join(totals, ["depth", "context"]), "common-contexts")
+
+    short = counted(range(FIRST_DEPTH + 1))
+    positions = short.where("depth = 0").agg(F.sum("uses")).first()[0] or 0
+    common = common_in(short)
+    # A context is at most as common as the shorter one in it.
+    behind = common.where(F.col("depth") == FIRST_DEPTH).select("context").distinct().toPandas().context.to_numpy(np.int64).view(np.uint64)
+    common = common.unionByName(common_in(counted(range(FIRST_DEPTH + 1, DEPTH + 1), np.sort(behind))))
     above = common.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("shorter"), "symbol", (F.col("uses") / F.col("total")).alias("p_shorter"))
     gain = F.sum(F.col("uses") * F.log(F.col("uses") / F.col("total") / F.col("p_shorter")))
     shorter = F.expr("context & (shiftleft(1L, 8 * (depth - 1)) - 1)")
@@ -195,12 +221,17 @@ class WordSymbols:
         """All texts in a row with an edge before, between and after them, and where each word stands."""
         place = np.arange(len(words)) + words.text_of_word() + 1
         symbols = np.full(len(words) + len(words.counts) + 1, EDGE, np.uint64)
-        last = words.raw[words.end - 1].astype(np.int64) + 256 * np.where(words.end - words.start > 1, words.raw[words.end - 2].astype(np.int64), 0)
+        symbol = _place(self.common, words.hash)
+        rare = np.flatnonzero(symbol < 0)
+        symbol += self.first_common
+        end = words.end[rare]
+        last = words.raw[end - 1].astype(np.int64) + 256 * np.where(end - words.start[rare] > 1, words.raw[end - 2].astype(np.int64), 0)
         for shift in (1, 256):
             byte = last // shift % 256
             last += np.where((byte >= 65) & (byte <= 90), 32 * shift, 0)
-        ending, common = _place(self.endings, last), _place(self.common, words.hash)
-        symbols[place] = np.where(common >= 0, common + self.first_common, np.where(ending >= 0, ending + FIRST_ENDING, OTHER))
+        ending = _place(self.endings, last)
+        symbol[rare] = np.where(ending >= 0, ending + FIRST_ENDING, OTHER)
+        symbols[place] = symbol
         return symbols, place
 
     def contexts(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -233,8 +264,26 @@ def _count_word_contexts(known: WordSymbols):
     return run
 
 
-def word_contexts(texts: DataFrame, known: WordSymbols) -> DataFrame:
-    """The kept contexts of words in ``text``, by ``hash``.
+class Bitmap:
+    """Tells of each context whether it may be kept: always right for kept ones, and seldom wrong for others as long as the bits suffice."""
+
+    def __init__(self, contexts: DataFrame):
+        # An odd number spreads contexts well.
+        self.size = min(MOST_BITS, 32 * contexts.count()) + 1
+        bit = F.col("context") % self.size + 1
+        parts = contexts.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+        self.bits = np.zeros((self.size // 32768 + 1, 4096), np.uint8)
+        for r in parts:
+            self.bits[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
+        self.bits = self.bits.ravel()
+
+    def may_have(self, contexts: np.ndarray) -> np.ndarray:
+        bit = contexts % np.uint64(self.size)
+        return (self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def word_contexts(texts: DataFrame, known: WordSymbols) -> tuple[DataFrame, Bitmap]:
+    """The kept contexts of words in ``text``, by ``hash``, and a bitmap of them.
 
     A row with ``p`` is a context and its next symbol: the symbol's share of uses
     less the discount. A row with ``back_off`` is a context alone: the share that
@@ -258,8 +307,9 @@ def word_contexts(texts: DataFrame, known: WordSymbols) -> DataFrame:
                        .withColumn("gain", F.sum("gain").over(context)).where(F.col("gain") >= LEAST_GAIN_A_SYMBOL * F.col("symbols")), "kept-word-contexts")
     followed = F.shiftleft("context", 16).bitwiseOR(F.col("symbol").cast("long"))
     nothing = F.lit(None).cast("float")
+    contexts = kept.select("context", "total", "symbols").distinct()
     return (kept.select(followed.alias("hash"), ((F.col("uses") - discount) / F.col("total")).cast("float").alias("p"), nothing.alias("back_off"))
-            .union(kept.select("context", "total", "symbols").distinct().select("context", nothing, (discount * F.col("symbols") / F.col("total")).cast("float"))))
+            .union(contexts.select("context", nothing, (discount * F.col("symbols") / F.col("total")).cast("float")))), Bitmap(contexts)
 
 
 def _score_words(tree: SuffixTree, total: int, distinct: int, discount: float):
@@ -274,13 +324,16 @@ def _score_words(tree: SuffixTree, total: int, distinct: int, discount: float):
     return run
 
 
-def _wanted(known: WordSymbols):
-    """What a block has to look up: its words, its contexts, and these with their next symbols."""
+def _wanted(known: WordSymbols, kept: Bitmap):
+    """What a block has to look up: its words, its contexts that may be kept, and these with their next symbols."""
     def run(table: pa.Table) -> pa.Table:
         words = Words(table["text"].combine_chunks(), lower=True)
         symbols, _ = known.of(words)
-        contexts = [x for at, context in known.contexts(symbols) if len(at) and context[0] for x in (np.unique(context), np.unique(_followed(context, symbols[at])))]
-        hashes = np.unique(np.concatenate([words.hash, *contexts]))
+        asked = [np.unique(words.hash)]
+        for at, context in known.contexts(symbols):
+            may = kept.may_have(context) & (context > 0)
+            asked += [np.unique(context[may]), np.unique(_followed(context[may], symbols[at[may]]))]
+        hashes = np.unique(np.concatenate(asked))
         return pa.table({"block": pa.array(np.full(len(hashes), table["block"][0].as_py(), np.int64)), "hash": pa.array(hashes.view(np.int64))})
     return run
 
@@ -288,21 +341,20 @@ def _wanted(known: WordSymbols):
 class _Found:
     """Values by hash."""
 
-    def __init__(self, table: pa.Table, value: str):
-        table = table.filter(pc.is_valid(table[value]))
+    def __init__(self, table: pa.Table, *values: str):
+        table = table.filter(pc.is_valid(table[values[0]]))
         hashes = np.asarray(table["hash"]).view(np.uint64)
         order = np.argsort(hashes)
-        self.hashes, self.values = hashes[order], np.asarray(table[value])[order].astype(float)
+        # The last value is for a hash that isn't there.
+        self.hashes, self.values = hashes[order], [np.append(np.asarray(table[value])[order].astype(float), 0) for value in values]
 
-    def get(self, hashes: np.ndarray) -> np.ndarray:
-        """The value of each hash, 0 for one that isn't there."""
-        if not len(self.hashes):
-            return np.zeros(len(hashes))
-        k = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[k] == hashes, self.values[k], 0)
+    def get(self, hashes: np.ndarray) -> list[np.ndarray]:
+        """The values of each hash, 0 for one that isn't there."""
+        k = _place(self.hashes, hashes)
+        return [x[k] for x in self.values]
 
 
-def _score_block(known: WordSymbols, tokens: int, distinct: int, ends: int):
+def _score_block(known: WordSymbols, kept: Bitmap, tokens: int, distinct: int, ends: int):
     """Sum up the scores of each text of a block from those of its words and contexts."""
     def base(count):
         return np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
@@ -313,8 +365,7 @@ def _score_block(known: WordSymbols, tokens: int, distinct: int, ends: int):
         words = Words(texts["text"].combine_chunks(), lower=True)
         of, n = words.text_of_word(), texts.num_rows
         is_word = pc.is_valid(found["uses"])
-        uses = _Found(found.filter(is_word), "uses").get(words.hash)
-        alone = _Found(found.filter(is_word), "p").get(words.hash)
+        uses, alone = _Found(found.filter(is_word), "uses", "p").get(words.hash)
         contexts = found.filter(pc.invert(is_word))
         seen, back_off = _Found(contexts, "p"), _Found(contexts, "back_off")
 
@@ -324,10 +375,11 @@ def _score_block(known: WordSymbols, tokens: int, distinct: int, ends: int):
         p = np.full(len(symbols), p_end)
         p[place] = (1 - p_end) * np.where(common, 10 ** alone, group)
         for at, context in known.contexts(symbols):
-            left = back_off.get(context)
-            kept = left > 0
-            at, context = at[kept], context[kept]
-            p[at] = seen.get(_followed(context, symbols[at])) + left[kept] * p[at]
+            may = kept.may_have(context)
+            at, context = at[may], context[may]
+            left, = back_off.get(context)
+            at, context, left = at[left > 0], context[left > 0], left[left > 0]
+            p[at] = seen.get(_followed(context, symbols[at]))[0] + left * p[at]
         score = np.log10(p)
         score[place] += np.where(common, 0, alone - np.log10(group))
         text_end = np.cumsum(words.counts + 1)
@@ -350,10 +402,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     empty table gives no rows, and without training texts every symbol is equally
     likely.
     """
+    with brief_shuffles(docs.sparkSession):
+        return _score_texts(docs, held_out)
+
+
+def _score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
     vocabulary = materialize(texts.select("text", "held_out").mapInArrow(_count_words, "word_hash long, uses long, word binary")
-                             .groupBy("word_hash").agg(F.sum("uses").alias("uses"), F.first("word").alias("word")), "vocabulary")
+                             .groupBy("word_hash", "word").agg(F.sum("uses").alias("uses")), "vocabulary")
     sizes = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count_if(~F.col("held_out")).alias("ends")).first()
     total, distinct, once, twice = (x or 0 for x in vocabulary.agg(F.sum("uses"), *(F.count_if(x) for x in (F.col("uses") > 0, F.col("uses") == 1, F.col("uses") == 2))).first())
     score_words = _score_words(learn(vocabulary), total, distinct, _discount(once, twice))
@@ -366,15 +423,19 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     others = 1 - common.uses.sum() / max(total, 1) - sum(shares.values())
     known = WordSymbols(common.word_hash.to_numpy(np.int64).view(np.uint64), shares, max(others, 1 / (total + 1)))
 
-    answers = (vocabulary.select("word_hash", "uses", "word").mapInArrow(score_words, "hash long, uses long, p float").withColumn("back_off", F.lit(None).cast("float"))
-               .unionByName(word_contexts(texts.where("not held_out"), known), allowMissingColumns=True))
+    contexts, kept = word_contexts(texts.where("not held_out"), known)
+    # One row for each hash: what follows a context can be a context itself.
+    answers = materialize(vocabulary.select("word_hash", "uses", "word").mapInArrow(score_words, "hash long, uses long, p float")
+                          .unionByName(contexts, allowMissingColumns=True).groupBy("hash").agg(*(F.max(x).alias(x) for x in ("uses", "p", "back_off"))), "answers")
     blocks = max(1, -(-(sizes["bytes"] or 0) // BLOCK_BYTES))
-    blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("long"))
-    wanted = blocked.groupBy("block").applyInArrow(_wanted(known), "block long, hash long")
-    found = wanted.join(answers, "hash").select("block", "hash", "uses", "p", "back_off")
-    score = _score_block(known, total + sizes["ends"], distinct + (sizes["ends"] > 0), sizes["ends"])
-    return (blocked.groupBy("block").cogroup(found.groupBy("block"))
-            .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    score = _score_block(known, kept, total + sizes["ends"], distinct + (sizes["ends"] > 0), sizes["ends"])
+    scored = []
+    for turn in range(min(TURNS, blocks)):
+        blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("long")).where(F.col("block") % TURNS == turn)
+        found = blocked.groupBy("block").applyInArrow(_wanted(known, kept), "block long, hash long").join(answers, "hash").select("block", "hash", "uses", "p", "back_off")
+        scored.append(materialize(blocked.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+            score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "text-scores"))
+    return reduce(DataFrame.union, scored)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from deliveryaudit.llm.suffix_tree import LEAST_GAIN_A_SYMBOL, LEAST_USES, WORDS_BEFORE, learn, score_texts
+from deliveryaudit.llm import suffix_tree
+from deliveryaudit.llm.suffix_tree import LEAST_GAIN_A_SYMBOL, LEAST_USES, WORDS_BEFORE, Bitmap, learn, score_texts
 
 END = "|"
 
@@ -90,3 +93,30 @@ def test_scores_equal_a_plain_tree_and_depend_on_word_order(spark):
 
 def test_texts_score_without_training(spark):
     assert all(math.isfinite(x) and x < 0 for x in _scores(spark, ["a b", "", "ß" * 300], 0))
+
+
+def _shuffle_files(spark) -> set[str]:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {x for x in files.mkString("\n").split("\n") if "shuffle_" in x}
+
+
+def test_blocks_score_alike_in_several_turns_and_leave_no_shuffle_files(spark, monkeypatch):
+    texts = _texts(4, 60)
+    at_once = _scores(spark, texts, 50)
+    monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 1000)
+    before = _shuffle_files(spark)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = score_texts(docs, F.col("doc_id") >= 50)
+    until = time.time() + 10  # Spark removes them in the background
+    while _shuffle_files(spark) - before and time.time() < until:
+        time.sleep(0.2)
+    assert not _shuffle_files(spark) - before
+    assert [r["score"] for r in sorted(scored.collect())] == pytest.approx(at_once, rel=1e-6)
+
+
+def test_bitmap_knows_every_context(spark):
+    kept = np.unique(np.random.default_rng(5).integers(1, 1 << 48, 3000))
+    bitmap = Bitmap(spark.createDataFrame([(int(x),) for x in kept], "context long"))
+    assert bitmap.may_have(kept.astype(np.uint64)).all()
+    assert bitmap.may_have((kept + 1).astype(np.uint64)).mean() < 0.1
+    assert not Bitmap(spark.createDataFrame([], "context long")).may_have(np.array([5, 7], np.uint64)).any()

@@ -31,14 +31,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deliveryaudit.llm.tables import documents, materialize
-from deliveryaudit.llm.words import Words, slices
+from deliveryaudit.llm.words import Words, slices, text_bytes
 from deliveryaudit.session import brief_shuffles
 
 DEPTH = 7
 # Longer contexts of letters are counted only behind a common one of this length.
 FIRST_DEPTH = 5
-# Words whose contexts a task sums up before it sends them on.
+# Distinct words that a task counts or scores at once.
 WORDS_AT_ONCE = 150_000
+# Texts whose words and contexts a task sums up before it sends them on, and those whose words are hashed at once.
+TEXT_BYTES = 16_000_000
+PIECE_BYTES = 250_000
 # Share of all positions a context needs: at most 50,000 contexts of each length.
 LEAST_SHARE = 2e-5
 # Information a context has to add, in nats a position of the whole corpus.
@@ -63,37 +66,89 @@ EDGE, OTHER, FIRST_ENDING = 1, 2, 3
 MARK = " "  # begins and ends a word; no word contains it
 
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Different values in order; sorting takes far less time than the hash table of ``np.unique`` where most values differ."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def _place(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands in ``values``, -1 for one that isn't there."""
+    return np.asarray(pc.fill_null(pc.index_in(pa.array(wanted), pa.array(values)), -1))
+
+
+class LowerWords:
+    """The words of a column of texts as in ``Words``, in lower case. Hashing them piece by piece takes little memory."""
+
+    def __init__(self, column: pa.Array):
+        self.raw, _ = text_bytes(column)
+        start, end, counts, hashes = [], [], [], []
+        at = 0
+        for piece in slices(pa.record_batch({"text": column}), size=PIECE_BYTES):
+            words = Words(piece.column(0), lower=True)
+            start.append(words.start + at)
+            end.append(words.end + at)
+            counts.append(words.counts)
+            hashes.append(words.hash)
+            at += len(words.raw)
+        none = [np.zeros(0, np.int64)]
+        self.start, self.end, self.counts = (np.concatenate(x or none) for x in (start, end, counts))
+        self.hash = np.concatenate(hashes or [np.zeros(0, np.uint64)])
+
+    def __len__(self) -> int:
+        return len(self.start)
+
+    def text_of_word(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    def spelled(self, which: np.ndarray) -> pa.Array:
+        """The bytes of some of the words."""
+        sizes = self.end[which] - self.start[which]
+        offsets = np.append(0, np.cumsum(sizes))
+        data = _LOWER[self.raw[np.arange(offsets[-1]) + np.repeat(self.start[which] - offsets[:-1], sizes)]]
+        return pa.Array.from_buffers(pa.large_binary(), len(which), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of each slice, in lower case, with their uses in training texts."""
     for batch in batches:
-        for part in slices(batch):
-            words = Words(part.column(0), lower=True)
-            hashes, place, code = np.unique(words.hash, return_index=True, return_inverse=True)
+        for part in slices(batch, size=TEXT_BYTES):
+            words = LowerWords(part.column(0))
+            coded = pa.array(words.hash).dictionary_encode()
+            code, hashes = np.asarray(coded.indices), np.asarray(coded.dictionary)
+            place = np.zeros(len(hashes), np.int64)
+            place[code] = np.arange(len(code))
             trains = ~np.asarray(part.column(1).cast(pa.int8())).astype(bool)[words.text_of_word()]
-            raw = words.raw.tobytes()
             yield pa.record_batch({"word_hash": pa.array(hashes.view(np.int64)), "uses": pa.array(np.bincount(code, trains, minlength=len(hashes)).astype(np.int64)),
-                                   "word": pa.array([raw[a:b].lower() for a, b in zip(words.start[place], words.end[place])], pa.binary())})
-
-
-def _stretches(codes: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` bytes before each position as one number, the nearest one lowest."""
-    out = np.zeros(len(end), np.uint64)
-    for k in range(length):
-        out |= codes[end - k - 1].astype(np.uint64) << np.uint64(8 * k)
-    return out
+                                   "word": words.spelled(place)})
+
+
+def _stretches(codes: np.ndarray, at: np.ndarray, since: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the positions with so many symbols of their word before them, and these as one number, the nearest one lowest."""
+    context = np.zeros(len(at), np.uint64)
+    for length in range(lengths.stop):
+        if length:
+            deep = since >= length
+            at, since = at[deep], since[deep]
+            context = context[deep] | codes[at - length].astype(np.uint64) << np.uint64(8 * (length - 1))
+        if length in lengths:
+            yield at, context
 
 
 def _with_next(context: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return context << np.uint64(8) | codes.astype(np.uint64)
 
 
-def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _symbols(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All words in a row, each between marks: symbols, positions to predict, symbols since the word's mark, and the word of each position."""
-    texts = [x.as_py() for x in column]
-    codes = np.frombuffer(MARK.encode() + b" ".join(texts) + MARK.encode(), np.uint8)
-    sizes = np.array([len(x) + 1 for x in texts], np.int64)
-    word = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(1, len(codes)) if texts else np.zeros(0, np.int64)
+    codes = np.frombuffer(MARK.encode() + b" ".join(column.to_pylist()) + MARK.encode(), np.uint8)
+    sizes = np.asarray(pc.binary_length(column), np.int64) + 1
+    word = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(1, len(codes)) if len(sizes) else np.zeros(0, np.int64)
     return codes, at, at - np.repeat(np.cumsum(sizes) - sizes, sizes), word
 
 
@@ -117,19 +172,14 @@ def _count_contexts(lengths: range, behind: np.ndarray | None = None):
         for table in _gathered(batches):
             codes, at, since, _ = _symbols(table.column(0))
             if behind is not None:
-                deep = since >= FIRST_DEPTH
-                at, since = at[deep], since[deep]
-                common = _place(behind, _stretches(codes, at, FIRST_DEPTH)) >= 0
-                at, since = at[common], since[common]
-            for length in lengths:
-                here = at[since >= length]
-                if not len(here):
-                    continue
-                context = _stretches(codes, here, length)
-                _, first, uses = np.unique(_with_next(context, codes[here]), return_index=True, return_counts=True)
+                (deep, context), = _stretches(codes, at, since, range(FIRST_DEPTH, FIRST_DEPTH + 1))
+                at = deep[_place(behind, context) >= 0]
+                since = since[at - 1]
+            for length, (here, context) in zip(lengths, _stretches(codes, at, since, lengths)):
+                pairs, uses = np.unique(_with_next(context, codes[here]), return_counts=True)
                 yield pa.record_batch({
-                    "depth": pa.array(np.full(len(first), length, np.int32)), "context": pa.array(context[first].view(np.int64)),
-                    "symbol": pa.array(codes[here[first]].astype(np.int32)), "uses": pa.array(uses.astype(np.int64))})
+                    "depth": pa.array(np.full(len(pairs), length, np.int32)), "context": pa.array((pairs >> np.uint64(8)).view(np.int64)),
+                    "symbol": pa.array((pairs & np.uint64(0xFF)).astype(np.int32)), "uses": pa.array(uses.astype(np.int64))})
     return run
 
 
@@ -144,25 +194,18 @@ class SuffixTree:
             pair = _with_next(context, rows.symbol.to_numpy(np.int64))
             total = rows.total.to_numpy(float)
             states, first = np.unique(context, return_index=True)
-            order = np.argsort(pair)
-            self.levels.append((states, SMOOTHING / (total[first] + SMOOTHING), pair[order], (rows.uses.to_numpy(float) / (total + SMOOTHING))[order]))
+            # The last value is for a pair that isn't there.
+            self.levels.append((states, SMOOTHING / (total[first] + SMOOTHING), pair, np.append(rows.uses.to_numpy(float) / (total + SMOOTHING), 0)))
 
-    def word_scores(self, column: pa.Array) -> np.ndarray:
+    def word_scores(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """log10 of the probability of each word, its end included."""
         codes, at, since, word = _symbols(column)
         p = np.full(len(at), 1 / 256)
-        alive = np.arange(len(at))
-        for depth, (states, back_off, pairs, seen) in enumerate(self.levels):
-            alive = alive[since[alive] >= depth]
-            if not len(states) or not len(alive):
-                continue
-            context = _stretches(codes, at[alive], depth)
-            k = np.minimum(np.searchsorted(states, context), len(states) - 1)
-            kept = states[k] == context
-            here = alive[kept]
-            pair = _with_next(context[kept], codes[at[here]])
-            j = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-            p[here] = np.where(pairs[j] == pair, seen[j], 0) + back_off[k[kept]] * p[here]
+        for (states, back_off, pairs, seen), (here, context) in zip(self.levels, _stretches(codes, at, since, range(DEPTH + 1))):
+            state = _place(states, context)
+            kept = state >= 0
+            here = here[kept]
+            p[here - 1] = seen[_place(pairs, _with_next(context[kept], codes[here]))] + back_off[state[kept]] * p[here - 1]
         return np.bincount(word, np.log10(p), minlength=len(column))
 
 
@@ -181,7 +224,7 @@ def learn(vocabulary: DataFrame) -> SuffixTree:
     common = common_in(short)
     # A context is at most as common as the shorter one in it.
     behind = common.where(F.col("depth") == FIRST_DEPTH).select("context").distinct().toPandas().context.to_numpy(np.int64).view(np.uint64)
-    common = common.unionByName(common_in(counted(range(FIRST_DEPTH + 1, DEPTH + 1), np.sort(behind))))
+    common = common.unionByName(common_in(counted(range(FIRST_DEPTH + 1, DEPTH + 1), behind)))
     above = common.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("shorter"), "symbol", (F.col("uses") / F.col("total")).alias("p_shorter"))
     gain = F.sum(F.col("uses") * F.log(F.col("uses") / F.col("total") / F.col("p_shorter")))
     shorter = F.expr("context & (shiftleft(1L, 8 * (depth - 1)) - 1)")
@@ -196,14 +239,6 @@ def _discount(once: int, twice: int) -> float:
     return (once + 0.5) / (once + 2 * twice + 1)
 
 
-def _place(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where each value stands, -1 for one that isn't there."""
-    if not len(sorted_values):
-        return np.full(len(values), -1)
-    k = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
-    return np.where(sorted_values[k] == values, k, -1)
-
-
 class WordSymbols:
     """The symbols of texts: common words by their hash, rare ones by their ending.
 
@@ -217,11 +252,11 @@ class WordSymbols:
         self.shares = np.array([0, 0, others, *(v for _, v in shares)])
         self.first_common = len(self.shares)
 
-    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, words: LowerWords) -> tuple[np.ndarray, np.ndarray]:
         """All texts in a row with an edge before, between and after them, and where each word stands."""
         place = np.arange(len(words)) + words.text_of_word() + 1
         symbols = np.full(len(words) + len(words.counts) + 1, EDGE, np.uint64)
-        symbol = _place(self.common, words.hash)
+        symbol = _place(self.common, words.hash).astype(np.int64)
         rare = np.flatnonzero(symbol < 0)
         symbol += self.first_common
         end = words.end[rare]
@@ -255,8 +290,8 @@ def _count_word_contexts(known: WordSymbols):
     """Uses of each context of words with its next symbol in the texts of a slice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                symbols, _ = known.of(Words(part.column(0), lower=True))
+            for part in slices(batch, size=TEXT_BYTES):
+                symbols, _ = known.of(LowerWords(part.column(0)))
                 for at, context in known.contexts(symbols):
                     pairs, uses = np.unique(_followed(context, symbols[at]), return_counts=True)
                     yield pa.record_batch({"context": pa.array((pairs >> np.uint64(16)).view(np.int64)), "symbol": pa.array((pairs & np.uint64(0xFFFF)).astype(np.int32)),
@@ -315,25 +350,25 @@ def word_contexts(texts: DataFrame, known: WordSymbols) -> tuple[DataFrame, Bitm
 def _score_words(tree: SuffixTree, total: int, distinct: int, discount: float):
     """Probability of each word without a context."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            uses = np.asarray(batch.column(1))
-            p = 10 ** tree.word_scores(batch.column(2))
+        for table in _gathered(batches):
+            uses = np.asarray(table.column(1))
+            p = 10 ** tree.word_scores(table.column(2))
             if total:
                 p = (np.maximum(uses - discount, 0) + discount * distinct * p) / total
-            yield pa.record_batch({"hash": batch.column(0), "uses": batch.column(1), "p": pa.array(np.log10(np.maximum(p, 1e-300)).astype(np.float32))})
+            yield from pa.table({"hash": table.column(0), "uses": table.column(1), "p": pa.array(np.log10(np.maximum(p, 1e-300)).astype(np.float32))}).to_batches()
     return run
 
 
 def _wanted(known: WordSymbols, kept: Bitmap):
     """What a block has to look up: its words, its contexts that may be kept, and these with their next symbols."""
     def run(table: pa.Table) -> pa.Table:
-        words = Words(table["text"].combine_chunks(), lower=True)
+        words = LowerWords(table["text"].combine_chunks())
         symbols, _ = known.of(words)
-        asked = [np.unique(words.hash)]
+        asked = [_distinct(words.hash)]
         for at, context in known.contexts(symbols):
             may = kept.may_have(context) & (context > 0)
-            asked += [np.unique(context[may]), np.unique(_followed(context[may], symbols[at[may]]))]
-        hashes = np.unique(np.concatenate(asked))
+            asked += [_distinct(context[may]), _distinct(_followed(context[may], symbols[at[may]]))]
+        hashes = _distinct(np.concatenate(asked))
         return pa.table({"block": pa.array(np.full(len(hashes), table["block"][0].as_py(), np.int64)), "hash": pa.array(hashes.view(np.int64))})
     return run
 
@@ -343,10 +378,9 @@ class _Found:
 
     def __init__(self, table: pa.Table, *values: str):
         table = table.filter(pc.is_valid(table[values[0]]))
-        hashes = np.asarray(table["hash"]).view(np.uint64)
-        order = np.argsort(hashes)
+        self.hashes = np.asarray(table["hash"]).view(np.uint64)
         # The last value is for a hash that isn't there.
-        self.hashes, self.values = hashes[order], [np.append(np.asarray(table[value])[order].astype(float), 0) for value in values]
+        self.values = [np.append(np.asarray(table[value]).astype(float), 0) for value in values]
 
     def get(self, hashes: np.ndarray) -> list[np.ndarray]:
         """The values of each hash, 0 for one that isn't there."""
@@ -362,7 +396,7 @@ def _score_block(known: WordSymbols, kept: Bitmap, tokens: int, distinct: int, e
     p_end = (ends + 0.5) / (tokens + 1)
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        words = Words(texts["text"].combine_chunks(), lower=True)
+        words = LowerWords(texts["text"].combine_chunks())
         of, n = words.text_of_word(), texts.num_rows
         is_word = pc.is_valid(found["uses"])
         uses, alone = _Found(found.filter(is_word), "uses", "p").get(words.hash)
@@ -424,9 +458,9 @@ def _score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     known = WordSymbols(common.word_hash.to_numpy(np.int64).view(np.uint64), shares, max(others, 1 / (total + 1)))
 
     contexts, kept = word_contexts(texts.where("not held_out"), known)
-    # One row for each hash: what follows a context can be a context itself.
+    # What follows a context can be a context itself: such a hash has a row for each.
     answers = materialize(vocabulary.select("word_hash", "uses", "word").mapInArrow(score_words, "hash long, uses long, p float")
-                          .unionByName(contexts, allowMissingColumns=True).groupBy("hash").agg(*(F.max(x).alias(x) for x in ("uses", "p", "back_off"))), "answers")
+                          .unionByName(contexts, allowMissingColumns=True), "answers")
     blocks = max(1, -(-(sizes["bytes"] or 0) // BLOCK_BYTES))
     score = _score_block(known, kept, total + sizes["ends"], distinct + (sizes["ends"] > 0), sizes["ends"])
     scored = []

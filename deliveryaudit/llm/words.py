@@ -10,6 +10,7 @@ hashes in every task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ import pyarrow.compute as pc
 SPACES = b" \t\n\x0b\x0c\r"
 # Texts are worked on in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4_000_000
+# Shorter sequences share their powers, which a task then computes once.
+FEW = 1 << 18
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
@@ -39,12 +42,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def _new_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n + 1, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+@cache
+def _first_powers(base: int) -> np.ndarray:
+    return _new_powers(base, FEW)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return _first_powers(base)[:n + 1] if n <= FEW else _new_powers(base, n)
+
+
 class _Roller:
     """Hashes of any stretch of a sequence from two running sums."""
 

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deliveryaudit.llm import suffix_tree
-from deliveryaudit.llm.suffix_tree import LEAST_GAIN_A_SYMBOL, LEAST_USES, WORDS_BEFORE, Bitmap, learn, score_texts
+from deliveryaudit.llm.suffix_tree import LEAST_GAIN_A_SYMBOL, LEAST_USES, WORDS_BEFORE, Bitmap, LowerWords, learn, score_texts
+from deliveryaudit.llm.words import Words
 
 END = "|"
 
@@ -120,3 +121,13 @@ def test_bitmap_knows_every_context(spark):
     assert bitmap.may_have(kept.astype(np.uint64)).all()
     assert bitmap.may_have((kept + 1).astype(np.uint64)).mean() < 0.1
     assert not Bitmap(spark.createDataFrame([], "context long")).may_have(np.array([5, 7], np.uint64)).any()
+
+
+def test_words_read_in_pieces_equal_those_read_at_once(spark, monkeypatch):
+    texts = pa.array([None, "", "Ünï ONE", "two  Three", " \n", *_texts(6, 20), "last"])
+    monkeypatch.setattr(suffix_tree, "PIECE_BYTES", 50)
+    at_once, pieces = Words(texts, lower=True), LowerWords(texts)
+    for name in ("start", "end", "counts", "hash"):
+        assert (getattr(pieces, name) == getattr(at_once, name)).all()
+    assert pieces.spelled(np.array([0, 1, 3, len(pieces) - 1])).to_pylist() == ["Ünï".encode(), b"one", b"three", b"last"]
+    assert len(LowerWords(texts[:0])) == 0 and LowerWords(texts[:2]).spelled(np.zeros(0, np.int64)).to_pylist() == []
